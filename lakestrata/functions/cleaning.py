@@ -67,14 +67,26 @@ def parse_date_dmy(c: Column | str, fail_on_error: bool = True) -> Column:
 
 
 def parse_date_iso(c: Column | str, fail_on_error: bool = True) -> Column:
-    """Parse ISO ``yyyy-MM-dd`` text to a date; invalid text fails the job unless ``fail_on_error`` is False."""
-    parsed = F.try_to_date(_col(c), "yyyy-MM-dd")
+    """Parse ISO ``yyyy-MM-dd`` text to a date (Spark's date cast); invalid text fails the job unless ``fail_on_error`` is False."""
+    parsed = _col(c).try_cast("date")
     return strict(c, parsed, "ISO date") if fail_on_error else parsed
 
 
+# An optionally signed run of digits: the only text an integer column accepts.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
+
+def int_from_text(text: Column) -> Column:
+    """Integer from already trimmed text; NULL unless the text is an optionally signed run of digits.
+
+    Checking the pattern first keeps non-numbers off the cast's failure path.
+    """
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+
+
 def try_cast_int(c: Column | str) -> Column:
     """Text to int, surrounding spaces allowed: ``' 2 '`` gives 2, ``'-1'`` gives -1; ``'2.0'`` and ``'Two'`` give NULL."""
-    return F.trim(_col(c)).try_cast("int")
+    return int_from_text(F.trim(_col(c)))
 
 
 def cast_int_strict(c: Column | str) -> Column:
@@ -92,16 +104,39 @@ def decimal_comma(c: Column | str) -> Column:
     return strict(c, F.translate(_col(c), ",", ".").try_cast("double"), "decimal-comma number")
 
 
+def numeric_text(c: Column | str) -> Column:
+    """Keep only digits, '.' and '-': ``'$1,234.50'`` gives ``'1234.50'``."""
+    return F.regexp_replace(_col(c), NUMERIC_KEEP, "")
+
+
+def percent_text(c: Column | str) -> Column:
+    """Remove '%', then keep only digits, '.' and '-'."""
+    return numeric_text(F.regexp_replace(_col(c), "%", ""))
+
+
 def clean_numeric(c: Column | str, dtype: str = "double") -> Column:
     """Keep digits, '.' and '-', then parse; NULL when that fails: ``'$864'`` 864, ``'$1,234.50'`` 1234.5, ``'N/A'`` NULL."""
-    return F.regexp_replace(_col(c), NUMERIC_KEEP, "").try_cast(dtype)
+    return numeric_text(c).try_cast(dtype)
+
+
+def fraction_from_percent_text(text: Column, dtype: str = "double") -> Column:
+    """Cleaned percent text divided by 100, exactly (``'10'`` gives 0.1)."""
+    fraction = text.try_cast(PERCENT) * F.lit(0.01).cast("decimal(2,2)")
+    return fraction if dtype.startswith("decimal") else fraction.cast(dtype)
 
 
 def percent_to_fraction(c: Column | str, dtype: str = "double") -> Column:
     """Remove '%', clean as ``clean_numeric`` and divide by 100: ``'10%'`` 0.1, ``'0.1'`` 0.001."""
-    pct = clean_numeric(F.regexp_replace(_col(c), "%", ""), PERCENT)
-    fraction = pct * F.lit(0.01).cast("decimal(2,2)")
-    return fraction if dtype.startswith("decimal") else fraction.cast(dtype)
+    return fraction_from_percent_text(percent_text(c), dtype)
+
+
+def line_total_from_texts(quantity: Column, price_text: Column, percent_text_: Column, tax_text: Column) -> Column:
+    """Exact line total from an integer quantity and cleaned price, percent and tax texts."""
+    price = price_text.try_cast(MONEY)
+    tax = tax_text.try_cast(MONEY)
+    discount = fraction_from_percent_text(percent_text_, "decimal")
+    gross = (quantity.cast("decimal(10,0)") * price).cast("decimal(22,4)")
+    return F.round(gross * (F.lit(1) - discount) + tax, 2)
 
 
 def line_total(quantity: Column, unit_price_text: Column, discount_text: Column, tax_text: Column) -> Column:
@@ -111,8 +146,4 @@ def line_total(quantity: Column, unit_price_text: Column, discount_text: Column,
     discount as a DECIMAL fraction, so rounding happens once, on the exact value.
     The result is a DECIMAL(…,2); callers cast it for output.
     """
-    price = clean_numeric(unit_price_text, MONEY)
-    tax = clean_numeric(tax_text, MONEY)
-    discount = percent_to_fraction(discount_text, "decimal")
-    gross = (quantity.cast("decimal(10,0)") * price).cast("decimal(22,4)")
-    return F.round(gross * (F.lit(1) - discount) + tax, 2)
+    return line_total_from_texts(quantity, numeric_text(unit_price_text), percent_text(discount_text), numeric_text(tax_text))

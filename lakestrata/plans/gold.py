@@ -19,11 +19,17 @@ GOLD_TABLE = ("gold", "gold_daily_category_revenue")
 
 # Cents are exact in this decimal; sums of it widen automatically.
 CENTS = "decimal(18,2)"
+# Any amount written with up to ten decimals is exact in this decimal.
+AMOUNT = "decimal(38,10)"
 
 
-def exact_sum(col: str) -> Column:
-    """Sum a money column exactly (as DECIMAL) and return a DOUBLE."""
-    return F.sum(F.col(col).cast(CENTS)).cast("double")
+def exact_sum(col: str, dtype: str = CENTS) -> Column:
+    """Sum a money column exactly (as DECIMAL) and return a DOUBLE.
+
+    Binary doubles summed in a different order can differ in the last bit,
+    which would break ties between equal totals; the decimal sum cannot.
+    """
+    return F.sum(F.col(col).cast(dtype)).cast("double")
 
 
 def daily_category_revenue(silver_lines: DataFrame, silver_dates: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The simple order export: bronze appends, the cleaned silver orders and revenue reports.
 
 Clean orders keep one row per ``order_id`` (latest ``order_time``, then
-largest amount, then least status, NULLs last) and *then* drop rows whose
+largest amount, then least status, then least customer id, NULLs last) and
+*then* drop rows whose
 amount is not positive, so an order whose latest row is not positive
 disappears even if an older row was.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators.dedup import keep_first
 from lakestrata.operators.merge import update_delete_where
 from lakestrata.operators.ranking import global_rank
-from lakestrata.plans.gold import exact_sum
+from lakestrata.plans.gold import AMOUNT, exact_sum
 
 ORDER_COLUMNS = ["order_id", "customer_id", "amount", "status", "order_time"]
 BRONZE_ORDERS = ("bronze", "bronze_orders")
@@ -32,24 +33,29 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     latest = keep_first(
         raw.select(*ORDER_COLUMNS),
         ["order_id"],
-        [F.col("order_time").desc_nulls_last(), F.col("amount").desc_nulls_last(), F.col("status").asc_nulls_last()],
+        [
+            F.col("order_time").desc_nulls_last(),
+            F.col("amount").desc_nulls_last(),
+            F.col("status").asc_nulls_last(),
+            F.col("customer_id").asc_nulls_last(),
+        ],
     )
     return latest.filter(F.col("amount") > 0)
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Revenue per calendar day of ``order_time`` (no time-zone shift)."""
-    return orders.groupBy(F.to_date("order_time").alias("order_date")).agg(F.sum("amount").alias("revenue"))
+    return orders.groupBy(F.to_date("order_time").alias("order_date")).agg(exact_sum("amount", AMOUNT).alias("revenue"))
 
 
 def completed_revenue(orders: DataFrame, status: str = "completed") -> DataFrame:
     """Sum of amounts per customer over orders whose status is exactly ``status``."""
-    return orders.filter(F.col("status") == F.lit(status)).groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
+    return orders.filter(F.col("status") == F.lit(status)).groupBy("customer_id").agg(exact_sum("amount", AMOUNT).alias("revenue"))
 
 
 def ranked_revenue(orders: DataFrame) -> DataFrame:
     """Revenue per customer with its rank (ties share), highest first, ranked without a single-task window."""
-    per_customer = orders.groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
+    per_customer = orders.groupBy("customer_id").agg(exact_sum("amount", AMOUNT).alias("revenue"))
     order = [F.col("revenue").desc_nulls_last()]
     return global_rank(per_customer, order, "revenue_rank").select("customer_id", "revenue", "revenue_rank").orderBy(
         F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last()

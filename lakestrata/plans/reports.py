@@ -10,7 +10,7 @@ from lakestrata.operators.joins import broadcast_if_small
 from lakestrata.operators.merge import key_conflicts
 from lakestrata.operators.quality import defect_profile, expect_drop, load_report
 from lakestrata.operators.ranking import global_rank
-from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, parsed_numeric, reject_reason, week_rule
+from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, keyed_lines, parsed_numeric, reject_reason, week_rule
 
 
 def load_history(raw_lines: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def defect_counts(raw_lines: DataFrame) -> DataFrame:
 
 def order_items_load_report(raw_lines: DataFrame) -> DataFrame:
     """Rows read, rejected, kept, distinct kept keys and superseded rows of a silver load."""
-    return load_report(raw_lines, reject_reason().isNotNull(), ORDER_KEY)
+    return load_report(keyed_lines(raw_lines), reject_reason().isNotNull(), ORDER_KEY)
 
 
 def merge_key_conflicts(raw_lines: DataFrame) -> DataFrame:

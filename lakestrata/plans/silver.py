@@ -26,7 +26,6 @@ from lakestrata.functions import (
     cast_int_strict,
     clean_numeric,
     decimal_comma,
-    line_total,
     normalize_code,
     normalize_key_alnum,
     normalize_upper,
@@ -37,6 +36,7 @@ from lakestrata.functions import (
     trim_text,
     try_cast_int,
 )
+from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_text, line_total_from_texts, numeric_text, percent_text
 from lakestrata.operators.dedup import asc_nulls_last, keep_first
 from lakestrata.operators.joins import broadcast_if_small
 from lakestrata.operators.quality import first_failure
@@ -155,25 +155,50 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
     """Typed order lines with their reject reason; raw texts are kept as ``raw_*`` for tie-breaks.
 
     ``raw`` needs the order-line columns plus ``landing_file`` and ``landed_at``.
+    The numeric texts are cleaned in a first projection and parsed in a
+    second, so each regular expression runs once per value although its
+    result feeds both the typed column and the exact line total.
     """
-    parsed = parsed_numeric()
-    quantity = parsed["quantity"]
-    return raw.select(
+    texts = raw.select(
+        "*",
+        F.trim("quantity").alias("_qty_text"),
+        numeric_text("unit_price").alias("_price_text"),
+        percent_text("discount_pct").alias("_pct_text"),
+        numeric_text("tax_amount").alias("_tax_text"),
+    )
+    typed = texts.select(
+        "*",
+        int_from_text(F.col("_qty_text")).alias("_quantity"),
+        F.col("_price_text").try_cast("double").alias("_unit_price"),
+        fraction_from_percent_text(F.col("_pct_text")).alias("_discount"),
+        F.col("_tax_text").try_cast("double").alias("_tax"),
+    )
+    reason = first_failure(
+        [
+            ("key", F.col("order_id").isNull() | F.col("item_seq").isNull()),
+            ("quantity", F.col("_quantity").isNull()),
+            ("unit_price", F.col("_unit_price").isNull()),
+            ("discount_pct", F.col("_discount").isNull()),
+            ("tax_amount", F.col("_tax").isNull()),
+        ]
+    )
+    total = line_total_from_texts(F.col("_quantity"), F.col("_price_text"), F.col("_pct_text"), F.col("_tax_text"))
+    return typed.select(
         "order_id",
         "item_seq",
         "dt",
         parse_date_iso("dt").alias("order_date"),
         "customer_id",
         "product_id",
-        quantity.alias("quantity"),
-        parsed["unit_price"].alias("unit_price"),
-        parsed["discount_pct"].alias("discount_pct"),
-        parsed["tax_amount"].alias("tax_amount"),
-        line_total(quantity, F.col("unit_price"), F.col("discount_pct"), F.col("tax_amount")).cast("double").alias("line_total"),
+        F.col("_quantity").alias("quantity"),
+        F.col("_unit_price").alias("unit_price"),
+        F.col("_discount").alias("discount_pct"),
+        F.col("_tax").alias("tax_amount"),
+        total.cast("double").alias("line_total"),
         "channel",
         "landing_file",
         "landed_at",
-        reject_reason().alias("reject_reason"),
+        reason.alias("reject_reason"),
         *[F.col(c).alias(f"raw_{c}") for c in RAW_LINE_COLUMNS],
     )
 
@@ -190,25 +215,43 @@ def kept_lines(parsed: DataFrame) -> DataFrame:
 
 
 def latest_versions(parsed: DataFrame) -> DataFrame:
-    """Kept lines reduced to one version per order-line key (a shuffle on the key only)."""
-    return keep_first(kept_lines(parsed), ORDER_KEY, version_order())
+    """Kept lines reduced to one version per order-line key.
+
+    Rejected rows sort after every kept version of their key and are dropped
+    after the window, which gives the same winners as filtering first but
+    evaluates the parse only once (a filter below the window would be pushed
+    into the scan and parse every line twice).
+    """
+    order = [F.col("reject_reason").isNotNull().asc()] + version_order()
+    return keep_first(parsed, ORDER_KEY, order).filter(F.col("reject_reason").isNull())
+
+
+def keyed_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines hash-partitioned by their key, so the parse runs after the shuffle.
+
+    Every version of a key then sits in one task, the dedup window needs no
+    further exchange, and the regex-heavy parse runs with full parallelism
+    whatever the layout of the input files. Raw rows are also narrower than
+    parsed ones, so the shuffle moves fewer bytes.
+    """
+    return raw.repartition(*ORDER_KEY)
 
 
 def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Attach brand and category to each line through the product dimension; unmatched give NULLs.
 
-    The product side grows with the catalogue, so it is not force-broadcast:
-    Catalyst broadcasts it when its estimated size is small, and adaptive
-    execution converts or splits the join at run time (a hot product such
-    as one on a tenth of all lines is split by the skew-join rule).
+    The product dimension grows with the catalogue. It is broadcast only
+    after a row count shows it is small; beyond that the join shuffles, and
+    adaptive execution splits the partition of a hot product (one product can
+    be on a tenth of all lines).
     """
-    return lines.join(products, on="product_id", how="left")
+    return lines.join(broadcast_if_small(products), on="product_id", how="left")
 
 
 def silver_order_lines(raw: DataFrame, products: DataFrame, brands: DataFrame, categories: DataFrame, with_match_flag: bool = False) -> DataFrame:
     """The silver order-line rows for a set of raw lines, in the silver column order."""
     dim = product_dimension(products, brands, categories)
-    enriched = enrich_lines(latest_versions(parse_order_lines(raw)), dim)
+    enriched = enrich_lines(latest_versions(parse_order_lines(keyed_lines(raw))), dim)
     cols = SILVER_LINE_COLUMNS + (["product_matched"] if with_match_flag else [])
     return enriched.select(*cols)
 

@@ -15,6 +15,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.plans.gold import AMOUNT, exact_sum
+
 TRIP_COLUMNS = ["pickup_time", "dropoff_time", "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip"]
 TRIPS_COPY = ("bronze", "trips_copy")
 ZONE_FARES = ("gold", "zone_fares")
@@ -31,7 +33,7 @@ def zone_fares(trips: DataFrame) -> DataFrame:
     Zip codes are skewed; the sum is combined map-side, so a hot zip costs one
     partial row per task.
     """
-    return trips.groupBy("pickup_zip").agg(F.sum("fare_amount").alias("total_fare"))
+    return trips.groupBy("pickup_zip").agg(exact_sum("fare_amount", AMOUNT).alias("total_fare"))
 
 
 def preview(trips: DataFrame, n: int = 5) -> DataFrame:

@@ -81,7 +81,14 @@ class TableStore:
     def _register(self, layer: str, name: str, path: str, schema: T.StructType, partition_by: Iterable[str]) -> None:
         q = self.qualified(layer, name)
         parts = list(partition_by)
-        if self.exists(layer, name) and not parts and not self.partition_columns(layer, name):
+        same_shape = (
+            self.exists(layer, name)
+            and not parts
+            and not self.partition_columns(layer, name)
+            and [(f.name, f.dataType) for f in self.spark.table(q).schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+        )
+        if same_shape:
+            # Only the location changes: one catalog update switches readers to the new version.
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
         else:
             if self.exists(layer, name):
@@ -100,6 +107,10 @@ class TableStore:
         """
         parts = list(partition_by)
         path = self._new_version(layer, name)
+        if parts:
+            # Rows of one partition value are gathered into few tasks (split when large),
+            # so each partition gets a few files rather than one per task.
+            df = df.hint("rebalance", *parts)
         writer = df.write.mode("errorifexists").format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -151,13 +162,11 @@ class TableStore:
             .format("parquet")
             .save(self.location(layer, name))
         )
-        data_cols = ", ".join(f"`{f.name}`" for f in df.schema.fields if f.name != part)
+        # An empty, typed row set: overwriting a partition with it clears the partition.
+        no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema.fields if f.name != part)
         for value in emptied:
             if value is not None:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {q} PARTITION (`{part}` = {_sql_literal(value)}) "
-                    f"SELECT {data_cols} FROM {q} WHERE false"
-                )
+                self.spark.sql(f"INSERT OVERWRITE TABLE {q} PARTITION (`{part}` = {_sql_literal(value)}) SELECT {no_rows} WHERE false")
         self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(q)
 
@@ -170,7 +179,7 @@ class TableStore:
         """
         parts = self.partition_columns(layer, name)
         staging = f"{self.root}/_staging/{self.env}_{layer}/{name}"
-        df.write.mode("overwrite").partitionBy(*parts).format("parquet").save(staging)
+        df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).format("parquet").save(staging)
         staged = self.spark.read.parquet(staging).select(*df.columns)
         present = {r[0] for r in staged.select(parts[0]).distinct().collect()}
         emptied = [v for v in set(touched) if v not in present]
