@@ -110,12 +110,16 @@ def silver_customers(spark: SparkSession, export_dir: str) -> DataFrame:
 # -- silver order lines --------------------------------------------------------
 def silver_order_items_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
     """Parse, reject, price, enrich and upsert all order lines; print the reject warning."""
+    from pyspark.sql import Observation
+
     raw = _raw(spark, export_dir, "order_items_raw")
     store = new_store(spark, "silver_order_items")
-    report = reports.order_items_load_report(raw).first()
-    if report["rejected_rows"]:
-        print(f"WARNING: rejected {report['rejected_rows']}/{report['bronze_rows']} order lines with unparseable numbers or no key")
-    silver.upsert_silver_lines(store, _silver_lines(spark, export_dir, raw))
+    load = Observation("order_items_load")
+    lines = silver.silver_order_lines(raw, *_silver_dims(spark, export_dir), observation=load)
+    silver.upsert_silver_lines(store, lines)
+    counts = load.get
+    if counts.get("rejected_rows"):
+        print(f"WARNING: rejected {counts['rejected_rows']}/{counts['bronze_rows']} order lines with unparseable numbers or no key")
     return store.read(*silver.SILVER_LINES_TABLE).select(*silver.SILVER_LINE_COLUMNS)
 
 

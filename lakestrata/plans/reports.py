@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.functions import normalize_key_alnum, parse_date_iso, quarter_of, trim_text, weekday_name_upper
-from lakestrata.operators.joins import broadcast_if_small
+from lakestrata.operators.joins import skew_aware_join
 from lakestrata.operators.merge import key_conflicts
 from lakestrata.operators.quality import defect_profile, expect_drop, load_report
 from lakestrata.operators.ranking import global_rank
@@ -74,10 +74,11 @@ def lines_with_products(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Raw order lines with a known product, carrying its cleaned brand and category codes.
 
     The product table is broadcast only after a row count shows it is small;
-    beyond that it is a shuffle join that adaptive execution can split on a hot product.
+    beyond that the hot products are split off and broadcast, the rest shuffled.
     """
-    dim = broadcast_if_small(products.select("product_id", "brand_code", "category_code"))
-    return raw_lines.select("order_id", "item_seq", "product_id", "landing_file").join(dim, on="product_id", how="inner").select(
+    dim = products.select("product_id", "brand_code", "category_code")
+    lines = raw_lines.select("order_id", "item_seq", "product_id", "landing_file")
+    return skew_aware_join(lines, dim, "product_id", how="inner").select(
         "order_id", "item_seq", "product_id", "landing_file", "brand_code", "category_code"
     )
 

@@ -38,7 +38,7 @@ from lakestrata.functions import (
 )
 from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_text, line_total_from_texts, numeric_text, percent_text
 from lakestrata.operators.dedup import asc_nulls_last, keep_first
-from lakestrata.operators.joins import broadcast_if_small
+from lakestrata.operators.joins import broadcast_if_small, skew_aware_join
 from lakestrata.operators.quality import first_failure
 
 ORDER_KEY = ["order_id", "item_seq"]
@@ -240,18 +240,32 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
 def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Attach brand and category to each line through the product dimension; unmatched give NULLs.
 
-    The product dimension grows with the catalogue. It is broadcast only
-    after a row count shows it is small; beyond that the join shuffles, and
-    adaptive execution splits the partition of a hot product (one product can
-    be on a tenth of all lines).
+    The product dimension grows with the catalogue: it is broadcast while a
+    row count shows it is small, and beyond that joined with the hot products
+    (one product can be on a tenth of all lines) split off and broadcast.
     """
-    return lines.join(broadcast_if_small(products), on="product_id", how="left")
+    return skew_aware_join(lines, products, "product_id", how="left")
 
 
-def silver_order_lines(raw: DataFrame, products: DataFrame, brands: DataFrame, categories: DataFrame, with_match_flag: bool = False) -> DataFrame:
-    """The silver order-line rows for a set of raw lines, in the silver column order."""
+def load_metrics() -> list[Column]:
+    """Counts of a load, gathered while its rows are processed (for ``DataFrame.observe``)."""
+    return [F.count(F.lit(1)).alias("bronze_rows"), F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_rows")]
+
+
+def silver_order_lines(
+    raw: DataFrame, products: DataFrame, brands: DataFrame, categories: DataFrame,
+    with_match_flag: bool = False, observation=None,
+) -> DataFrame:
+    """The silver order-line rows for a set of raw lines, in the silver column order.
+
+    With an ``Observation``, the rows read and rejected are counted by the
+    same pass that produces the silver rows (no second scan for the report).
+    """
     dim = product_dimension(products, brands, categories)
-    enriched = enrich_lines(latest_versions(parse_order_lines(keyed_lines(raw))), dim)
+    parsed = parse_order_lines(keyed_lines(raw))
+    if observation is not None:
+        parsed = parsed.observe(observation, *load_metrics())
+    enriched = enrich_lines(latest_versions(parsed), dim)
     cols = SILVER_LINE_COLUMNS + (["product_matched"] if with_match_flag else [])
     return enriched.select(*cols)
 
