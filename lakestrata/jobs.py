@@ -198,6 +198,16 @@ def customer_import_filter(spark: SparkSession, export_dir: str) -> DataFrame:
     return exported
 
 
+def revision_impact_by_file(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Lines each load revises from earlier loads, and the revenue change they make."""
+    raw = _raw(spark, export_dir, "order_items_raw")
+    return reports.revision_impact_by_file(silver.parse_order_lines(silver.keyed_lines(raw)))
+
+
+def daily_channel_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
+    return reports.daily_channel_revenue(_silver_lines(spark, export_dir))
+
+
 # -- gold ------------------------------------------------------------------------
 def gold_daily_category_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
     """Recompute gold and replace the stored table with it."""

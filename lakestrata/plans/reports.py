@@ -120,3 +120,47 @@ def enrichment_gaps(silver_lines_flagged: DataFrame) -> DataFrame:
         F.col("rows").cast("bigint").alias("rows"),
         F.when(F.col("total") > 0, F.col("rows") / F.col("total")).otherwise(F.lit(0.0)).cast("double").alias("share"),
     )
+
+
+def daily_channel_revenue(silver_lines: DataFrame) -> DataFrame:
+    """Revenue, lines and distinct orders per order date and normalised sales channel.
+
+    Channels are compared trimmed and lower-cased ('App' counts as 'app'), so
+    the report shows the true channel mix behind the reader-side channel filter.
+    """
+    from lakestrata.functions import normalize_code
+    from lakestrata.plans.gold import exact_sum
+
+    return silver_lines.groupBy("order_date", normalize_code("channel").alias("channel")).agg(
+        exact_sum("line_total").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+
+
+def revision_impact_by_file(parsed_lines: DataFrame) -> DataFrame:
+    """Per landing file: how many lines revise a line an earlier load had already delivered, and by how much.
+
+    Each load's own winner per key is taken first (a file's repeated lines
+    count once); the winners of a key are then ordered by arrival, and a
+    load's line revises the previous load's line for the same key.
+    ``revenue_delta`` is the change in line total those revisions make.
+    Only loads that revise something are listed.
+    """
+    from lakestrata.operators.dedup import keep_first
+    from pyspark.sql import Window
+
+    from lakestrata.plans.silver import version_order
+
+    kept = parsed_lines.filter(F.col("reject_reason").isNull())
+    per_load = keep_first(kept, ORDER_KEY + ["landed_at", "landing_file"], version_order()[2:])
+    w = Window.partitionBy(*ORDER_KEY).orderBy(F.col("landed_at").asc_nulls_first(), F.col("landing_file").asc_nulls_first())
+    revised = per_load.select(
+        "landing_file",
+        (F.col("line_total").cast("decimal(18,2)") - F.lag(F.col("line_total").cast("decimal(18,2)")).over(w)).alias("delta"),
+        F.lag("landing_file").over(w).isNotNull().alias("revises"),
+    ).filter("revises")
+    return revised.groupBy("landing_file").agg(
+        F.count(F.lit(1)).alias("revised_lines"),
+        F.sum("delta").cast("double").alias("revenue_delta"),
+    )

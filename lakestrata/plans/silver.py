@@ -298,12 +298,14 @@ def stored_version_order() -> list[Column]:
 def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER_LINES_TABLE) -> list | None:
     """Upsert silver rows (one per key) into the stored table, partitioned by ``order_date``.
 
-    The first load creates the table. Later loads rewrite only the partitions
-    holding either an incoming row or the stored row it replaces: a scan of
-    the key columns finds the latter, and partition pruning limits the read of
-    old rows to those days. For each key the best version by
-    ``stored_version_order`` survives, so reruns and late files are safe.
-    Returns the ``order_date`` partitions it rewrote (NULL included), or
+    The first load creates the table. A later load is first staged once, so
+    its parse and enrichment run a single time and its lineage is cut. Its
+    keys (a load is small next to the table) are broadcast after a size check
+    to find the days holding the stored versions they replace: the stored
+    table is scanned for its key columns only and never shuffled. Then only
+    those days and the load's own days are rewritten; for each key the best
+    version by ``stored_version_order`` survives, so reruns and late files are
+    safe. Returns the ``order_date`` partitions it rewrote (NULL included), or
     ``None`` when it created the table.
     """
     from lakestrata.operators.merge import upsert_latest
@@ -311,11 +313,12 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
     layer, name = table
     if store.create_if_absent(lines.select(*SILVER_LINE_COLUMNS), layer, name, partition_by=["order_date"]):
         return None
+    batch = store.stage(lines.select(*SILVER_LINE_COLUMNS), layer, f"{name}_incoming")
     target = store.read(layer, name)
-    incoming_keys = lines.select(*ORDER_KEY)
+    incoming_keys = broadcast_if_small(batch.select(*ORDER_KEY))
     moved_from = target.select(*ORDER_KEY, "order_date").join(incoming_keys, on=ORDER_KEY, how="left_semi").select("order_date")
-    touched = [r[0] for r in moved_from.union(lines.select("order_date")).distinct().collect()]
+    touched = [r[0] for r in moved_from.union(batch.select("order_date")).distinct().collect()]
     affected = target.filter(partition_in("order_date", touched))
-    merged = upsert_latest(affected, lines.select(*target.columns), ORDER_KEY, stored_version_order())
+    merged = upsert_latest(affected, batch.select(*target.columns), ORDER_KEY, stored_version_order())
     store.replace_partitions_staged(merged, layer, name, touched)
     return touched

@@ -170,6 +170,16 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(q)
 
+    def stage(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Write ``df`` once to a staging folder (replacing earlier staged content) and return it read back.
+
+        Later steps read the staged rows instead of recomputing ``df``'s plan,
+        and an executor lost afterwards costs a re-read, not a recomputation.
+        """
+        path = f"{self.root}/_staging/{self.env}_{layer}/{name}"
+        df.write.mode("overwrite").format("parquet").save(path)
+        return self.spark.read.parquet(path)
+
     def replace_partitions_staged(self, df: DataFrame, layer: str, name: str, touched: Iterable) -> None:
         """Make the partitions in ``touched`` hold exactly ``df``'s rows, leaving all others untouched.
 
