@@ -64,6 +64,7 @@ def test_units_and_commas(spark):
 
 
 def test_clean_numeric_is_lossy_as_specified(spark):
+    # Malformed amounts made up for the test.
     values = ["$864", "$1,234.50", "22,2", "1e3", "(5)", "Rs. 50", "1.2.3", "N/A", None]
     assert one_col(spark, values, clean_numeric) == [864.0, 1234.5, 222.0, 13.0, 5.0, 0.5, None, None, None]
     assert one_col(spark, ["10%", "0.1", "10.5%", "x"], percent_to_fraction) == [0.1, 0.001, 0.105, None]

@@ -6,6 +6,7 @@ LINES = "order_id bigint, customer_id string, channel string"
 
 
 def test_row_filter_hides_app_and_null(spark):
+    # Customer ids, channels and phone numbers in this module are made up for the tests.
     df = spark.createDataFrame([(1, "C1", "app"), (2, None, "web"), (3, "C3", None), (4, "C4", "App"), (2, None, "web")], LINES)
     assert access.order_lines_for_reader(df, is_admin=True).count() == 5
     reader = access.order_lines_for_reader(df, is_admin=False)

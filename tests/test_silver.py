@@ -68,6 +68,7 @@ def test_products_keep_least_cleaned_row(spark):
 
 
 def test_reject_reasons_in_order(spark):
+    # Deliberately unparseable values, made up for the test.
     raw = spark.createDataFrame(
         [
             line(None, 1, quantity="Two"),
