@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DELETE = "DELETE"
@@ -71,26 +71,27 @@ def scd2_history(
     Changes are walked per key by ``seq``. An INSERT or UPDATE opens a version
     when none is open or its values differ (NULL-safe) from the open one;
     otherwise it changes nothing. Opening closes the previous version and a
-    DELETE closes the open one. The walk is two window passes over the key's
-    changes (``lag`` to find openings, ``lead`` to find closings), so late
-    changes simply sort into place.
+    DELETE closes the open one. The walk needs each change's predecessor (to
+    find openings) and each opening's successor event (to find its closing);
+    both come from ``with_neighbours``, which splits a key with very many
+    changes over several tasks, and late changes simply sort into place.
     """
+    from lakestrata.operators.sequence import with_neighbours
+
     changes = feed.dropDuplicates([key, seq])
-    w = Window.partitionBy(key).orderBy(seq)
-    prev = {c: F.lag(c).over(w) for c in [op, *value_cols]}
+    walked = with_neighbours(changes, key, seq, [op, *value_cols], nxt=False)
     differs = F.lit(False)
     for c in value_cols:
-        differs = differs | ~F.col(c).eqNullSafe(prev[c])
-    opens = (F.col(op) != F.lit(DELETE)) & (prev[op].isNull() | (prev[op] == F.lit(DELETE)) | differs)
-    events = changes.withColumn("_opens", opens).filter(F.col("_opens") | (F.col(op) == F.lit(DELETE)))
-    return (
-        events.withColumn("_closed_at", F.lead(time_col).over(w))
-        .filter("_opens")
-        .select(
-            key,
-            *value_cols,
-            F.col(time_col).alias(start_name),
-            F.col("_closed_at").alias(end_name),
-            F.col(seq).alias(start_seq_name),
-        )
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    prev_op = F.col(f"prev_{op}")
+    opens = (F.col(op) != F.lit(DELETE)) & (prev_op.isNull() | (prev_op == F.lit(DELETE)) | differs)
+    events = walked.withColumn("_opens", opens).filter(F.col("_opens") | (F.col(op) == F.lit(DELETE)))
+    events = events.select(key, seq, time_col, "_opens", *value_cols)
+    closed = with_neighbours(events, key, seq, [time_col], prev=False)
+    return closed.filter("_opens").select(
+        key,
+        *value_cols,
+        F.col(time_col).alias(start_name),
+        F.col(f"next_{time_col}").alias(end_name),
+        F.col(seq).alias(start_seq_name),
     )

@@ -112,3 +112,20 @@ def test_stored_state_keeps_deletes_against_late_changes(spark, store):
     back = feed(spark, [("P1", "INSERT", 4, T + dt.timedelta(hours=4), 7.0, "b")])
     assert [tuple(r)[:3] for r in catalogue.upsert_price_state(store, back).collect()] == [("P1", 7.0, "b")]
     assert catalogue.upsert_price_state(store, back).filter(F.col("seq") == 4).count() == 1
+
+
+def test_neighbours_split_a_hot_key_across_ranges(spark):
+    from lakestrata.operators.sequence import with_neighbours
+
+    rows = [("hot", i, i * 10) for i in range(300)] + [("a", 1, 1), ("a", 5, 5), ("b", 2, 2), (None, 1, 7), (None, 2, 8)]
+    df = spark.createDataFrame(rows, "k string, s long, v long")
+    got = {(r.k, r.s): (r.prev_v, r.next_v) for r in with_neighbours(df, "k", "s", ["v"], partitions=7).collect()}
+    by_key = {}
+    for k, s_, v in rows:
+        by_key.setdefault(k, []).append((s_, v))
+    for k, seqs in by_key.items():
+        seqs.sort()
+        for i, (s_, _) in enumerate(seqs):
+            prev_v = seqs[i - 1][1] if i > 0 else None
+            next_v = seqs[i + 1][1] if i + 1 < len(seqs) else None
+            assert got[(k, s_)] == (prev_v, next_v), (k, s_)
