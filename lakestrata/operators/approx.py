@@ -23,15 +23,19 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: str, count_name: str, rows_name: str) -> DataFrame:
     """Per group: exact row count and an estimate of distinct non-null ``value``.
 
-    Groups whose estimate is small are recounted exactly from their own rows
-    only (a broadcast semi-join on the few small group keys), so tiny groups
-    are exact and large ones carry a bounded relative error.
+    The estimates are checkpointed (one row per group). Only when some group's
+    estimate is small are those groups recounted exactly, from their own rows
+    only (a broadcast semi-join on the few small group keys); tiny groups are
+    then exact and large ones carry a bounded relative error. When no group is
+    small, the input is read once.
     """
     est = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(rows_name),
         F.approx_count_distinct(value, DISTINCT_RSD).alias("_approx"),
-    )
+    ).checkpoint()
     small = est.filter(F.col("_approx") <= SMALL_GROUP).select(*[F.col(k).alias(f"_small_{i}") for i, k in enumerate(keys)])
+    if small.limit(1).count() == 0:
+        return est.select(*keys, rows_name, F.col("_approx").cast("bigint").alias(count_name))
     # NULL-safe match on the group keys, so a NULL group is recounted too.
     on_small = [F.col(k).eqNullSafe(F.col(f"_small_{i}")) for i, k in enumerate(keys)]
     exact = (
