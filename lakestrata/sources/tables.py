@@ -189,7 +189,15 @@ class TableStore:
         """
         parts = self.partition_columns(layer, name)
         staging = f"{self.root}/_staging/{self.env}_{layer}/{name}"
-        df.hint("rebalance", *parts).write.mode("overwrite").partitionBy(*parts).format("parquet").save(staging)
+        # Static mode replaces the whole staging folder even when the session defaults to dynamic overwrite.
+        (
+            df.hint("rebalance", *parts)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*parts)
+            .format("parquet")
+            .save(staging)
+        )
         staged = self.spark.read.parquet(staging).select(*df.columns)
         present = {r[0] for r in staged.select(parts[0]).distinct().collect()}
         emptied = [v for v in set(touched) if v not in present]

@@ -50,3 +50,17 @@ def test_compaction_keeps_rows_and_reduces_files(spark, store):
     local = new_location.replace("file:", "")
     assert len(glob.glob(f"{local}/*.parquet")) <= 2
     assert len(glob.glob(f"{old_location.replace('file:', '')}/*.parquet")) >= 20
+
+
+def test_partition_replacement_ignores_a_dynamic_session_default(spark, store):
+    from pyspark.sql import functions as F
+
+    df = spark.range(6).withColumn("p", (F.col("id") % 3).cast("int"))
+    store.overwrite(df, "silver", "parts", partition_by=["p"])
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        store.replace_partitions_staged(spark.createDataFrame([(10, 1)], "id long, p int"), "silver", "parts", [1, 2])
+        store.replace_partitions_staged(spark.createDataFrame([(20, 0)], "id long, p int"), "silver", "parts", [0])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert sorted((r.id, r.p) for r in store.read("silver", "parts").collect()) == [(10, 1), (20, 0)]
