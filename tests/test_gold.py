@@ -31,3 +31,20 @@ def test_revenue_sum_is_exact(spark):
     lines = spark.createDataFrame([(D1, "c", "b", i, 0.1) for i in range(1000)], LINES)
     dates = spark.createDataFrame([("01-08-2025", D1, 2025, "FRIDAY", 3, -31)], DATES)
     assert gold.daily_category_revenue(lines, dates).first().revenue == 100.0
+
+
+def test_result_does_not_depend_on_partitioning(spark, small_dir):
+    from lakestrata import jobs
+
+    def rows():
+        return sorted((tuple(r) for r in jobs._gold(spark, small_dir).collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = rows()
+        spark.conf.set("spark.sql.shuffle.partitions", "23")
+        many = rows()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert few == many
