@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, star enrichment and referenced-key filters."""
+"""Join helpers: size-checked broadcast, skew-aware dimension joins and referenced-key filters."""
 
 from __future__ import annotations
 
@@ -25,11 +25,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def enrich_left(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left equi-join: every fact row is kept once per matching dimension row, NULLs when unmatched."""
-    return fact.join(dim, on=on, how="left")
-
-
 def skew_aware_join(
     fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     max_broadcast_rows: int = BROADCAST_MAX_ROWS, hot_share: float = HOT_KEY_SHARE,

@@ -46,3 +46,14 @@ def test_ranked_revenue_is_sorted(spark):
     ranks = [(r.revenue, r.revenue_rank) for r in orders.ranked_revenue(clean).collect()]
     assert ranks == sorted(ranks, key=lambda x: (-x[0], x[1]))
     assert ranks[0][1] == 1
+
+
+def test_plain_upsert_and_required_columns(spark):
+    from lakestrata.operators.merge import upsert_replace
+    from lakestrata.operators.quality import drop_null_required
+
+    target = spark.createDataFrame([(1, "old"), (2, "keep"), (None, "null key")], "k long, v string")
+    source = spark.createDataFrame([(1, "new"), (3, "insert"), (None, "null again")], "k long, v string")
+    merged = upsert_replace(target, source, ["k"])
+    assert sorted((r.k or 0, r.v) for r in merged.collect()) == [(0, "null again"), (0, "null key"), (1, "new"), (2, "keep"), (3, "insert")]
+    assert drop_null_required(merged, ["k"]).count() == 3
