@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.operators.approx import approx_distinct_by, approx_quantiles_by
 from lakestrata.operators.joins import referenced_rows
+from lakestrata.operators.policies import column_mask
 from lakestrata.operators.quality import expect_warn
 from lakestrata.plans import access, audit, catalogue, gold, orders, reports, silver, taxi
 from lakestrata.session import scratch_dir
@@ -110,8 +111,6 @@ def silver_customers(spark: SparkSession, export_dir: str) -> DataFrame:
 # -- silver order lines --------------------------------------------------------
 def silver_order_items_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
     """Parse, reject, price, enrich and upsert all order lines; print the reject warning."""
-    from pyspark.sql import Observation
-
     raw = _raw(spark, export_dir, "order_items_raw")
     store = new_store(spark, "silver_order_items")
     load = Observation("order_items_load")
@@ -258,8 +257,6 @@ def channel_row_filter(spark: SparkSession, export_dir: str, is_admin: bool = Fa
 
 def customer_id_mask(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
     lines = _raw(spark, export_dir, "order_items_raw").select("order_id", "item_seq", "customer_id", "product_id", "channel", "landing_file")
-    from lakestrata.operators.policies import column_mask
-
     return column_mask(lines, "customer_id", access.CUSTOMER_MASK, is_admin)
 
 

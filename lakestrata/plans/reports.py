@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestrata.functions import normalize_key_alnum, parse_date_iso, quarter_of, trim_text, weekday_name_upper
+from lakestrata.functions import normalize_code, normalize_key_alnum, parse_date_iso, quarter_of, trim_text, weekday_name_upper
+from lakestrata.operators.dedup import keep_first
 from lakestrata.operators.joins import skew_aware_join
 from lakestrata.operators.merge import key_conflicts
 from lakestrata.operators.quality import defect_profile, expect_drop, load_report
 from lakestrata.operators.ranking import global_rank
-from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, keyed_lines, parsed_numeric, reject_reason, week_rule
+from lakestrata.plans.gold import exact_sum
+from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, keyed_lines, parsed_numeric, reject_reason, version_order, week_rule
 
 
 def load_history(raw_lines: DataFrame) -> DataFrame:
@@ -128,9 +130,6 @@ def daily_channel_revenue(silver_lines: DataFrame) -> DataFrame:
     Channels are compared trimmed and lower-cased ('App' counts as 'app'), so
     the report shows the true channel mix behind the reader-side channel filter.
     """
-    from lakestrata.functions import normalize_code
-    from lakestrata.plans.gold import exact_sum
-
     return silver_lines.groupBy("order_date", normalize_code("channel").alias("channel")).agg(
         exact_sum("line_total").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
@@ -147,11 +146,6 @@ def revision_impact_by_file(parsed_lines: DataFrame) -> DataFrame:
     ``revenue_delta`` is the change in line total those revisions make.
     Only loads that revise something are listed.
     """
-    from lakestrata.operators.dedup import keep_first
-    from pyspark.sql import Window
-
-    from lakestrata.plans.silver import version_order
-
     kept = parsed_lines.filter(F.col("reject_reason").isNull())
     per_load = keep_first(kept, ORDER_KEY + ["landed_at", "landing_file"], version_order()[2:])
     w = Window.partitionBy(*ORDER_KEY).orderBy(F.col("landed_at").asc_nulls_first(), F.col("landing_file").asc_nulls_first())
