@@ -303,7 +303,8 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
     its parse and enrichment run a single time and its lineage is cut. Its
     keys (a load is small next to the table) are broadcast after a size check
     to find the days holding the stored versions they replace: the stored
-    table is scanned for its key columns only and never shuffled. Then only
+    table is scanned for its key columns only, within the load's order-id
+    range, and never shuffled. Then only
     those days and the load's own days are rewritten; for each key the best
     version by ``stored_version_order`` survives, so reruns and late files are
     safe. Returns the ``order_date`` partitions it rewrote (NULL included), or
@@ -315,7 +316,11 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
     batch = store.stage(lines.select(*SILVER_LINE_COLUMNS), layer, f"{name}_incoming")
     target = store.read(layer, name)
     incoming_keys = broadcast_if_small(batch.select(*ORDER_KEY))
-    moved_from = target.select(*ORDER_KEY, "order_date").join(incoming_keys, on=ORDER_KEY, how="left_semi").select("order_date")
+    # Order ids grow over time, so the incoming id range lets Parquet statistics skip
+    # the row groups of old orders before the key lookup; the result is unchanged.
+    lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
+    candidates = target.select(*ORDER_KEY, "order_date").filter(F.col("order_id").between(lo, hi))
+    moved_from = candidates.join(incoming_keys, on=ORDER_KEY, how="left_semi").select("order_date")
     touched = [r[0] for r in moved_from.union(batch.select("order_date")).distinct().collect()]
     affected = target.filter(partition_in("order_date", touched))
     merged = upsert_latest(affected, batch.select(*target.columns), ORDER_KEY, stored_version_order())
