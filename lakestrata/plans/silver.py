@@ -37,7 +37,7 @@ from lakestrata.functions import (
     try_cast_int,
 )
 from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_text, line_total_from_texts, numeric_text, percent_text
-from lakestrata.operators.dedup import asc_nulls_last, keep_first
+from lakestrata.operators.dedup import asc_nulls_last, keep_first, keep_least
 from lakestrata.operators.joins import broadcast_if_small, skew_aware_join
 from lakestrata.operators.merge import upsert_latest
 from lakestrata.operators.quality import first_failure
@@ -67,7 +67,7 @@ def silver_brands(brands_raw: DataFrame) -> DataFrame:
         trim_text("brand_name").alias("brand_name"),
         normalize_code("category_code").alias("category_code"),
     )
-    return keep_first(cleaned, ["brand_code"], asc_nulls_last(["brand_name", "category_code"]))
+    return keep_least(cleaned, ["brand_code"], ["brand_name", "category_code"])
 
 
 def silver_category(categories_raw: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def silver_category(categories_raw: DataFrame) -> DataFrame:
         normalize_code("category_code").alias("category_code"),
         trim_text("category_name").alias("category_name"),
     )
-    return keep_first(cleaned, ["category_code"], asc_nulls_last(["category_name"]))
+    return keep_least(cleaned, ["category_code"], ["category_name"])
 
 
 def silver_date(dates_raw: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def silver_products(products_raw: DataFrame) -> DataFrame:
         cast_int_strict("rating_count").alias("rating_count"),
         F.col("description"),
     )
-    return keep_first(cleaned, ["product_id"], asc_nulls_last(PRODUCT_COLUMNS[1:]))
+    return keep_least(cleaned, ["product_id"], PRODUCT_COLUMNS[1:])
 
 
 def silver_customers(customers_raw: DataFrame) -> DataFrame:

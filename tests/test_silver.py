@@ -161,3 +161,22 @@ def test_skew_aware_join_splits_hot_keys_with_same_result(spark):
     assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
     inner = skew_aware_join(fact, dim, "key", how="inner", max_broadcast_rows=5, hot_share=0.1)
     assert inner.count() == fact.join(dim, "key", "inner").count()
+
+
+def test_keep_least_matches_brute_force_on_a_hot_key(spark):
+    import random
+
+    from lakestrata.operators.dedup import keep_least
+
+    rnd = random.Random(2)
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b", None]), rnd.choice(["x", "y", None]), rnd.choice([1, 2, None])) for _ in range(500)]
+    df = spark.createDataFrame(rows, "k string, s string, n int")
+    got = {r.k: (r.s, r.n) for r in keep_least(df, ["k"], ["s", "n"]).collect()}
+    expected = {}
+    for k, s_, n in rows:
+        cand = (s_, n)
+        best = expected.get(k)
+        rank = lambda v: ((v[0] is None, v[0] or ""), (v[1] is None, v[1] or 0))
+        if best is None or rank(cand) < rank(best):
+            expected[k] = cand
+    assert got == expected
