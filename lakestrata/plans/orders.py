@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.operators.dedup import keep_first
+from lakestrata.operators.dedup import descending_time, least_row, nulls_last_key
 from lakestrata.operators.merge import update_delete_where
 from lakestrata.operators.ranking import global_rank
 from lakestrata.plans.gold import AMOUNT, exact_sum
@@ -29,17 +29,13 @@ def append_order_batch(store, batch: DataFrame) -> None:
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """One row per order id, then only positive amounts (a NULL amount is dropped)."""
-    latest = keep_first(
-        raw.select(*ORDER_COLUMNS),
-        ["order_id"],
-        [
-            F.col("order_time").desc_nulls_last(),
-            F.col("amount").desc_nulls_last(),
-            F.col("status").asc_nulls_last(),
-            F.col("customer_id").asc_nulls_last(),
-        ],
-    )
+    """One row per order id, then only positive amounts (a NULL amount is dropped).
+
+    The latest row per order is chosen by an aggregate, so an order id on a
+    great many rows (or the NULL id) never gathers into one task.
+    """
+    order_key = nulls_last_key(descending_time("order_time"), -F.col("amount"), F.col("status"), F.col("customer_id"))
+    latest = least_row(raw.select(*ORDER_COLUMNS), ["order_id"], order_key)
     return latest.filter(F.col("amount") > 0)
 
 
