@@ -317,10 +317,18 @@ def taxi_zone_fares(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def taxi_preview(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Copy the trips into a fresh namespace, open it and show the five least trips."""
+    """Copy the trips into a fresh namespace, open it and show the five least trips.
+
+    The session's previous default namespace is restored afterwards.
+    """
     store = new_store(spark, "taxi_preview")
     store.overwrite(_raw(spark, export_dir, "taxi_trips"), "bronze", "trips")
-    return taxi.main(["--catalog", "spark_catalog", "--schema", f"{store.env}_bronze"], spark=spark)
+    previous = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+    try:
+        return taxi.main(["--catalog", "spark_catalog", "--schema", f"{store.env}_bronze"], spark=spark)
+    finally:
+        # The preview is already resolved; give the caller's session its own default back.
+        taxi.open_namespace(spark, *previous)
 
 
 # -- audit ---------------------------------------------------------------------------------
