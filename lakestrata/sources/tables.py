@@ -28,6 +28,8 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("'", "\\'") + "'"
     if hasattr(value, "isoformat") and not hasattr(value, "hour"):
@@ -165,8 +167,7 @@ class TableStore:
         # An empty, typed row set: overwriting a partition with it clears the partition.
         no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema.fields if f.name != part)
         for value in emptied:
-            if value is not None:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {q} PARTITION (`{part}` = {_sql_literal(value)}) SELECT {no_rows} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE TABLE {q} PARTITION (`{part}` = {_sql_literal(value)}) SELECT {no_rows} WHERE false")
         self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(q)
 
@@ -178,7 +179,7 @@ class TableStore:
         """
         path = f"{self.root}/_staging/{self.env}_{layer}/{name}"
         df.write.mode("overwrite").format("parquet").save(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def replace_partitions_staged(self, df: DataFrame, layer: str, name: str, touched: Iterable) -> None:
         """Make the partitions in ``touched`` hold exactly ``df``'s rows, leaving all others untouched.
@@ -198,7 +199,8 @@ class TableStore:
             .format("parquet")
             .save(staging)
         )
-        staged = self.spark.read.parquet(staging).select(*df.columns)
+        # The declared schema keeps partition types even when only the NULL partition was written.
+        staged = self.spark.read.schema(df.schema).parquet(staging).select(*df.columns)
         present = {r[0] for r in staged.select(parts[0]).distinct().collect()}
         emptied = [v for v in set(touched) if v not in present]
         self.replace_partitions(staged, layer, name, emptied)

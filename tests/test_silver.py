@@ -145,6 +145,13 @@ def test_upsert_updates_inserts_keeps_and_is_idempotent(spark, store):
     silver.upsert_silver_lines(store, load([line(1, 1, quantity="1", at=T0)]))
     assert store.read(*silver.SILVER_LINES_TABLE).filter("order_id = 1").first().quantity == 9
     assert store.read(*silver.SILVER_LINES_TABLE).filter(F.col("order_date") == F.lit(dt.date(2025, 8, 5))).count() == 0
+    # A line first delivered without a date, then corrected with one, leaves the NULL day empty.
+    silver.upsert_silver_lines(store, load([line(5, 1, at=T0, dt_=None)]))
+    assert store.read(*silver.SILVER_LINES_TABLE).filter(F.col("order_date").isNull()).count() == 1
+    silver.upsert_silver_lines(store, load([line(5, 1, at=T1, file="f2.csv", dt_="2025-08-02")]))
+    table = store.read(*silver.SILVER_LINES_TABLE)
+    assert table.filter(F.col("order_date").isNull()).count() == 0
+    assert table.filter("order_id = 5").count() == 1
 
 
 def test_skew_aware_join_splits_hot_keys_with_same_result(spark):
