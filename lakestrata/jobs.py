@@ -110,15 +110,21 @@ def silver_customers(spark: SparkSession, export_dir: str) -> DataFrame:
 
 # -- silver order lines --------------------------------------------------------
 def silver_order_items_upsert(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Parse, reject, price, enrich and upsert all order lines; print the reject warning."""
+    """Parse, reject, price, enrich and upsert the order lines in two loads; print each load's rejects.
+
+    The loads that arrived by the middle load create the silver table; the
+    later loads are merged into it by ``(order_id, item_seq)``.
+    """
     raw = _raw(spark, export_dir, "order_items_raw")
+    cutoff = middle_load_time(raw)
+    dims = _silver_dims(spark, export_dir)
     store = new_store(spark, "silver_order_items")
-    load = Observation("order_items_load")
-    lines = silver.silver_order_lines(raw, *_silver_dims(spark, export_dir), observation=load)
-    silver.upsert_silver_lines(store, lines)
-    counts = load.get
-    if counts.get("rejected_rows"):
-        print(f"WARNING: rejected {counts['rejected_rows']}/{counts['bronze_rows']} order lines with unparseable numbers or no key")
+    for part in (raw.filter(F.col("landed_at") <= F.lit(cutoff)), raw.filter(~(F.col("landed_at") <= F.lit(cutoff)))):
+        load = Observation("order_items_load")
+        silver.upsert_silver_lines(store, silver.silver_order_lines(part, *dims, observation=load))
+        counts = load.get
+        if counts.get("rejected_rows"):
+            print(f"WARNING: rejected {counts['rejected_rows']}/{counts['bronze_rows']} order lines with unparseable numbers or no key")
     return store.read(*silver.SILVER_LINES_TABLE).select(*silver.SILVER_LINE_COLUMNS)
 
 
