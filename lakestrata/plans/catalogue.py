@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.operators.changes import apply_changes, latest_change, scd2_history, snapshot_diff, state_as_of
@@ -11,6 +11,8 @@ KEY, SEQ, OP, TIME = "product_id", "seq", "op", "changed_at"
 VALUES = ["list_price", "brand_code"]
 STATE_COLUMNS = [KEY, "list_price", "brand_code", SEQ, TIME]
 CHANGES_TABLE = ("silver", "price_latest_change")
+# Hash buckets of the stored state; a batch rewrites only the buckets it touches.
+STATE_BUCKETS = 64
 HISTORY_TABLE = ("silver", "price_history")
 
 
@@ -36,17 +38,28 @@ def price_history(changes: DataFrame) -> DataFrame:
     return scd2_history(changes, KEY, SEQ, OP, TIME, VALUES)
 
 
+def state_bucket() -> Column:
+    """Hash bucket of a product id; the stored state is partitioned by it."""
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
+
+
 def upsert_price_state(store, changes: DataFrame) -> DataFrame:
     """Fold a batch of changes into the stored latest-change table and return the live state.
 
     The stored table keeps each product's latest change, DELETEs included, so
-    a late, older change can never resurrect a deleted product. Applying the
-    same batch twice changes nothing.
+    a late, older change can never resurrect a deleted product. It is
+    partitioned by a hash bucket of the product id: a batch is staged once and
+    only the buckets its products fall in are rewritten. Applying the same
+    batch twice changes nothing.
     """
     layer, name = CHANGES_TABLE
     cols = [OP, *VALUES, SEQ, TIME]
-    batch = latest_change(changes, KEY, SEQ, cols)
-    if store.exists(layer, name):
-        batch = latest_change(store.read(layer, name).unionByName(batch), KEY, SEQ, cols)
-    store.overwrite(batch.select(KEY, *cols), layer, name)
+    batch = latest_change(changes, KEY, SEQ, cols).select(KEY, *cols, state_bucket())
+    if not store.create_if_absent(batch, layer, name, partition_by=["bucket"]):
+        staged = store.stage(batch, layer, f"{name}_incoming")
+        touched = [r[0] for r in staged.select("bucket").distinct().collect()]
+        current = store.read(layer, name)
+        affected = current.filter(F.col("bucket").isin(touched))
+        merged = latest_change(affected.unionByName(staged.select(*current.columns)), KEY, SEQ, [*cols, "bucket"])
+        store.replace_partitions_staged(merged.select(*current.columns), layer, name, touched)
     return store.read(layer, name).filter(F.col(OP) != F.lit("DELETE")).select(*STATE_COLUMNS)
