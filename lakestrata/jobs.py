@@ -40,26 +40,30 @@ def new_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_dir(spark, label), env=f"{label}_{uuid.uuid4().hex[:8]}")
 
 
-def _raw(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
+def raw_table(spark: SparkSession, export_dir: str, table: str) -> DataFrame:
+    """One raw export table of the folder, in its declared columns."""
     return read_export(spark, export_dir, table)
 
 
-def _silver_dims(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def silver_dimensions(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Silver products, brands and categories built from the folder's exports."""
     return (
-        silver.silver_products(_raw(spark, export_dir, "products_raw")),
-        silver.silver_brands(_raw(spark, export_dir, "brands_raw")),
-        silver.silver_category(_raw(spark, export_dir, "categories_raw")),
+        silver.silver_products(raw_table(spark, export_dir, "products_raw")),
+        silver.silver_brands(raw_table(spark, export_dir, "brands_raw")),
+        silver.silver_category(raw_table(spark, export_dir, "categories_raw")),
     )
 
 
-def _silver_lines(spark: SparkSession, export_dir: str, raw: DataFrame | None = None, with_match_flag: bool = False) -> DataFrame:
-    raw = _raw(spark, export_dir, "order_items_raw") if raw is None else raw
-    return silver.silver_order_lines(raw, *_silver_dims(spark, export_dir), with_match_flag=with_match_flag)
+def silver_lines(spark: SparkSession, export_dir: str, raw: DataFrame | None = None, with_match_flag: bool = False) -> DataFrame:
+    """Silver order lines from the folder's order lines (or from ``raw``), without storing them."""
+    raw = raw_table(spark, export_dir, "order_items_raw") if raw is None else raw
+    return silver.silver_order_lines(raw, *silver_dimensions(spark, export_dir), with_match_flag=with_match_flag)
 
 
-def _gold(spark: SparkSession, export_dir: str) -> DataFrame:
-    dates = silver.silver_date(_raw(spark, export_dir, "dates_raw"))
-    return gold.daily_category_revenue(_silver_lines(spark, export_dir), dates).select(*gold.GOLD_COLUMNS)
+def gold_table(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Daily category revenue from the folder's exports, without storing it."""
+    dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
+    return gold.daily_category_revenue(silver_lines(spark, export_dir), dates).select(*gold.GOLD_COLUMNS)
 
 
 def middle_load_time(raw_lines: DataFrame) -> dt.datetime:
@@ -76,20 +80,20 @@ def _change_time_range(changes: DataFrame) -> tuple[dt.datetime, dt.datetime]:
 # -- silver dimensions ---------------------------------------------------------
 def silver_brands(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "silver_brands")
-    store.overwrite(silver.silver_brands(_raw(spark, export_dir, "brands_raw")), "silver", "silver_brands")
+    store.overwrite(silver.silver_brands(raw_table(spark, export_dir, "brands_raw")), "silver", "silver_brands")
     return store.read("silver", "silver_brands")
 
 
 def silver_category(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "silver_category")
-    store.overwrite(silver.silver_category(_raw(spark, export_dir, "categories_raw")), "silver", "silver_category")
+    store.overwrite(silver.silver_category(raw_table(spark, export_dir, "categories_raw")), "silver", "silver_category")
     return store.read("silver", "silver_category")
 
 
 def silver_date(spark: SparkSession, export_dir: str) -> DataFrame:
     """Typed calendar; warns with the number of impossible weeks, then stores every row."""
     store = new_store(spark, "silver_date")
-    dates = silver.silver_date(_raw(spark, export_dir, "dates_raw"))
+    dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
     store.overwrite(dates, "silver", "silver_date")
     stored = store.read("silver", "silver_date")
     expect_warn(stored, "valid_week", silver.week_rule())
@@ -98,13 +102,13 @@ def silver_date(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def silver_products(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "silver_products")
-    store.overwrite(silver.silver_products(_raw(spark, export_dir, "products_raw")), "silver", "silver_products")
+    store.overwrite(silver.silver_products(raw_table(spark, export_dir, "products_raw")), "silver", "silver_products")
     return store.read("silver", "silver_products")
 
 
 def silver_customers(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "silver_customers")
-    store.overwrite(silver.silver_customers(_raw(spark, export_dir, "customers_raw")), "silver", "silver_customers")
+    store.overwrite(silver.silver_customers(raw_table(spark, export_dir, "customers_raw")), "silver", "silver_customers")
     return store.read("silver", "silver_customers")
 
 
@@ -115,9 +119,9 @@ def silver_order_items_upsert(spark: SparkSession, export_dir: str) -> DataFrame
     The loads that arrived by the middle load create the silver table; the
     later loads are merged into it by ``(order_id, item_seq)``.
     """
-    raw = _raw(spark, export_dir, "order_items_raw")
+    raw = raw_table(spark, export_dir, "order_items_raw")
     cutoff = middle_load_time(raw)
-    dims = _silver_dims(spark, export_dir)
+    dims = silver_dimensions(spark, export_dir)
     store = new_store(spark, "silver_order_items")
     for part in (raw.filter(F.col("landed_at") <= F.lit(cutoff)), raw.filter(~(F.col("landed_at") <= F.lit(cutoff)))):
         load = Observation("order_items_load")
@@ -130,7 +134,7 @@ def silver_order_items_upsert(spark: SparkSession, export_dir: str) -> DataFrame
 
 def order_items_load_report(spark: SparkSession, export_dir: str) -> DataFrame:
     """One-row load report; prints a warning when rows are rejected."""
-    report = reports.order_items_load_report(_raw(spark, export_dir, "order_items_raw"))
+    report = reports.order_items_load_report(raw_table(spark, export_dir, "order_items_raw"))
     row = report.first()
     if row["rejected_rows"]:
         print(f"WARNING: rejected {row['rejected_rows']}/{row['bronze_rows']} order lines")
@@ -139,62 +143,62 @@ def order_items_load_report(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def order_items_quarantine(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "quarantine")
-    store.overwrite(silver.quarantine(_raw(spark, export_dir, "order_items_raw")), "silver", "order_items_quarantine")
+    store.overwrite(silver.quarantine(raw_table(spark, export_dir, "order_items_raw")), "silver", "order_items_quarantine")
     return store.read("silver", "order_items_quarantine")
 
 
 def snapshot_as_of(spark: SparkSession, export_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Silver order lines as they stood after the loads that arrived by ``cutoff`` (default: the middle load)."""
-    raw = _raw(spark, export_dir, "order_items_raw")
+    raw = raw_table(spark, export_dir, "order_items_raw")
     cutoff = middle_load_time(raw) if cutoff is None else cutoff
-    return _silver_lines(spark, export_dir, raw.filter(F.col("landed_at") <= F.lit(cutoff))).select(*SILVER_VIEW_COLUMNS)
+    return silver_lines(spark, export_dir, raw.filter(F.col("landed_at") <= F.lit(cutoff))).select(*SILVER_VIEW_COLUMNS)
 
 
 def enrichment_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.enrichment_gaps(_silver_lines(spark, export_dir, with_match_flag=True))
+    return reports.enrichment_gaps(silver_lines(spark, export_dir, with_match_flag=True))
 
 
 def merge_key_conflicts(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.merge_key_conflicts(_raw(spark, export_dir, "order_items_raw"))
+    return reports.merge_key_conflicts(raw_table(spark, export_dir, "order_items_raw"))
 
 
 def order_items_defect_counts(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.defect_counts(_raw(spark, export_dir, "order_items_raw"))
+    return reports.defect_counts(raw_table(spark, export_dir, "order_items_raw"))
 
 
 def load_history(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.load_history(_raw(spark, export_dir, "order_items_raw"))
+    return reports.load_history(raw_table(spark, export_dir, "order_items_raw"))
 
 
 def late_lines_by_file(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.late_lines_by_file(_raw(spark, export_dir, "order_items_raw"))
+    return reports.late_lines_by_file(raw_table(spark, export_dir, "order_items_raw"))
 
 
 def order_lines_with_products(spark: SparkSession, export_dir: str) -> DataFrame:
-    products = silver.silver_products(_raw(spark, export_dir, "products_raw"))
-    return reports.lines_with_products(_raw(spark, export_dir, "order_items_raw"), products)
+    products = silver.silver_products(raw_table(spark, export_dir, "products_raw"))
+    return reports.lines_with_products(raw_table(spark, export_dir, "order_items_raw"), products)
 
 
 def week_rule_drop(spark: SparkSession, export_dir: str) -> DataFrame:
     """Store only calendar rows passing the week rule and return the rule's counts."""
     store = new_store(spark, "week_rule")
-    kept, stats = reports.week_rule_drop(silver.silver_date(_raw(spark, export_dir, "dates_raw")))
+    kept, stats = reports.week_rule_drop(silver.silver_date(raw_table(spark, export_dir, "dates_raw")))
     store.overwrite(kept, "silver", "silver_date_valid_weeks")
     return stats
 
 
 def calendar_duplicate_dates(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.calendar_duplicate_dates(silver.silver_date(_raw(spark, export_dir, "dates_raw")))
+    return reports.calendar_duplicate_dates(silver.silver_date(raw_table(spark, export_dir, "dates_raw")))
 
 
 def brand_code_collisions(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.brand_code_collisions(_raw(spark, export_dir, "brands_raw"))
+    return reports.brand_code_collisions(raw_table(spark, export_dir, "brands_raw"))
 
 
 def customer_import_filter(spark: SparkSession, export_dir: str) -> DataFrame:
     """Export customers referenced by any order line as header CSV; report kept and total rows."""
-    customers = _raw(spark, export_dir, "customers_raw")
-    kept = referenced_rows(customers, _raw(spark, export_dir, "order_items_raw"), "customer_id")
+    customers = raw_table(spark, export_dir, "customers_raw")
+    kept = referenced_rows(customers, raw_table(spark, export_dir, "order_items_raw"), "customer_id")
     out = scratch_dir(spark, "customer_import") + "/customers.csv"
     write_header_csv(kept, out)
     exported = read_csv_snapshot(spark, out)
@@ -205,24 +209,24 @@ def customer_import_filter(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def revision_impact_by_file(spark: SparkSession, export_dir: str) -> DataFrame:
     """Lines each load revises from earlier loads, and the revenue change they make."""
-    raw = _raw(spark, export_dir, "order_items_raw")
+    raw = raw_table(spark, export_dir, "order_items_raw")
     return reports.revision_impact_by_file(silver.parse_order_lines(silver.keyed_lines(raw)))
 
 
 def daily_channel_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.daily_channel_revenue(_silver_lines(spark, export_dir))
+    return reports.daily_channel_revenue(silver_lines(spark, export_dir))
 
 
 # -- gold ------------------------------------------------------------------------
 def gold_daily_category_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
     """Recompute gold and replace the stored table with it."""
     store = new_store(spark, "gold")
-    store.overwrite(_gold(spark, export_dir), *gold.GOLD_TABLE, partition_by=["order_date"])
+    store.overwrite(gold_table(spark, export_dir), *gold.GOLD_TABLE, partition_by=["order_date"])
     return store.read(*gold.GOLD_TABLE).select(*gold.GOLD_COLUMNS)
 
 
 def category_revenue_totals(spark: SparkSession, export_dir: str) -> DataFrame:
-    return gold.category_totals(_gold(spark, export_dir))
+    return gold.category_totals(gold_table(spark, export_dir))
 
 
 def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_refresh: dt.datetime | None = None) -> DataFrame:
@@ -232,10 +236,10 @@ def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_ref
     the later loads into silver and recomputes only the order dates they
     touch. Returns the stored gold rows of those days.
     """
-    raw = _raw(spark, export_dir, "order_items_raw")
+    raw = raw_table(spark, export_dir, "order_items_raw")
     cutoff = middle_load_time(raw) if previous_refresh is None else previous_refresh
-    dims = _silver_dims(spark, export_dir)
-    dates = silver.silver_date(_raw(spark, export_dir, "dates_raw"))
+    dims = silver_dimensions(spark, export_dir)
+    dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
     store = new_store(spark, "gold_touched")
     earlier, later = raw.filter(F.col("landed_at") <= F.lit(cutoff)), raw.filter(~(F.col("landed_at") <= F.lit(cutoff)))
     silver.upsert_silver_lines(store, silver.silver_order_lines(earlier, *dims))
@@ -248,62 +252,63 @@ def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_ref
 
 
 def approx_daily_distinct_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approx_distinct_by(_silver_lines(spark, export_dir), ["order_date"], "order_id", "approx_orders", "lines")
+    return approx_distinct_by(silver_lines(spark, export_dir), ["order_date"], "order_id", "approx_orders", "lines")
 
 
 def approx_line_total_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approx_quantiles_by(_silver_lines(spark, export_dir), ["category_name"], "line_total", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], "lines")
+    return approx_quantiles_by(silver_lines(spark, export_dir), ["category_name"], "line_total", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], "lines")
 
 
 # -- reader views ------------------------------------------------------------------
 def channel_row_filter(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
-    lines = _raw(spark, export_dir, "order_items_raw").select(*RAW_LINE_OUTPUT)
+    lines = raw_table(spark, export_dir, "order_items_raw").select(*RAW_LINE_OUTPUT)
     return access.order_lines_for_reader(lines, is_admin, mask_customer=False)
 
 
 def customer_id_mask(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
-    lines = _raw(spark, export_dir, "order_items_raw").select("order_id", "item_seq", "customer_id", "product_id", "channel", "landing_file")
+    lines = raw_table(spark, export_dir, "order_items_raw").select("order_id", "item_seq", "customer_id", "product_id", "channel", "landing_file")
     return column_mask(lines, "customer_id", access.CUSTOMER_MASK, is_admin)
 
 
 def phone_tag_mask(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
-    customers = access.tag_phone_columns(_raw(spark, export_dir, "customers_raw"))
+    customers = access.tag_phone_columns(raw_table(spark, export_dir, "customers_raw"))
     return access.mask_phones(customers, is_admin)
 
 
 def category_tag_row_filter(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
-    return access.hide_restricted_category(access.tag_sensitive_category(_gold(spark, export_dir)), is_admin)
+    return access.hide_restricted_category(access.tag_sensitive_category(gold_table(spark, export_dir)), is_admin)
 
 
 # -- simple orders -------------------------------------------------------------------
-def _clean_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.clean_orders(_raw(spark, export_dir, "shop_orders_raw"))
+def clean_orders_table(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Cleaned simple orders from the folder's export, without storing them."""
+    return orders.clean_orders(raw_table(spark, export_dir, "shop_orders_raw"))
 
 
 def clean_shop_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "clean_orders")
-    store.overwrite(_clean_orders(spark, export_dir), *orders.SILVER_ORDERS)
+    store.overwrite(clean_orders_table(spark, export_dir), *orders.SILVER_ORDERS)
     return store.read(*orders.SILVER_ORDERS)
 
 
 def daily_sales(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "daily_sales")
-    store.overwrite(orders.daily_sales(_clean_orders(spark, export_dir)), *orders.DAILY_SALES)
+    store.overwrite(orders.daily_sales(clean_orders_table(spark, export_dir)), *orders.DAILY_SALES)
     return store.read(*orders.DAILY_SALES)
 
 
 def completed_customer_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.completed_revenue(_clean_orders(spark, export_dir))
+    return orders.completed_revenue(clean_orders_table(spark, export_dir))
 
 
 def ranked_customer_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return orders.ranked_revenue(_clean_orders(spark, export_dir))
+    return orders.ranked_revenue(clean_orders_table(spark, export_dir))
 
 
 def update_delete_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     """Store clean orders, then delete cancelled and zero refunded orders in place."""
     store = new_store(spark, "orders_update")
-    store.overwrite(_clean_orders(spark, export_dir), *orders.SILVER_ORDERS)
+    store.overwrite(clean_orders_table(spark, export_dir), *orders.SILVER_ORDERS)
     store.rewrite(*orders.SILVER_ORDERS, orders.cancel_and_refund)
     return store.read(*orders.SILVER_ORDERS)
 
@@ -311,13 +316,13 @@ def update_delete_orders(spark: SparkSession, export_dir: str) -> DataFrame:
 # -- taxi -------------------------------------------------------------------------------
 def taxi_trips_copy(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "taxi_copy")
-    taxi.copy_trips(store, _raw(spark, export_dir, "taxi_trips"))
+    taxi.copy_trips(store, raw_table(spark, export_dir, "taxi_trips"))
     return store.read(*taxi.TRIPS_COPY)
 
 
 def taxi_zone_fares(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "taxi_zones")
-    taxi.copy_trips(store, _raw(spark, export_dir, "taxi_trips"))
+    taxi.copy_trips(store, raw_table(spark, export_dir, "taxi_trips"))
     store.overwrite(taxi.zone_fares(store.read(*taxi.TRIPS_COPY)), *taxi.ZONE_FARES)
     return store.read(*taxi.ZONE_FARES)
 
@@ -328,7 +333,7 @@ def taxi_preview(spark: SparkSession, export_dir: str) -> DataFrame:
     The session's previous default namespace is restored afterwards.
     """
     store = new_store(spark, "taxi_preview")
-    store.overwrite(_raw(spark, export_dir, "taxi_trips"), "bronze", "trips")
+    store.overwrite(raw_table(spark, export_dir, "taxi_trips"), "bronze", "trips")
     previous = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
     try:
         return taxi.main(["--catalog", "spark_catalog", "--schema", f"{store.env}_bronze"], spark=spark)
@@ -340,7 +345,7 @@ def taxi_preview(spark: SparkSession, export_dir: str) -> DataFrame:
 # -- audit ---------------------------------------------------------------------------------
 def recent_audit_events(spark: SparkSession, export_dir: str, as_of: dt.datetime | None = None, window_minutes: int = 15) -> DataFrame:
     """Audit events of the last ``window_minutes`` before ``as_of`` (default: the latest receipt time)."""
-    log = _raw(spark, export_dir, "audit_log")
+    log = raw_table(spark, export_dir, "audit_log")
     as_of = log.agg(F.max("received_at")).first()[0] if as_of is None else as_of
     return audit.recent_events(log, as_of, dt.timedelta(minutes=window_minutes))
 
@@ -348,12 +353,12 @@ def recent_audit_events(spark: SparkSession, export_dir: str, as_of: dt.datetime
 # -- catalogue change feed -------------------------------------------------------------------
 def cdc_apply_price_changes(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "price_state")
-    return catalogue.upsert_price_state(store, _raw(spark, export_dir, "price_changes"))
+    return catalogue.upsert_price_state(store, raw_table(spark, export_dir, "price_changes"))
 
 
 def price_state_as_of(spark: SparkSession, export_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Catalogue state at ``as_of`` (default: halfway through the feed's time range)."""
-    changes = _raw(spark, export_dir, "price_changes")
+    changes = raw_table(spark, export_dir, "price_changes")
     if as_of is None:
         lo, hi = _change_time_range(changes)
         as_of = lo + (hi - lo) / 2
@@ -362,7 +367,7 @@ def price_state_as_of(spark: SparkSession, export_dir: str, as_of: dt.datetime |
 
 def price_snapshot_diff(spark: SparkSession, export_dir: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None) -> DataFrame:
     """Changes between the catalogue at ``t1`` and at ``t2`` (default: a third and two thirds through the feed)."""
-    changes = _raw(spark, export_dir, "price_changes")
+    changes = raw_table(spark, export_dir, "price_changes")
     if t1 is None or t2 is None:
         lo, hi = _change_time_range(changes)
         t1, t2 = lo + (hi - lo) / 3, lo + 2 * (hi - lo) / 3
@@ -371,5 +376,5 @@ def price_snapshot_diff(spark: SparkSession, export_dir: str, t1: dt.datetime |
 
 def product_price_history_scd2(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "price_history")
-    store.overwrite(catalogue.price_history(_raw(spark, export_dir, "price_changes")), *catalogue.HISTORY_TABLE)
+    store.overwrite(catalogue.price_history(raw_table(spark, export_dir, "price_changes")), *catalogue.HISTORY_TABLE)
     return store.read(*catalogue.HISTORY_TABLE)

@@ -9,7 +9,7 @@ def test_distinct_orders_within_bound(spark, mid_dir):
     approx = {r.order_date: (r.lines, r.approx_orders) for r in jobs.approx_daily_distinct_orders(spark, mid_dir).collect()}
     exact = {
         r.order_date: (r.lines, r.orders)
-        for r in jobs._silver_lines(spark, mid_dir).groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")).collect()
+        for r in jobs.silver_lines(spark, mid_dir).groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")).collect()
     }
     assert approx.keys() == exact.keys()
     for k, (lines, orders) in exact.items():
@@ -21,7 +21,7 @@ def test_distinct_orders_within_bound(spark, mid_dir):
 
 
 def test_quantiles_within_rank_error(spark, mid_dir):
-    lines = jobs._silver_lines(spark, mid_dir)
+    lines = jobs.silver_lines(spark, mid_dir)
     values = {}
     for r in lines.select("category_name", "line_total").collect():
         values.setdefault(r.category_name, []).append(r.line_total)

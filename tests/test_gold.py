@@ -37,7 +37,7 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir):
     from lakestrata import jobs
 
     def rows():
-        return sorted((tuple(r) for r in jobs._gold(spark, small_dir).collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+        return sorted((tuple(r) for r in jobs.gold_table(spark, small_dir).collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
     original = spark.conf.get("spark.sql.shuffle.partitions")
     try:

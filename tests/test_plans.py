@@ -11,13 +11,13 @@ def plan_text(df) -> str:
 
 
 def test_gold_broadcasts_calendar_and_runs_no_python(spark, small_dir):
-    text = plan_text(jobs._gold(spark, small_dir))
+    text = plan_text(jobs.gold_table(spark, small_dir))
     assert "BroadcastHashJoin" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
 def test_audit_window_filter_reaches_the_scan(spark, small_dir):
-    log = jobs._raw(spark, small_dir, "audit_log")
+    log = jobs.raw_table(spark, small_dir, "audit_log")
     df = audit.recent_events(log, dt.datetime(2025, 9, 1), dt.timedelta(minutes=15))
     text = plan_text(df)
     assert "PushedFilters" in text and "event_time" in text.split("PushedFilters")[1]
@@ -26,7 +26,7 @@ def test_audit_window_filter_reaches_the_scan(spark, small_dir):
 def test_silver_parses_each_line_once(spark, small_dir):
     from lakestrata.plans import silver
 
-    raw = jobs._raw(spark, small_dir, "order_items_raw")
+    raw = jobs.raw_table(spark, small_dir, "order_items_raw")
     text = silver.latest_versions(silver.parse_order_lines(silver.keyed_lines(raw)))._jdf.queryExecution().optimizedPlan().toString()
     # One integer check for quantity and one cleaning pass for each of price, discount (two steps) and tax.
     assert text.count("RLIKE") == 1

@@ -112,10 +112,10 @@ def test_version_choice_and_enrichment(spark):
 
 
 def test_rows_are_conserved(spark, small_dir):
-    from lakestrata.jobs import _raw
+    from lakestrata.jobs import raw_table
     from lakestrata.plans import reports
 
-    raw = _raw(spark, small_dir, "order_items_raw")
+    raw = raw_table(spark, small_dir, "order_items_raw")
     report = reports.order_items_load_report(raw).first()
     assert report.bronze_rows == raw.count()
     assert report.rejected_rows == silver.quarantine(raw).count()

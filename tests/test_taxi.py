@@ -1,6 +1,6 @@
 import pytest
 
-from lakestrata.jobs import _raw
+from lakestrata.jobs import raw_table
 from lakestrata.plans import taxi
 
 
@@ -12,7 +12,7 @@ def test_cli_requires_namespace(spark):
 
 
 def test_cli_opens_namespace_and_shows_five(spark, store, small_dir):
-    store.overwrite(_raw(spark, small_dir, "taxi_trips"), "bronze", "trips")
+    store.overwrite(raw_table(spark, small_dir, "taxi_trips"), "bronze", "trips")
     rows = taxi.main(["--catalog", "spark_catalog", "--schema", f"{store.env}_bronze"], spark=spark).collect()
     assert len(rows) == 5
     assert spark.catalog.currentDatabase() == f"{store.env}_bronze"
