@@ -16,7 +16,7 @@ from lakestrata.functions.cleaning import (
     trim_text,
     try_cast_int,
 )
-from lakestrata.functions.calendar import quarter_of, weekday_name_upper
+from lakestrata.functions.calendar import ntz_literal, quarter_of, weekday_name_upper
 
 __all__ = [
     "cast_int_strict",
@@ -26,6 +26,7 @@ __all__ = [
     "normalize_code",
     "normalize_key_alnum",
     "normalize_upper",
+    "ntz_literal",
     "parse_date_dmy",
     "parse_date_iso",
     "percent_to_fraction",

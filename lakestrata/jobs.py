@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.functions import ntz_literal
 from lakestrata.operators.approx import approx_distinct_by, approx_quantiles_by
 from lakestrata.operators.joins import referenced_rows
 from lakestrata.operators.policies import column_mask
@@ -123,7 +124,7 @@ def silver_order_items_upsert(spark: SparkSession, export_dir: str) -> DataFrame
     cutoff = middle_load_time(raw)
     dims = silver_dimensions(spark, export_dir)
     store = new_store(spark, "silver_order_items")
-    for part in (raw.filter(F.col("landed_at") <= F.lit(cutoff)), raw.filter(~(F.col("landed_at") <= F.lit(cutoff)))):
+    for part in (raw.filter(F.col("landed_at") <= ntz_literal(cutoff)), raw.filter(~(F.col("landed_at") <= ntz_literal(cutoff)))):
         load = Observation("order_items_load")
         silver.upsert_silver_lines(store, silver.silver_order_lines(part, *dims, observation=load))
         counts = load.get
@@ -151,7 +152,7 @@ def snapshot_as_of(spark: SparkSession, export_dir: str, cutoff: dt.datetime | N
     """Silver order lines as they stood after the loads that arrived by ``cutoff`` (default: the middle load)."""
     raw = raw_table(spark, export_dir, "order_items_raw")
     cutoff = middle_load_time(raw) if cutoff is None else cutoff
-    return silver_lines(spark, export_dir, raw.filter(F.col("landed_at") <= F.lit(cutoff))).select(*SILVER_VIEW_COLUMNS)
+    return silver_lines(spark, export_dir, raw.filter(F.col("landed_at") <= ntz_literal(cutoff))).select(*SILVER_VIEW_COLUMNS)
 
 
 def enrichment_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -241,7 +242,7 @@ def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_ref
     dims = silver_dimensions(spark, export_dir)
     dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
     store = new_store(spark, "gold_touched")
-    earlier, later = raw.filter(F.col("landed_at") <= F.lit(cutoff)), raw.filter(~(F.col("landed_at") <= F.lit(cutoff)))
+    earlier, later = raw.filter(F.col("landed_at") <= ntz_literal(cutoff)), raw.filter(~(F.col("landed_at") <= ntz_literal(cutoff)))
     silver.upsert_silver_lines(store, silver.silver_order_lines(earlier, *dims))
     gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates)
     touched = [r[0] for r in silver.kept_lines(silver.parse_order_lines(later)).select("order_date").distinct().collect()]

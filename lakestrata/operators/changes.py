@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.functions.calendar import ntz_literal
 from lakestrata.operators.sequence import with_neighbours
 
 DELETE = "DELETE"
@@ -37,7 +38,7 @@ def apply_changes(feed: DataFrame, key: str, seq: str, op: str, value_cols: Sequ
 
 def state_as_of(feed: DataFrame, time_col: str, as_of, key: str, seq: str, op: str, value_cols: Sequence[str], extra_cols: Sequence[str] = ()) -> DataFrame:
     """State from the changes made at or before ``as_of`` only; the filter is pushed to the scan."""
-    return apply_changes(feed.filter(F.col(time_col) <= F.lit(as_of)), key, seq, op, value_cols, extra_cols)
+    return apply_changes(feed.filter(F.col(time_col) <= ntz_literal(as_of)), key, seq, op, value_cols, extra_cols)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str, compare_cols: Sequence[str]) -> DataFrame:
