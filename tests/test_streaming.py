@@ -49,3 +49,17 @@ def test_line_counts_survive_restarts(spark, tmp_path):
     line_counts.start_line_counts(spark, landing, counts, ckpt).awaitTermination()
     got = {(r.dt, r.channel): (r.lines, r.orders) for r in line_counts.daily_line_counts(spark, counts).collect()}
     assert got == {("2025-08-01", "app"): (3, 1), ("2025-08-01", "App"): (1, 1), (None, None): (1, 1)}
+
+
+def test_inferred_landing_schema_keeps_dirty_columns_as_text_and_round_trips(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    day = dt.datetime(2025, 8, 2, 2)
+    write_file(landing, "a.csv", ["1,1,2025-08-01,C1,P1,Two,$1.00,10%,0.10,app\n", "2,3,2025-08-02,C2,P2,3,2.50,5,N/A,web\n"], day)
+    schema = ingest.infer_landing_schema(spark, landing)
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    assert types["order_id"] == "int" and types["item_seq"] == "int"
+    assert types["quantity"] == types["unit_price"] == types["discount_pct"] == types["tax_amount"] == "string"
+    path = str(tmp_path / "schema")
+    ingest.save_schema(spark, schema, path)
+    assert ingest.load_schema(spark, path) == schema
