@@ -57,3 +57,14 @@ def test_plain_upsert_and_required_columns(spark):
     merged = upsert_replace(target, source, ["k"])
     assert sorted((r.k or 0, r.v) for r in merged.collect()) == [(0, "null again"), (0, "null key"), (1, "new"), (2, "keep"), (3, "insert")]
     assert drop_null_required(merged, ["k"]).count() == 3
+
+
+def test_ranking_and_neighbours_with_more_ranges_than_rows(spark):
+    from lakestrata.operators.sequence import with_neighbours
+
+    df = spark.createDataFrame([("c1", 5.0), ("c2", 5.0), ("c3", 1.0)], "customer_id string, revenue double")
+    ranks = {r.customer_id: r.revenue_rank for r in global_rank(df, [F.col("revenue").desc()], "revenue_rank", partitions=16).collect()}
+    assert ranks == {"c1": 1, "c2": 1, "c3": 3}
+    seq = spark.createDataFrame([("k", 1, 10), ("k", 2, 20), ("k", 3, 30)], "k string, s long, v long")
+    got = {r.s: (r.prev_v, r.next_v) for r in with_neighbours(seq, "k", "s", ["v"], partitions=16).collect()}
+    assert got == {1: (None, 20), 2: (10, 30), 3: (20, None)}
