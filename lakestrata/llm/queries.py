@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm.decontamination import benchmark_overlap
+from lakestrata.llm.near_duplicates import near_duplicates
 from lakestrata.llm.pieces import encode_and_decode, ids_digest
 
 
@@ -34,3 +35,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         ids_digest("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents tied together by shingle sets of 85 % similarity or more, and which one of each group to keep."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), 85)
