@@ -32,7 +32,7 @@ from lakestrata.llm.words import SPACED, flat, hashes, mixed, shingles, sliced,
 WIDTH = 5
 BUCKETS, BANDS, ROWS = 256, 42, 6
 #: Shingles and documents that one block of a group holds.
-BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 1500
+BLOCK_SHINGLES, BLOCK_DOCS = 500_000, 500
 _PICK = np.random.default_rng(7)
 #: Where a register looks, in turn, if no shingle fell into its own bucket.
 _TURNS = np.array([_PICK.permutation(BUCKETS) for _ in range(BUCKETS)])

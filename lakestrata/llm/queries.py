@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lakestrata.llm.decontamination import benchmark_overlap
 from lakestrata.llm.near_duplicates import near_duplicates
 from lakestrata.llm.pieces import encode_and_decode, ids_digest
+from lakestrata.llm.pseudonyms import pseudonymise
+from lakestrata.llm.toxicity import learn_lexicon, toxicity
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +42,19 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents tied together by shingle sets of 85 % similarity or more, and which one of each group to keep."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), 85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, learned from the labels of four fifths of the documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lexicon = learn_lexicon(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    return toxicity(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms"
+    )
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal numbers, dates and addresses replaced, and how many were."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "").encode())

@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from lakestrata.llm import near_duplicates as operator
 from lakestrata.llm.components import connected_components
 from lakestrata.llm.near_duplicates import near_duplicates, similar_groups, without_near_duplicates
 
@@ -46,7 +48,9 @@ def made_up_rows():
     return [(k * 3 % 1009, text) for k, text in enumerate(rows)]
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [500, 3])
+def test_components_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(operator, "BLOCK_DOCS", block)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, True) for r in rows], "doc_id bigint, text string, kept boolean")
     assert sorted(map(tuple, near_duplicates(docs).collect())) == brute(rows)
