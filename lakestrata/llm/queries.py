@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm.decontamination import benchmark_overlap
+from lakestrata.llm.dialogues import perspectives
 from lakestrata.llm.near_duplicates import near_duplicates
 from lakestrata.llm.pieces import encode_and_decode, ids_digest
 from lakestrata.llm.pseudonyms import pseudonymise
+from lakestrata.llm.reputation import Rule, judge_urls
+from lakestrata.llm.syncmers import edited_fingerprints
 from lakestrata.llm.toxicity import learn_lexicon, toxicity
 
 
@@ -58,3 +61,28 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal numbers, dates and addresses replaced, and how many were."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "").encode())
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to allow, by rules and host reputation. A page is bad where its label says toxic or of low quality."""
+    outcomes = spark.read.parquet(f"{folder}/labels.parquet").select(
+        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int").alias("bad")
+    )
+    rules = [
+        Rule("allow", "com/"),
+        Rule("block", "example.com/en/"),
+        Rule("allow", "www.example.com/en/"),
+        Rule("block", "net/es/"),
+        Rule("block", "net/fr/"),
+    ]
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), outcomes, rules)
+
+
+def syncmer_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they change when half a text is overwritten."""
+    return edited_fingerprints(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training dialogue for each of its participants."""
+    return perspectives(spark.read.parquet(f"{folder}/conversations.parquet"))
