@@ -8,6 +8,8 @@ import numpy as np
 
 #: The state from which nothing can be reached any more.
 DEAD = 0
+#: Bytes that a lane reads in a row.
+CHUNK = 48
 
 
 class Lanes:
@@ -41,15 +43,33 @@ class Lanes:
             self.added[state, byte] = add
 
     def run(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last state of each word ``data[start:end]``, an index into ``states``, and its sum."""
+        """The last state of each word ``data[start:end]``, an index into ``states``, and its sum.
+
+        Long words are cut into chunks that run side by side. Each maps the state
+        it begins with to its last state and sum; a chunk runs again only when
+        the one before it turns out to end elsewhere than assumed.
+        """
         if len(self.states) > self.most:
             self._reset()
-        state, total = np.ones(len(start), np.int32), np.zeros(len(start), np.int64)
+        chunks = np.maximum(1, -(-(end - start) // CHUNK))
+        last = np.cumsum(chunks) - 1
+        place = np.arange(int(chunks.sum())) - np.repeat(last + 1 - chunks, chunks)
+        begin = np.repeat(start, chunks) + place * CHUNK
+        until = np.minimum(begin + CHUNK, np.repeat(end, chunks))
+        first = np.ones(len(begin), np.int32)
+        state, total = self._run(data, begin, until, first)
+        while len(again := np.flatnonzero((place > 0) & (np.roll(state, 1) != first))):
+            first[again] = state[again - 1]
+            state[again], total[again] = self._run(data, begin[again], until[again], first[again])
+        return state[last], np.add.reduceat(total, last + 1 - chunks) if len(last) else total
+
+    def _run(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        state, total = state.copy(), np.zeros(len(start), np.int64)
         order = np.argsort(start - end, kind="stable")
         length = (end - start)[order]
         for place in range(int(length[0]) if len(length) else 0):
-            order = order[: np.searchsorted(-length, -place, "left")]
-            order, length = order[state[order] != DEAD], length[: len(order)][state[order] != DEAD]
+            going = (length > place) & (state[order] != DEAD)
+            order, length = order[going], length[going]
             if not len(order):
                 break
             now, byte = state[order], data[start[order] + place]

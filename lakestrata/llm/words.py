@@ -25,7 +25,8 @@ ALPHANUMERIC = (
 )
 _UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
 LOWER = np.where(_UPPER, _BYTES + 32, _BYTES).astype(np.uint8)
-_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+_EXACT = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+_CODES = _EXACT[LOWER]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = np.random.default_rng(21).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -76,7 +77,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hashes(data: np.ndarray, found: Words) -> np.ndarray:
+def hashes_exact(data: np.ndarray, found: Words) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return hashes(data, found, _EXACT)
+
+
+def hashes(data: np.ndarray, found: Words, codes: np.ndarray = _CODES) -> np.ndarray:
     """A 64-bit hash of each word, in which A-Z count as a-z."""
     if not len(found.start):
         return np.zeros(0, np.uint64)
@@ -84,8 +90,8 @@ def hashes(data: np.ndarray, found: Words) -> np.ndarray:
     powers = np.multiply.accumulate(np.full(int(length.max()), _BASE))
     begins = np.cumsum(length) - length
     place = np.arange(int(length.sum())) - np.repeat(begins, length)
-    codes = _CODES[data[place + np.repeat(found.start, length)]]
-    return mixed(np.add.reduceat(codes * powers[place], begins))
+    values = codes[data[place + np.repeat(found.start, length)]]
+    return mixed(np.add.reduceat(values * powers[place], begins))
 
 
 def shingles(hashed: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
