@@ -13,7 +13,9 @@ from lakestrata.llm.near_duplicates import near_duplicates
 from lakestrata.llm.pieces import encode_and_decode, ids_digest
 from lakestrata.llm.pseudonyms import pseudonymise
 from lakestrata.llm.reputation import Rule, judge_urls
+from lakestrata.llm.scoring import score_texts
 from lakestrata.llm.syncmers import edited_fingerprints
+from lakestrata.llm.token_counts import count_tokens
 from lakestrata.llm.toxicity import learn_lexicon, toxicity
 
 
@@ -86,3 +88,18 @@ def syncmer_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training dialogue for each of its participants."""
     return perspectives(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    counted = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
