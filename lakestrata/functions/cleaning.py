@@ -119,10 +119,17 @@ def clean_numeric(c: Column | str, dtype: str = "double") -> Column:
     return numeric_text(c).try_cast(dtype)
 
 
+def _fits(text: Column, dtype: str) -> Column:
+    """Whether the DECIMAL type holds the number exactly as written."""
+    return F.coalesce(text.try_cast(dtype) == text.try_cast("decimal(38,14)"), F.lit(False))
+
+
 def fraction_from_percent_text(text: Column, dtype: str = "double") -> Column:
     """Cleaned percent text divided by 100, exactly (``'10'`` gives 0.1)."""
     fraction = text.try_cast(PERCENT) * F.lit(0.01).cast("decimal(2,2)")
-    return fraction if dtype.startswith("decimal") else fraction.cast(dtype)
+    if dtype.startswith("decimal"):
+        return fraction
+    return F.when(_fits(text, PERCENT), fraction.cast(dtype)).otherwise((text.try_cast("double") / 100).cast(dtype))
 
 
 def percent_to_fraction(c: Column | str, dtype: str = "double") -> Column:
@@ -131,12 +138,20 @@ def percent_to_fraction(c: Column | str, dtype: str = "double") -> Column:
 
 
 def line_total_from_texts(quantity: Column, price_text: Column, percent_text_: Column, tax_text: Column) -> Column:
-    """Exact line total from an integer quantity and cleaned price, percent and tax texts."""
+    """Line total from an integer quantity and cleaned price, percent and tax texts.
+
+    Exact where the DECIMAL types hold the texts' numbers; larger numbers and
+    those with more decimals are multiplied as doubles, so none is lost.
+    """
     price = price_text.try_cast(MONEY)
     tax = tax_text.try_cast(MONEY)
     discount = fraction_from_percent_text(percent_text_, "decimal")
-    gross = (quantity.cast("decimal(10,0)") * price).cast("decimal(22,4)")
-    return F.round(gross * (F.lit(1) - discount) + tax, 2)
+    gross = (quantity.cast("decimal(10,0)") * price).try_cast("decimal(22,4)")
+    exact = F.round(gross * (F.lit(1) - discount) + tax, 2).cast("decimal(38,2)")
+    fits = _fits(price_text, MONEY) & _fits(percent_text_, PERCENT) & _fits(tax_text, MONEY) & gross.isNotNull()
+    fraction = percent_text_.try_cast("double") / 100
+    rough = quantity * price_text.try_cast("double") * (1 - fraction) + tax_text.try_cast("double")
+    return F.when(fits, exact).otherwise(F.round(rough, 2).try_cast("decimal(38,2)"))
 
 
 def line_total(quantity: Column, unit_price_text: Column, discount_text: Column, tax_text: Column) -> Column:

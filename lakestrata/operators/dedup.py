@@ -37,9 +37,9 @@ def nulls_last_key(*parts: Column) -> Column:
 
 
 def descending_time(c: str) -> Column:
-    """Microseconds from a timestamp to the epoch: ascending in it means latest first, with no time zone involved."""
+    """Interval from a timestamp to the epoch: ascending in it means latest first, with no time zone involved."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", F.col(c).cast("timestamp_ntz"), epoch)
+    return epoch - F.col(c).cast("timestamp_ntz")
 
 
 def keep_least(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:

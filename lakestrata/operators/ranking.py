@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestrata.operators.staging import stored
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str, method: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``rank_name``: ``rank`` (1 + rows strictly before, ties share) or ``row_number`` over ``order``.
@@ -24,7 +26,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_name: str, method:
     if method not in ("rank", "row_number"):
         raise ValueError("method must be 'rank' or 'row_number'")
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Stored, since both uses below must see the same sampled range bounds.
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     local_fn = F.rank() if method == "rank" else F.row_number()
     ranked = ranged.withColumn("_local_rank", local_fn.over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranked.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestrata.operators.staging import stored
+
 
 def with_neighbours(
     df: DataFrame, key: str, order: str, cols: Sequence[str], prev: bool = True, nxt: bool = True, partitions: int | None = None,
@@ -25,7 +27,9 @@ def with_neighbours(
     ``order`` must be unique within a key.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), F.col(order).asc_nulls_first()).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), F.col(order).asc_nulls_first())
+    # Stored, since both uses below must see the same sampled range bounds.
+    ranged = stored(ranged.withColumn("_range", F.spark_partition_id()))
     local = Window.partitionBy("_range", key).orderBy(F.col(order).asc_nulls_first())
     local_cols = [F.row_number().over(local).alias("_pos"), F.count(F.lit(1)).over(Window.partitionBy("_range", key)).alias("_run")]
     for c in cols:

@@ -82,13 +82,15 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read header CSV exactly as exported: every column text, spaces kept, empty fields NULL.
 
     Without a schema, column names come from the header and all columns are
     strings (no inference). A header-only file gives an empty DataFrame.
+    ``multi_line`` keeps quoted line breaks inside their field, at the price
+    that one task reads each file whole.
     """
-    reader = spark.read.options(**CSV_TEXT_OPTIONS).option("emptyValue", "")
+    reader = spark.read.options(**CSV_TEXT_OPTIONS).option("emptyValue", "").option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

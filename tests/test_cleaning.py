@@ -76,3 +76,13 @@ def test_line_total_is_exact_and_rounds_half_up(spark):
     got = [r[0] for r in df.select(line_total(F.col("q"), F.col("p"), F.col("d"), F.col("t"))).collect()]
     # 5.025 is an exact tie: half-up gives 5.03, where binary doubles would give 5.02.
     assert got == [Decimal("1567.70"), Decimal("5.03"), Decimal("1.05"), Decimal("-5.03")]
+
+
+def test_no_number_is_too_large_or_too_fine(spark):
+    from lakestrata.functions.cleaning import line_total
+
+    assert one_col(spark, ["12.34567%", "12345678%"], percent_to_fraction) == [pytest.approx(0.1234567), 123456.78]
+    rows = [(1, "99999999999999999", "0", "0"), (2000, "9999999999999999", "0", "0"), (3, "1.23456", "0", "0"), (1, "5.025", "0", "0")]
+    df = spark.createDataFrame(rows, "q int, p string, d string, t string")
+    found = [float(r[0]) for r in df.select(line_total(F.col("q"), F.col("p"), F.col("d"), F.col("t"))).collect()]
+    assert found == [pytest.approx(1e17), pytest.approx(2e19), 3.7, 5.03]

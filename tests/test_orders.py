@@ -68,3 +68,31 @@ def test_ranking_and_neighbours_with_more_ranges_than_rows(spark):
     seq = spark.createDataFrame([("k", 1, 10), ("k", 2, 20), ("k", 3, 30)], "k string, s long, v long")
     got = {r.s: (r.prev_v, r.next_v) for r in with_neighbours(seq, "k", "s", ["v"], partitions=16).collect()}
     assert got == {1: (None, 20), 2: (10, 30), 3: (20, None)}
+
+
+def test_ranks_and_neighbours_hold_beyond_the_range_sample(spark):
+    """Enough rows that range bounds come from a sample, with all columns kept."""
+    from pyspark.sql import Window
+
+    from lakestrata.operators.sequence import with_neighbours
+
+    df = spark.range(200_000).select(
+        (F.col("id") % 3).alias("k"), F.col("id").alias("s"), (F.xxhash64("id") % 50_000).alias("revenue"), F.sha2(F.col("id").cast("string"), 256).alias("text")
+    )
+    ranked = global_rank(df, [F.col("revenue").desc()], "revenue_rank", partitions=16)
+    plain = df.withColumn("want", F.rank().over(Window.orderBy(F.col("revenue").desc()))).select("s", "want")
+    assert ranked.join(plain, "s").where("revenue_rank != want").count() == 0
+    stepped = with_neighbours(df, "k", "s", ["s", "text"], partitions=16)
+    assert stepped.where("not (prev_s <=> if(s < 3, null, s - 3)) or not (next_s <=> if(s >= 199997, null, s + 3))").count() == 0
+
+
+def test_latest_time_does_not_depend_on_the_session_zone(spark):
+    from lakestrata.operators.dedup import descending_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select explode(array(timestamp_ntz'2025-03-09 02:30:00', timestamp_ntz'2025-03-09 03:10:00', timestamp_ntz'2025-11-02 01:30:00')) t")
+        assert [str(r.t)[5:16] for r in df.orderBy(descending_time("t")).collect()] == ["11-02 01:30", "03-09 03:10", "03-09 02:30"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

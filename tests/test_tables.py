@@ -64,3 +64,11 @@ def test_partition_replacement_ignores_a_dynamic_session_default(spark, store):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert sorted((r.id, r.p) for r in store.read("silver", "parts").collect()) == [(10, 1), (20, 0)]
+
+
+def test_line_break_inside_a_description_is_one_row(spark, tmp_path):
+    from lakestrata.sources.exports import read_csv_snapshot
+
+    (tmp_path / "products.csv").write_text('product_id,description\nP1,"two\nlines"\nP2,one\n')
+    rows = [tuple(r) for r in read_csv_snapshot(spark, f"file://{tmp_path}/products.csv", multi_line=True).collect()]
+    assert rows == [("P1", "two\nlines"), ("P2", "one")]
