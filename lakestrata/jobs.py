@@ -215,7 +215,7 @@ def revision_impact_by_file(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def daily_channel_revenue(spark: SparkSession, export_dir: str) -> DataFrame:
-    return reports.daily_channel_revenue(silver_lines(spark, export_dir))
+    return reports.daily_channel_revenue(silver.unenriched_lines(raw_table(spark, export_dir, "order_items_raw")))
 
 
 # -- gold ------------------------------------------------------------------------
@@ -253,7 +253,8 @@ def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_ref
 
 
 def approx_daily_distinct_orders(spark: SparkSession, export_dir: str) -> DataFrame:
-    return approx_distinct_by(silver_lines(spark, export_dir), ["order_date"], "order_id", "approx_orders", "lines")
+    lines = silver.unenriched_lines(raw_table(spark, export_dir, "order_items_raw"))
+    return approx_distinct_by(lines, ["order_date"], "order_id", "approx_orders", "lines")
 
 
 def approx_line_total_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:

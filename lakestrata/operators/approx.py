@@ -1,6 +1,6 @@
 """Bounded-error aggregates: distinct counts and quantiles per group.
 
-Both are mergeable sketches (HyperLogLog++ and Greenwald-Khanna summaries)
+Both are mergeable sketches (HyperLogLog and Greenwald-Khanna summaries)
 that Spark builds map-side and merges after the shuffle, so a hot group costs
 one small sketch per task instead of all of its values.
 """
@@ -12,42 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 5% error is five of these.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is at most this are recounted exactly.
-SMALL_GROUP = 64
+# Log2 of the distinct-count sketch's registers: relative standard deviation below 1%,
+# and exact counts for small groups, whose values the sketch lists one by one.
+DISTINCT_LOG2_SIZE = 14
 # Quantile summaries keep rank error below 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: str, count_name: str, rows_name: str) -> DataFrame:
-    """Per group: exact row count and an estimate of distinct non-null ``value``.
-
-    The estimates are checkpointed (one row per group). Only when some group's
-    estimate is small are those groups recounted exactly, from their own rows
-    only (a broadcast semi-join on the few small group keys); tiny groups are
-    then exact and large ones carry a bounded relative error. When no group is
-    small, the input is read once.
-    """
-    est = df.groupBy(*keys).agg(
+    """Per group: exact row count and an estimate of distinct non-null ``value``, in one pass."""
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(rows_name),
-        F.approx_count_distinct(value, DISTINCT_RSD).alias("_approx"),
-    ).checkpoint()
-    small = est.filter(F.col("_approx") <= SMALL_GROUP).select(*[F.col(k).alias(f"_small_{i}") for i, k in enumerate(keys)])
-    if small.limit(1).count() == 0:
-        return est.select(*keys, rows_name, F.col("_approx").cast("bigint").alias(count_name))
-    # NULL-safe match on the group keys, so a NULL group is recounted too.
-    on_small = [F.col(k).eqNullSafe(F.col(f"_small_{i}")) for i, k in enumerate(keys)]
-    exact = (
-        df.join(F.broadcast(small), on=on_small, how="left_semi")
-        .groupBy(*[F.col(k).alias(f"_exact_{i}") for i, k in enumerate(keys)])
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    on_exact = [F.col(k).eqNullSafe(F.col(f"_exact_{i}")) for i, k in enumerate(keys)]
-    return est.join(exact, on=on_exact, how="left").select(
-        *keys,
-        rows_name,
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias(count_name),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(DISTINCT_LOG2_SIZE))), F.lit(0)).cast("bigint").alias(count_name),
     )
 
 

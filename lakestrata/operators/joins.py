@@ -1,55 +1,10 @@
-"""Join helpers: size-checked broadcast, skew-aware dimension joins and referenced-key filters."""
+"""Filters by the keys that another table refers to."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-# A key is hot when it carries at least this share of the fact's rows; at most
-# 1 / HOT_KEY_SHARE keys can be hot, which bounds what the split join broadcasts.
-HOT_KEY_SHARE = 0.01
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a row count shows it is small; otherwise return it unchanged.
-
-    Beyond the bound the join falls back to a shuffle join, which adaptive
-    execution can still turn into a broadcast at run time or split when a key
-    is skewed. Use this for dimensions whose count is cheap to take.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def skew_aware_join(
-    fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS, hot_share: float = HOT_KEY_SHARE,
-) -> DataFrame:
-    """Join a large fact to a dimension with one row per ``key``, whatever the key skew.
-
-    A dimension of at most ``max_broadcast_rows`` rows (checked by a count) is
-    broadcast, so the fact is never shuffled. A larger one is split: keys
-    carrying at least ``hot_share`` of the fact's rows are found with an exact,
-    map-side combined count of the key column; their few dimension rows are
-    broadcast to the fact rows holding them, and all other rows take an
-    ordinary shuffle join. No task then receives a hot key's rows whole.
-    """
-    if how not in ("left", "inner"):
-        raise ValueError("how must be 'left' or 'inner'")
-    if dim.count() <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), on=key, how=how)
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = per_key.agg(F.sum("_rows")).first()[0] or 0
-    hot = [r[0] for r in per_key.filter((F.col("_rows") >= hot_share * total) & F.col(key).isNotNull()).select(key).collect()]
-    if not hot:
-        return fact.join(dim, on=key, how=how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_rows = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), on=key, how=how)
-    other_rows = fact.filter(~is_hot).join(dim.filter(~is_hot), on=key, how=how)
-    return hot_rows.unionByName(other_rows)
-
 
 def referenced_rows(dim: DataFrame, fact: DataFrame, key: str) -> DataFrame:
     """Rows of ``dim`` whose ``key`` occurs (non-null, exact match) in ``fact``; ``dim``'s repeats stay.

@@ -61,5 +61,5 @@ def upsert_price_state(store, changes: DataFrame) -> DataFrame:
         current = store.read(layer, name)
         affected = current.filter(F.col("bucket").isin(touched))
         merged = latest_change(affected.unionByName(staged.select(*current.columns)), KEY, SEQ, [*cols, "bucket"])
-        store.replace_partitions_staged(merged.select(*current.columns), layer, name, touched)
+        store.replace_partitions(merged.select(*current.columns), layer, name, touched)
     return store.read(layer, name).filter(F.col(OP) != F.lit("DELETE")).select(*STATE_COLUMNS)

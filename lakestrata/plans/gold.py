@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.operators.joins import broadcast_if_small
 from lakestrata.plans.silver import partition_in
 
 GOLD_KEYS = ["order_date", "day_name", "quarter", "year", "category_name", "brand_name"]
@@ -36,11 +35,11 @@ def exact_sum(col: str, dtype: str = CENTS) -> Column:
 def daily_category_revenue(silver_lines: DataFrame, silver_dates: DataFrame) -> DataFrame:
     """Revenue, line count and distinct orders per day, calendar attributes, category and brand.
 
-    The calendar is a fixed-size export, broadcast after a row count. The
+    The calendar is a small export, which Spark broadcasts by its size. The
     distinct order count is planned by Spark as a two-stage aggregation keyed
     first by (group, order_id), so no group is ever gathered into one task.
     """
-    dates = broadcast_if_small(silver_dates.select("order_date", "day_name", "quarter", "year"))
+    dates = silver_dates.select("order_date", "day_name", "quarter", "year")
     lines = silver_lines.select("order_date", "category_name", "brand_name", "order_id", "line_total")
     return (
         lines.join(dates, on="order_date", how="left")
@@ -76,4 +75,4 @@ def refresh_gold(store, silver_lines: DataFrame, silver_dates: DataFrame, touche
     if not touched_dates:
         return
     recomputed = daily_category_revenue(silver_lines.filter(partition_in("order_date", touched_dates)), silver_dates)
-    store.replace_partitions_staged(recomputed.select(*store.read(layer, name).columns), layer, name, touched_dates)
+    store.replace_partitions(recomputed.select(*store.read(layer, name).columns), layer, name, touched_dates)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions import normalize_code, normalize_key_alnum, parse_date_iso, quarter_of, trim_text, weekday_name_upper
 from lakestrata.operators.dedup import keep_first
-from lakestrata.operators.joins import skew_aware_join
 from lakestrata.operators.merge import key_conflicts
 from lakestrata.operators.quality import defect_profile, expect_drop, load_report
 from lakestrata.operators.ranking import global_rank
 from lakestrata.plans.gold import exact_sum
-from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, keyed_lines, parsed_numeric, reject_reason, version_order, week_rule
+from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, parsed_numeric, reject_reason, version_order, week_rule
 
 
 def load_history(raw_lines: DataFrame) -> DataFrame:
@@ -75,12 +74,12 @@ def brand_code_collisions(brands_raw: DataFrame) -> DataFrame:
 def lines_with_products(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Raw order lines with a known product, carrying its cleaned brand and category codes.
 
-    The product table is broadcast only after a row count shows it is small;
-    beyond that the hot products are split off and broadcast, the rest shuffled.
+    Spark broadcasts the product table while its size in bytes is small; beyond
+    that it shuffles, and adaptive execution splits hot products.
     """
     dim = products.select("product_id", "brand_code", "category_code")
     lines = raw_lines.select("order_id", "item_seq", "product_id", "landing_file")
-    return skew_aware_join(lines, dim, "product_id", how="inner").select(
+    return lines.join(dim, on="product_id").select(
         "order_id", "item_seq", "product_id", "landing_file", "brand_code", "category_code"
     )
 
@@ -92,7 +91,7 @@ def defect_counts(raw_lines: DataFrame) -> DataFrame:
 
 def order_items_load_report(raw_lines: DataFrame) -> DataFrame:
     """Rows read, rejected, kept, distinct kept keys and superseded rows of a silver load."""
-    return load_report(keyed_lines(raw_lines), reject_reason().isNotNull(), ORDER_KEY)
+    return load_report(raw_lines, reject_reason().isNotNull(), ORDER_KEY)
 
 
 def merge_key_conflicts(raw_lines: DataFrame) -> DataFrame:

@@ -38,7 +38,6 @@ from lakestrata.functions import (
 )
 from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_text, line_total_from_texts, numeric_text, percent_text
 from lakestrata.operators.dedup import asc_nulls_last, keep_first, keep_least
-from lakestrata.operators.joins import broadcast_if_small, skew_aware_join
 from lakestrata.operators.merge import upsert_latest
 from lakestrata.operators.quality import first_failure
 
@@ -118,19 +117,12 @@ def silver_customers(customers_raw: DataFrame) -> DataFrame:
     return customers_raw.select("customer_id", "phone", "email", "city", "signup_date")
 
 
-def product_dimension(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product id to brand and category codes and names, joined once on the dimension side.
-
-    Brands and categories are tiny fixed exports and are broadcast after a row
-    count; the fact then needs a single join instead of three.
-    """
-    b = broadcast_if_small(brands.select("brand_code", "brand_name"))
-    c = broadcast_if_small(categories.select("category_code", "category_name"))
+def enriching_dimensions(products: DataFrame, brands: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The columns of silver products, brands and categories that order lines take on."""
     return (
-        products.select("product_id", "brand_code", "category_code")
-        .join(b, on="brand_code", how="left")
-        .join(c, on="category_code", how="left")
-        .select("product_id", "brand_code", "category_code", "brand_name", "category_name", F.lit(True).alias("product_matched"))
+        products.select("product_id", "brand_code", "category_code", F.lit(True).alias("product_matched")),
+        brands.select("brand_code", "brand_name"),
+        categories.select("category_code", "category_name"),
     )
 
 
@@ -238,14 +230,24 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
     return raw.repartition(*ORDER_KEY)
 
 
-def enrich_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach brand and category to each line through the product dimension; unmatched give NULLs.
+def enrich_lines(lines: DataFrame, products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
+    """Attach brand and category to each line through its product; unmatched give NULLs.
 
-    The product dimension grows with the catalogue: it is broadcast while a
-    row count shows it is small, and beyond that joined with the hot products
-    (one product can be on a tenth of all lines) split off and broadcast.
+    Three left joins from the fact, so Spark sees the size of each dimension
+    in bytes and broadcasts it while it is small. A catalogue beyond that is
+    joined by shuffle, where adaptive execution splits hot products.
     """
-    return skew_aware_join(lines, products, "product_id", how="left")
+    products, brands, categories = enriching_dimensions(products, brands, categories)
+    return (
+        lines.join(products, on="product_id", how="left")
+        .join(brands, on="brand_code", how="left")
+        .join(categories, on="category_code", how="left")
+    )
+
+
+def unenriched_lines(raw: DataFrame) -> DataFrame:
+    """Parsed and priced lines, one version per key, for reports that need no product attributes."""
+    return latest_versions(parse_order_lines(keyed_lines(raw)))
 
 
 def load_metrics() -> list[Column]:
@@ -262,11 +264,10 @@ def silver_order_lines(
     With an ``Observation``, the rows read and rejected are counted by the
     same pass that produces the silver rows (no second scan for the report).
     """
-    dim = product_dimension(products, brands, categories)
     parsed = parse_order_lines(keyed_lines(raw))
     if observation is not None:
         parsed = parsed.observe(observation, *load_metrics())
-    enriched = enrich_lines(latest_versions(parsed), dim)
+    enriched = enrich_lines(latest_versions(parsed), products, brands, categories)
     cols = SILVER_LINE_COLUMNS + (["product_matched"] if with_match_flag else [])
     return enriched.select(*cols)
 
@@ -301,11 +302,9 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
 
     The first load creates the table. A later load is first staged once, so
     its parse and enrichment run a single time and its lineage is cut. Its
-    keys (a load is small next to the table) are broadcast after a size check
-    to find the days holding the stored versions they replace: the stored
+    keys find the days holding the stored versions they replace: the stored
     table is scanned for its key columns only, within the load's order-id
-    range, and never shuffled. Then only
-    those days and the load's own days are rewritten; for each key the best
+    range. Then only those days and the load's own days are rewritten; for each key the best
     version by ``stored_version_order`` survives, so reruns and late files are
     safe. Returns the ``order_date`` partitions it rewrote (NULL included), or
     ``None`` when it created the table.
@@ -315,14 +314,23 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
         return None
     batch = store.stage(lines.select(*SILVER_LINE_COLUMNS), layer, f"{name}_incoming")
     target = store.read(layer, name)
-    incoming_keys = broadcast_if_small(batch.select(*ORDER_KEY))
     # Order ids grow over time, so the incoming id range lets Parquet statistics skip
     # the row groups of old orders before the key lookup; the result is unchanged.
     lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
     candidates = target.select(*ORDER_KEY, "order_date").filter(F.col("order_id").between(lo, hi))
-    moved_from = candidates.join(incoming_keys, on=ORDER_KEY, how="left_semi").select("order_date")
+    moved_from = candidates.join(batch.select(*ORDER_KEY), on=ORDER_KEY, how="left_semi").select("order_date")
     touched = [r[0] for r in moved_from.union(batch.select("order_date")).distinct().collect()]
     affected = target.filter(partition_in("order_date", touched))
     merged = upsert_latest(affected, batch.select(*target.columns), ORDER_KEY, stored_version_order())
-    store.replace_partitions_staged(merged, layer, name, touched)
+    store.replace_partitions(merged, layer, name, touched)
     return touched
+
+
+def refresh_enrichment(store, products: DataFrame, brands: DataFrame, categories: DataFrame, table: tuple[str, str] = SILVER_LINES_TABLE) -> None:
+    """Give the stored silver lines the brands and categories of the current dimensions.
+
+    Needed after a corrected product, brand or category export, since stored
+    lines carry the names they were enriched with. The table is rewritten as a new version.
+    """
+    attached = ["brand_code", "category_code", "brand_name", "category_name"]
+    store.rewrite(*table, lambda lines: enrich_lines(lines.drop(*attached), products, brands, categories).select(*SILVER_LINE_COLUMNS))

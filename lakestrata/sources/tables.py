@@ -8,9 +8,9 @@ Whole-table writes are *versioned*: the new content goes to a fresh folder and
 the catalog entry is switched to it only after the write job has committed.
 A failed write leaves the previous content untouched, and a reader sees either
 the old rows or the new ones, never a mix. Old versions are kept; expiring
-them is left to the storage's lifecycle rules. Partitioned tables can also
-replace single partitions in place, which keeps an upsert's rewrite
-proportional to the days it touches rather than to the whole table.
+them is left to the storage's lifecycle rules. Partitioned tables are switched
+partition by partition in the same way, so an upsert writes only the days it
+touches, and a run that stops halfway leaves every day either old or new.
 """
 
 from __future__ import annotations
@@ -27,14 +27,13 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("'", "\\'") + "'"
-    if hasattr(value, "isoformat") and not hasattr(value, "hour"):
-        return f"DATE'{value.isoformat()}'"
-    return repr(value)
+# Spark's name for the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _partition_text(value) -> str:
+    """A date or integer partition value as it stands in folder names and partition specs."""
+    return NULL_PARTITION if value is None else str(value)
 
 
 class TableStore:
@@ -85,11 +84,12 @@ class TableStore:
         parts = list(partition_by)
         same_shape = (
             self.exists(layer, name)
-            and not parts
-            and not self.partition_columns(layer, name)
-            and [(f.name, f.dataType) for f in self.spark.table(q).schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+            and self.partition_columns(layer, name) == parts
+            and {f.name: f.dataType for f in self.spark.table(q).schema.fields} == {f.name: f.dataType for f in schema.fields}
         )
-        if same_shape:
+        if same_shape and parts:
+            self._switch_partitions(layer, name, path, schema, self._partition_texts(layer, name))
+        elif same_shape:
             # Only the location changes: one catalog update switches readers to the new version.
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
         else:
@@ -101,6 +101,29 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(q)
 
+    def _partition_texts(self, layer: str, name: str) -> set[str]:
+        return {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.qualified(layer, name)}").collect()}
+
+    def _switch_partitions(self, layer: str, name: str, path: str, schema: T.StructType, touched: set[str]) -> None:
+        """Point the partitions written under ``path`` to their new folders, and ``touched`` ones without rows to empty folders."""
+        q = self.qualified(layer, name)
+        [part] = self.partition_columns(layer, name)
+        # The declared schema keeps the partition's type even when only the NULL partition was written.
+        values = self.spark.read.schema(schema).parquet(path).select(part).distinct().collect()
+        written = {_partition_text(r[0]) for r in values}
+        known = self._partition_texts(layer, name)
+        emptied = (touched & known) - written
+        no_rows = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part]))
+        for value in emptied:
+            no_rows.write.parquet(f"{path}/{part}={value}")
+        for value in sorted(written | emptied):
+            spec, folder = f"PARTITION (`{part}` = '{value}')", f"'{path}/{part}={value}'"
+            if value in known:
+                self.spark.sql(f"ALTER TABLE {q} {spec} SET LOCATION {folder}")
+            else:
+                self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS {spec} LOCATION {folder}")
+        self.spark.catalog.refreshTable(q)
+
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str] = ()) -> str:
         """Replace the table's content with ``df``; the switch happens only after a complete write.
 
@@ -131,14 +154,12 @@ class TableStore:
         """Add ``df``'s rows to the table, creating it on first use."""
         if self.create_if_absent(df, layer, name):
             return
-        parts = self.partition_columns(layer, name)
-        writer = df.write.mode("append").format("parquet")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.save(self.location(layer, name))
         q = self.qualified(layer, name)
-        if parts:
-            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
+        if self.partition_columns(layer, name):
+            # Through the catalog, which knows the current folder of each partition.
+            df.select(*self.read(layer, name).columns).write.insertInto(q)
+        else:
+            df.write.mode("append").parquet(self.location(layer, name))
         self.spark.catalog.refreshTable(q)
 
     def rewrite(self, layer: str, name: str, change: Callable[[DataFrame], DataFrame]) -> str:
@@ -146,77 +167,43 @@ class TableStore:
         current = self.read(layer, name)
         return self.overwrite(change(current), layer, name, self.partition_columns(layer, name))
 
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, emptied: Iterable = ()) -> None:
-        """Replace, in place, exactly the partitions present in ``df``; also clear ``emptied`` ones.
+    def replace_partitions(self, df: DataFrame, layer: str, name: str, touched: Iterable) -> None:
+        """Make the partitions in ``touched`` hold exactly ``df``'s rows, leaving all others untouched.
 
-        ``df`` must not read the table itself (stage it first). Partitions not
-        named are left untouched, so the cost follows the size of the change.
+        ``df`` may read the table itself: its rows are written once, to new
+        folders, and the catalog is pointed to them after the write has
+        committed. A run that fails before that changes nothing, and one that
+        fails between two partitions is completed by running it again. The
+        table must be partitioned by one column of dates or integers.
         """
         parts = self.partition_columns(layer, name)
         if len(parts) != 1:
             raise ValueError("replace_partitions needs a table partitioned by exactly one column")
-        part = parts[0]
-        q = self.qualified(layer, name)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .format("parquet")
-            .save(self.location(layer, name))
-        )
-        # An empty, typed row set: overwriting a partition with it clears the partition.
-        no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema.fields if f.name != part)
-        for value in emptied:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {q} PARTITION (`{part}` = {_sql_literal(value)}) SELECT {no_rows} WHERE false")
-        self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(q)
+        path = self._new_version(layer, name)
+        df.hint("rebalance", *parts).write.partitionBy(*parts).parquet(path)
+        self._switch_partitions(layer, name, path, df.schema, {_partition_text(v) for v in touched})
 
     def stage(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Write ``df`` once to a staging folder (replacing earlier staged content) and return it read back.
+        """Write ``df`` once to a staging folder of its own and return it read back.
 
         Later steps read the staged rows instead of recomputing ``df``'s plan,
         and an executor lost afterwards costs a re-read, not a recomputation.
         """
-        path = f"{self.root}/_staging/{self.env}_{layer}/{name}"
-        df.write.mode("overwrite").format("parquet").save(path)
+        path = f"{self.root}/_staging/{self.env}_{layer}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def replace_partitions_staged(self, df: DataFrame, layer: str, name: str, touched: Iterable) -> None:
-        """Make the partitions in ``touched`` hold exactly ``df``'s rows, leaving all others untouched.
+    def compact(self, layer: str, name: str) -> str:
+        """Rewrite the table into few files of even size in bytes, rows unchanged.
 
-        ``df`` may read the table itself. It is first written to the table's
-        staging folder (replacing the previous staging content), which cuts its
-        lineage; touched partitions that ``df`` leaves empty are cleared.
-        """
-        parts = self.partition_columns(layer, name)
-        staging = f"{self.root}/_staging/{self.env}_{layer}/{name}"
-        # Static mode replaces the whole staging folder even when the session defaults to dynamic overwrite.
-        (
-            df.hint("rebalance", *parts)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*parts)
-            .format("parquet")
-            .save(staging)
-        )
-        # The declared schema keeps partition types even when only the NULL partition was written.
-        staged = self.spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-        present = {r[0] for r in staged.select(parts[0]).distinct().collect()}
-        emptied = [v for v in set(touched) if v not in present]
-        self.replace_partitions(staged, layer, name, emptied)
-
-    def compact(self, layer: str, name: str, rows_per_file: int = 5_000_000) -> str:
-        """Rewrite the table into about one file per ``rows_per_file`` rows, rows unchanged.
-
-        The file count comes from the row count (a footer read). The old files
+        Adaptive execution forms the files from the sizes it measures, near
+        ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each. The old files
         stay in place until the new version is complete, so readers never see
         lost or doubled rows.
         """
-        current = self.read(layer, name)
-        parts = self.partition_columns(layer, name)
-        files = max(1, -(-current.count() // rows_per_file))
-        compacted = current.repartition(files, *parts) if parts else current.repartition(files)
-        return self.overwrite(compacted, layer, name, parts)
+        if self.partition_columns(layer, name):
+            return self.rewrite(layer, name, lambda current: current)
+        return self.rewrite(layer, name, lambda current: current.hint("rebalance"))
 
     def append_checked(self, df: DataFrame, layer: str, name: str, allow_new_columns: bool = False) -> None:
         """Append only when ``df``'s schema matches the table; optionally widen the table with new columns.

@@ -154,22 +154,6 @@ def test_upsert_updates_inserts_keeps_and_is_idempotent(spark, store):
     assert table.filter("order_id = 5").count() == 1
 
 
-def test_skew_aware_join_splits_hot_keys_with_same_result(spark):
-    from lakestrata.operators.joins import skew_aware_join
-
-    fact = spark.createDataFrame([("hot" if i % 3 else f"k{i % 40}", i) for i in range(600)] + [(None, -1), ("missing", -2)], "key string, v int")
-    dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(40)], "key string, name string")
-    def rows(df):
-        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
-
-    expected = rows(fact.join(dim, "key", "left"))
-    split = skew_aware_join(fact, dim, "key", how="left", max_broadcast_rows=5, hot_share=0.1)
-    assert rows(split) == expected
-    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
-    inner = skew_aware_join(fact, dim, "key", how="inner", max_broadcast_rows=5, hot_share=0.1)
-    assert inner.count() == fact.join(dim, "key", "inner").count()
-
-
 def test_keep_least_matches_brute_force_on_a_hot_key(spark):
     import random
 

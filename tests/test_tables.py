@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 
 import pytest
@@ -44,7 +45,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, store):
     store.overwrite(df.union(df.limit(10)), "bronze", "small_files")
     before = sorted(tuple(r) for r in store.read("bronze", "small_files").collect())
     old_location = store.location("bronze", "small_files")
-    store.compact("bronze", "small_files", rows_per_file=600)
+    store.compact("bronze", "small_files")
     new_location = store.location("bronze", "small_files")
     assert sorted(tuple(r) for r in store.read("bronze", "small_files").collect()) == before
     local = new_location.replace("file:", "")
@@ -59,13 +60,35 @@ def test_partition_replacement_ignores_a_dynamic_session_default(spark, store):
     store.overwrite(df, "silver", "parts", partition_by=["p"])
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        store.replace_partitions_staged(spark.createDataFrame([(10, 1)], "id long, p int"), "silver", "parts", [1, 2])
-        store.replace_partitions_staged(spark.createDataFrame([(20, 0)], "id long, p int"), "silver", "parts", [0])
+        store.replace_partitions(spark.createDataFrame([(10, 1)], "id long, p int"), "silver", "parts", [1, 2])
+        store.replace_partitions(spark.createDataFrame([(20, 0)], "id long, p int"), "silver", "parts", [0])
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     assert sorted((r.id, r.p) for r in store.read("silver", "parts").collect()) == [(10, 1), (20, 0)]
 
 
+def test_replacement_that_stops_before_the_switch_loses_nothing(spark, store, monkeypatch):
+    df = spark.sql("select id, if(id % 3 = 0, null, date_add(date'2025-08-01', cast(id % 3 as int))) d from range(9)")
+    store.overwrite(df, "silver", "days", partition_by=["d"])
+    before = sorted(r.id for r in store.read("silver", "days").collect())
+
+    def merged():
+        # Moves every line of the NULL day to 2 August.
+        current = store.read("silver", "days").filter("d is null or d = date'2025-08-02'")
+        return current.withColumn("d", F.lit(dt.date(2025, 8, 2)))
+
+    touched = [None, dt.date(2025, 8, 2)]
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_switch_partitions", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.replace_partitions(merged(), "silver", "days", touched)
+    assert sorted(r.id for r in store.read("silver", "days").collect()) == before
+    store.replace_partitions(merged(), "silver", "days", touched)
+    assert sorted((r.id, r.d.day) for r in store.read("silver", "days").collect()) == [(i, 3 if i % 3 == 2 else 2) for i in range(9)]
+    store.append(spark.sql("select 9L id, cast(null as date) d"), "silver", "days")
+    assert [r.id for r in store.read("silver", "days").filter("d is null").collect()] == [9]
+
+
 def test_line_break_inside_a_description_is_one_row(spark, tmp_path):
     from lakestrata.sources.exports import read_csv_snapshot
 
