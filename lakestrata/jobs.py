@@ -20,7 +20,8 @@ from lakestrata.operators.approx import approx_distinct_by, approx_quantiles_by
 from lakestrata.operators.joins import referenced_rows
 from lakestrata.operators.policies import column_mask
 from lakestrata.operators.quality import expect_warn
-from lakestrata.plans import access, audit, catalogue, gold, orders, reports, silver, taxi
+from lakestrata.operators.staging import stored
+from lakestrata.plans import access, audit, catalogue, customers, gold, orders, reports, silver, taxi, withdrawal
 from lakestrata.session import scratch_dir
 from lakestrata.sources.exports import read_csv_snapshot, read_export, write_header_csv
 from lakestrata.sources.tables import TableStore
@@ -96,9 +97,9 @@ def silver_date(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "silver_date")
     dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
     store.overwrite(dates, "silver", "silver_date")
-    stored = store.read("silver", "silver_date")
-    expect_warn(stored, "valid_week", silver.week_rule())
-    return stored
+    dates = store.read("silver", "silver_date")
+    expect_warn(dates, "valid_week", silver.week_rule())
+    return dates
 
 
 def silver_products(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -198,12 +199,12 @@ def brand_code_collisions(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def customer_import_filter(spark: SparkSession, export_dir: str) -> DataFrame:
     """Export customers referenced by any order line as header CSV; report kept and total rows."""
-    customers = raw_table(spark, export_dir, "customers_raw")
-    kept = referenced_rows(customers, raw_table(spark, export_dir, "order_items_raw"), "customer_id")
+    registered = raw_table(spark, export_dir, "customers_raw")
+    kept = referenced_rows(registered, raw_table(spark, export_dir, "order_items_raw"), "customer_id")
     out = scratch_dir(spark, "customer_import") + "/customers.csv"
     write_header_csv(kept, out)
     exported = read_csv_snapshot(spark, out)
-    counts = exported.agg(F.count(F.lit(1)).alias("kept")).first()["kept"], customers.count()
+    counts = exported.agg(F.count(F.lit(1)).alias("kept")).first()["kept"], registered.count()
     print(f"kept {counts[0]} of {counts[1]} customer rows")
     return exported
 
@@ -261,6 +262,29 @@ def approx_line_total_quantiles(spark: SparkSession, export_dir: str) -> DataFra
     return approx_quantiles_by(silver_lines(spark, export_dir), ["category_name"], "line_total", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], "lines")
 
 
+def gold_customer_profile(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store silver order lines, then replace the customer profile table with one built from them."""
+    store = new_store(spark, "customer_profile")
+    store.overwrite(silver_lines(spark, export_dir), *silver.SILVER_LINES_TABLE, partition_by=["order_date"])
+    profile = customers.customer_profile(store.read(*silver.SILVER_LINES_TABLE), raw_table(spark, export_dir, "customers_raw"))
+    store.overwrite(profile, *customers.PROFILE_TABLE)
+    return store.read(*customers.PROFILE_TABLE)
+
+
+def withdraw_landing_files(spark: SparkSession, export_dir: str, name_ending: str = "_corrections.csv") -> DataFrame:
+    """Build bronze, silver and gold from all loads, withdraw the files with the given name ending and return gold."""
+    store = new_store(spark, "withdrawal")
+    raw = raw_table(spark, export_dir, "order_items_raw")
+    dims = silver_dimensions(spark, export_dir)
+    dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
+    withdrawal.append_landed_lines(store, raw)
+    silver.upsert_silver_lines(store, silver.silver_order_lines(store.read(*withdrawal.BRONZE_LINES), *dims))
+    gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates)
+    files = raw.select("landing_file").filter(F.col("landing_file").endswith(name_ending)).distinct()
+    withdrawal.withdraw_files(store, files, dims, dates)
+    return store.read(*gold.GOLD_TABLE).select(*gold.GOLD_COLUMNS)
+
+
 # -- reader views ------------------------------------------------------------------
 def channel_row_filter(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
     lines = raw_table(spark, export_dir, "order_items_raw").select(*RAW_LINE_OUTPUT)
@@ -273,14 +297,19 @@ def customer_id_mask(spark: SparkSession, export_dir: str, is_admin: bool = Fals
 
 
 def phone_tag_mask(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
-    customers = access.tag_phone_columns(raw_table(spark, export_dir, "customers_raw"))
-    return access.mask_phones(customers, is_admin)
+    return access.mask_phones(access.tag_phone_columns(raw_table(spark, export_dir, "customers_raw")), is_admin)
 
 
 def category_tag_row_filter(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
     return access.hide_restricted_category(access.tag_sensitive_category(gold_table(spark, export_dir)), is_admin)
 
 
+def policy_exposure_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    return access.exposure_report(
+        raw_table(spark, export_dir, "order_items_raw"), raw_table(spark, export_dir, "customers_raw"), gold_table(spark, export_dir)
+    )
+
+
 # -- simple orders -------------------------------------------------------------------
 def clean_orders_table(spark: SparkSession, export_dir: str) -> DataFrame:
     """Cleaned simple orders from the folder's export, without storing them."""
@@ -367,6 +396,13 @@ def price_state_as_of(spark: SparkSession, export_dir: str, as_of: dt.datetime |
     return catalogue.prices_as_of(changes, as_of)
 
 
+def order_lines_at_list_price(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Order lines with the catalogue price valid on their order day."""
+    lines = silver.unenriched_lines(raw_table(spark, export_dir, "order_items_raw"))
+    priced = stored(lines.select("order_id", "item_seq", "product_id", "order_date", "unit_price"))
+    return catalogue.lines_at_list_price(priced, raw_table(spark, export_dir, "price_changes"))
+
+
 def price_snapshot_diff(spark: SparkSession, export_dir: str, t1: dt.datetime | None = None, t2: dt.datetime | None = None) -> DataFrame:
     """Changes between the catalogue at ``t1`` and at ``t2`` (default: a third and two thirds through the feed)."""
     changes = raw_table(spark, export_dir, "price_changes")

@@ -62,3 +62,45 @@ def register_policy_functions(spark: SparkSession) -> None:
         spark, "mask_customer", "customer_id STRING, is_admin BOOLEAN", "STRING",
         f"CASE WHEN is_admin THEN customer_id ELSE '{CUSTOMER_MASK}' END",
     )
+    register_sql_function(
+        spark, "mask_phone", "phone STRING, is_admin BOOLEAN", "STRING", f"CASE WHEN is_admin THEN phone ELSE '{PHONE_MASK}' END"
+    )
+    register_sql_function(
+        spark, "category_visible", "category STRING, is_admin BOOLEAN", "BOOLEAN", f"is_admin OR category != '{RESTRICTED_CATEGORY}'"
+    )
+
+
+def exposure_report(lines: DataFrame, customers: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per protected table and reader: stored rows, visible rows and visible rows that show a protected value.
+
+    The tables are read through the policies' SQL functions, once for both
+    readers. For readers who are not admins, any exposed row is a gap in the policies.
+    """
+    register_policy_functions(lines.sparkSession)
+    unmasked = "{0} IS NOT NULL AND {0} != '{1}'"
+    # Per table: its rows, which of them a reader sees, and when a row it sees shows a protected value.
+    policies = {
+        "order_items": (
+            lines, "channel_visible(channel, {admin})",
+            f"channel <=> '{HIDDEN_CHANNEL}' OR (" + unmasked.format("mask_customer(customer_id, {admin})", CUSTOMER_MASK) + ")",
+        ),
+        "customers": (customers, "true", unmasked.format("mask_phone(phone, {admin})", PHONE_MASK)),
+        "gold": (gold, "category_visible(category_name, {admin})", f"category_name <=> '{RESTRICTED_CATEGORY}'"),
+    }
+    reports = []
+    for table, (rows, visible, exposed) in policies.items():
+        flags = rows.selectExpr(
+            *[f"{text.format(admin=admin)} AS {name}_{reader}"
+              for reader, admin in (("admin", "true"), ("other", "false"))
+              for name, text in (("visible", visible), ("exposed", exposed))]
+        )
+        counts = flags.selectExpr(
+            "count(*) AS total",
+            *[f"count_if(visible_{r}) AS v_{r}" for r in ("admin", "other")],
+            *[f"count_if(visible_{r} AND exposed_{r}) AS e_{r}" for r in ("admin", "other")],
+        )
+        reports.append(counts.selectExpr(
+            f"'{table}' AS table_name",
+            "stack(2, 'admin', total, v_admin, e_admin, 'other', total, v_other, e_other) AS (reader, total_rows, visible_rows, exposed_rows)",
+        ))
+    return reports[0].union(reports[1]).union(reports[2])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestrata.operators.changes import apply_changes, latest_change, scd2_history, snapshot_diff, state_as_of
@@ -63,3 +63,28 @@ def upsert_price_state(store, changes: DataFrame) -> DataFrame:
         merged = latest_change(affected.unionByName(staged.select(*current.columns)), KEY, SEQ, [*cols, "bucket"])
         store.replace_partitions(merged.select(*current.columns), layer, name, touched)
     return store.read(layer, name).filter(F.col(OP) != F.lit("DELETE")).select(*STATE_COLUMNS)
+
+
+def lines_at_list_price(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each order line beside the catalogue price and brand valid at 00:00 on its order day.
+
+    Changes are first reduced to the latest per product and the first midnight
+    that sees them, and lines to their distinct products and days. A running
+    maximum over both then covers at most two rows per product and day, even
+    for a product with very many lines or changes. ``lines`` is read twice.
+    """
+    # Brings a change to the first midnight at or after it.
+    to_midnight = F.expr("INTERVAL '1' DAY - INTERVAL '0.000001' SECOND")
+    state = F.struct(SEQ, OP, *VALUES)
+    known_from = changes.groupBy(KEY, F.to_date(F.col(TIME) + to_midnight).alias("order_date")).agg(F.max_by(state, SEQ).alias("state"))
+    asked = lines.select(KEY, "order_date").filter(F.col(KEY).isNotNull() & F.col("order_date").isNotNull()).distinct()
+    both = known_from.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(KEY).orderBy("order_date", "asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valid = both.withColumn("state", F.max_by("state", F.col(f"state.{SEQ}")).over(so_far)).filter(
+        F.col("asked") & (F.col(f"state.{OP}") != F.lit("DELETE"))
+    )
+    prices = valid.select(KEY, "order_date", F.col("state.list_price").alias("list_price"), F.col("state.brand_code").alias("list_brand_code"))
+    return lines.join(prices, on=[KEY, "order_date"], how="left").select(
+        "order_id", "item_seq", KEY, "order_date", "unit_price", "list_price", "list_brand_code",
+        (F.col("unit_price") / F.nullif("list_price", F.lit(0.0))).alias("price_ratio"),
+    )
