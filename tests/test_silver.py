@@ -171,3 +171,26 @@ def test_keep_least_matches_brute_force_on_a_hot_key(spark):
         if best is None or rank(cand) < rank(best):
             expected[k] = cand
     assert got == expected
+
+
+def test_withdrawn_file_leaves_and_stays_out(spark, store):
+    from lakestrata.plans import gold, withdrawal
+
+    products, brands, categories = dims(spark)
+    dates = silver.silver_date(spark.createDataFrame([("01-08-2025", "2025", "Friday", "3", "31")], "date string, year string, day_name string, quarter string, week_of_year string"))
+    good = [line(1, 1, quantity="1", at=T0), line(2, 1, at=T0)]
+    # The faulty file replaces one line, moves it to another day and brings a line of its own.
+    faulty = [line(1, 1, quantity="9", at=T1, file="bad.csv", dt_="2025-08-02"), line(3, 1, at=T1, file="bad.csv")]
+    raw = spark.createDataFrame(good + faulty, RAW_SCHEMA)
+    withdrawal.append_landed_lines(store, raw)
+    silver.upsert_silver_lines(store, silver.silver_order_lines(store.read(*withdrawal.BRONZE_LINES), products, brands, categories))
+    gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates)
+
+    files = spark.createDataFrame([("bad.csv",)], "landing_file string")
+    for _ in range(2):
+        withdrawal.withdraw_files(store, files, (products, brands, categories), dates)
+        withdrawal.append_landed_lines(store, raw.filter("landing_file = 'bad.csv'"))
+        lines = store.read(*silver.SILVER_LINES_TABLE).collect()
+        assert sorted((r.order_id, r.quantity, r.order_date.day) for r in lines) == [(1, 1, 1), (2, 1, 1)]
+        assert [(r.order_date.day, r.line_items) for r in store.read(*gold.GOLD_TABLE).collect()] == [(1, 2)]
+        assert store.read(*withdrawal.BRONZE_LINES).count() == 2
