@@ -11,9 +11,11 @@ with the word's own frequency:
 Words are cut at white space, A-Z count as a-z, and every text, also an empty or NULL one,
 ends with an end token, which is also what stands before its first word.
 
-The filter takes ten bits an entry, up to ``FILTER_BYTES``; where a corpus needs
-more, only n-grams seen more often are entered. The exact word counts behind
-``base_score`` go to the tasks in parts of ``PART_WORDS`` words, one pass for each.
+The filter takes ten bits an entry, so it grows with the corpus. It goes to the
+tasks in parts of ``FILTER_BYTES``, and the exact word counts behind ``base_score``
+in parts of ``PART_WORDS`` words. Each part is one pass over the texts, which keeps
+the levels found so far; between passes the texts are stored, so a task never holds
+more than one part.
 """
 
 from __future__ import annotations
@@ -85,47 +87,51 @@ def _places(keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return (h[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(SEGMENT - 1)
 
 
-class Model(NamedTuple):
+class Part(NamedTuple):
+    """Consecutive segments of the filter: ``bits`` has a row for each, from segment ``begin`` of ``segments``."""
+
     bits: np.ndarray
-    tokens: int
-    distinct: int
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Approximate counts; half a time for what is not in the filter."""
-        segments = len(self.bits) // (SEGMENT // 8)
-        base = (keys >> _ONE) % np.uint64(max(1, segments)) * np.uint64(SEGMENT)
-        level, left = np.zeros(len(keys), np.int64), np.arange(len(keys) if segments else 0)
+    begin: int
+    segments: int
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 if it is not in this part."""
+        level = np.zeros(len(keys), np.uint8)
+        row = ((keys >> _ONE) % np.uint64(self.segments)).astype(np.int64) - self.begin
+        left = np.flatnonzero((row >= 0) & (row < len(self.bits)))
+        flat_bits, base = self.bits.ravel(), row * (SEGMENT // 8)
         probe = 1
         while len(left):
-            place = _places(keys[left], probe) + base[left][:, None]
-            held = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).all(axis=1)
+            place = _places(keys[left], probe)
+            held = (flat_bits[(place >> np.uint64(3)).astype(np.int64) + base[left][:, None]] >> (place & np.uint64(7)).astype(np.uint8) & 1).all(axis=1)
             left = left[held]
             level[left] = probe
             probe += 1
-        return np.where(level > 0, 2 ** ((level + 1.45) / 2), 0.5)
-
-    def log_probabilities(self, word: np.ndarray, pair: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm of the probability of each token after the one before it."""
-        distinct, each = np.unique(word, return_inverse=True)
-        own = self.counts(distinct)[each]
-        before = np.roll(own, 1)
-        before[first[:-1]] = self.counts(np.array([_END]))[0]
-        both = self.counts(pair)
-        both = np.where(both > 1, np.minimum(both, np.minimum(own, before)), 0)
-        alone = (own + 1) / (self.tokens + self.distinct + 1)
-        return np.log10((both + WEIGHT * alone) / (before + WEIGHT))
-
-
-def _filter(counts: DataFrame, filter_bytes: int) -> np.ndarray:
-    """The bits of all segments in a row."""
-    level = F.floor(2 * F.log2("n") + 1e-9) - 1
-    entries = {r.level: r["count"] for r in counts.where("n > 1").groupBy(level.alias("level")).count().collect()}
-    lowest = 1
-    while (total := sum((k - lowest + 1) * n for k, n in entries.items() if k >= lowest)) * _BITS_EACH > 8 * filter_bytes:
-        lowest += 1
-    segments = -(-total * _BITS_EACH // SEGMENT)
-    if not segments:
-        return np.zeros(0, np.uint8)
+        return level
+
+
+def _log_probabilities(word: np.ndarray, pair: np.ndarray, first: np.ndarray, types: int) -> np.ndarray:
+    """Base-10 logarithm of the probability of each token after the one before it.
+
+    ``word`` and ``pair`` are levels of the tokens and of the pairs they end;
+    ``types`` is the number of all tokens and of distinct ones in training.
+    """
+    times = np.append(0.5, 2 ** ((np.arange(1, 256) + 1.45) / 2))
+    own, both = times[word], times[pair]
+    before = np.roll(own, 1)
+    before[first[:-1]] = own[first[1:] - 1]
+    both = np.where(pair > 0, np.minimum(both, np.minimum(own, before)), 0)
+    return np.log10((both + WEIGHT * (own + 1) / (types + 1)) / (before + WEIGHT))
+
+
+def _segments(counts: DataFrame) -> int:
+    """How many segments the filter needs, one at least."""
+    entries = counts.where("n > 1").agg(F.sum(F.floor(2 * F.log2("n") + 1e-9) - 1)).first()[0] or 0
+    return max(1, -(-entries * _BITS_EACH // SEGMENT))
+
+
+def _part(counts: DataFrame, segments: int, begin: int, end: int) -> Part:
+    """The segments of the filter from ``begin`` up to ``end``, each built by one task."""
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         keys, top = table.column("key").to_numpy().view(np.uint64), _level(table.column("n").to_numpy())
@@ -134,12 +140,21 @@ def _filter(counts: DataFrame, filter_bytes: int) -> np.ndarray:
             bits[_places(keys[top >= k], k)] = True
         return pa.table({"segment": [key[0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    segment = F.pmod(F.shiftrightunsigned("key", 1), F.lit(segments)).alias("segment")
-    built = counts.where((F.col("n") > 1) & (level >= lowest)).select(segment, "key", "n").groupBy("segment").applyInArrow(build, "segment bigint, bits binary")
-    out = np.zeros((segments, SEGMENT // 8), np.uint8)
-    for row in built.toLocalIterator():
-        out[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return out.ravel()
+    bits = np.zeros((max(0, min(end, segments) - begin), SEGMENT // 8), np.uint8)
+    if len(bits):
+        segment = F.pmod(F.shiftrightunsigned("key", 1), F.lit(segments))
+        own = counts.where(F.col("n") > 1).select(segment.alias("segment"), "key", "n").where((F.col("segment") >= begin) & (F.col("segment") < end))
+        for row in own.groupBy("segment").applyInArrow(build, "segment bigint, bits binary").toLocalIterator():
+            bits[row.segment - begin] = np.frombuffer(row.bits, np.uint8)
+    return Part(bits, begin, segments)
+
+
+def _exact(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in ascending order, and their counts."""
+    table = words.toArrow()
+    keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+    order = np.argsort(keys)
+    return keys[order], n[order]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES, part_words: int = PART_WORDS) -> DataFrame:
@@ -154,29 +169,43 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
     counts = stored(counts.where("key % 2 = 0 or n > 1"))
     single = counts.where("key % 2 = 0")
     size = single.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    model = context.broadcast(Model(_filter(counts, filter_bytes), size.tokens, size.distinct))
-    schema = "doc_id bigint, text string, n_tokens bigint, n_known bigint, known double, score double"
+    types = size.tokens + size.distinct
     zero = F.lit(0).cast("bigint")
-    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("known"), F.lit(0.0).alias("score"))
-    parts = max(1, -(-size.distinct // part_words))
-    for part in range(parts):
-        table = single.where(F.pmod(F.shiftright("key", 1), F.lit(parts)) == part).toArrow()
-        keys, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
-        order = np.argsort(keys)
-        exact = context.broadcast((keys[order], n[order]))
-
-        def add(batches: Iterator[pa.RecordBatch], exact=exact, last=part == parts - 1) -> Iterator[pa.RecordBatch]:
-            keys, n = exact.value
+    found = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "text", zero.alias("n_tokens"), zero.alias("n_known"),
+        F.lit(0.0).alias("known"), F.lit(0.0).alias("score"), F.lit(b"").alias("levels"),
+    )
+    schema = "doc_id bigint, text string, n_tokens bigint, n_known bigint, known double, score double, levels binary"
+    segments, size_of_part = _segments(counts), max(1, filter_bytes * 8 // SEGMENT)
+    tables = -(-size.distinct // part_words)
+    passes = max(1, tables, -(-segments // size_of_part))
+    for k in range(passes):
+        part = _part(counts, segments, k * size_of_part, (k + 1) * size_of_part)
+        exact = _exact(single.where(F.pmod(F.shiftright("key", 1), F.lit(max(1, tables))) == k))
+        shared = context.broadcast((part, exact))
+
+        def add(batches: Iterator[pa.RecordBatch], shared=shared, begun=k > 0, last=k == passes - 1) -> Iterator[pa.RecordBatch]:
+            part, (keys, n) = shared.value
             for batch in sliced(batches):
                 word, pair, first = _tokens(batch.column("text"))
-                summed = lambda x, first=first: np.diff(np.concatenate(([0], np.cumsum(x)))[first])
-                at = np.minimum(np.searchsorted(keys, word), max(0, len(keys) - 1))
-                held = keys[at] == word if len(keys) else np.zeros(len(word), bool)
-                known = np.log10(np.where(held, n[at], 0) + 1.0) if len(keys) else np.zeros(len(word))
-                score = model.value.log_probabilities(word, pair, first) if last else np.zeros(len(word))
-                columns = [np.diff(first), batch.column("n_known").to_numpy() + summed(held), batch.column("known").to_numpy() + np.add.reduceat(known, first[:-1]), np.add.reduceat(score, first[:-1])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), *map(pa.array, columns)], batch.schema.names)
-
-        found = found.mapInArrow(add, schema)
-    chance = F.lit(float(np.log10(size.tokens + size.distinct + 1)))
-    return found.select("doc_id", "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), (F.col("known") - F.col("n_tokens") * chance).alias("base_score"), "score")
+                n_known, known = batch.column("n_known").to_numpy(), batch.column("known").to_numpy()
+                if len(keys):
+                    at = np.minimum(np.searchsorted(keys, word), len(keys) - 1)
+                    held = keys[at] == word
+                    n_known = n_known + np.add.reduceat(held.astype(np.int64), first[:-1])
+                    known = known + np.add.reduceat(np.log10(np.where(held, n[at], 0) + 1.0), first[:-1])
+                distinct, each = np.unique(word, return_inverse=True)
+                levels = np.stack((part.levels(distinct)[each], part.levels(pair)), axis=1)
+                if begun:
+                    levels += np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
+                if last:
+                    score = np.add.reduceat(_log_probabilities(levels[:, 0], levels[:, 1], first, types), first[:-1])
+                    text, kept = pa.nulls(batch.num_rows, pa.string()), pa.nulls(batch.num_rows, pa.binary())
+                else:
+                    score, text = np.zeros(batch.num_rows), batch.column("text")
+                    kept = pa.array([levels[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, *map(pa.array, (np.diff(first), n_known, known, score)), kept], batch.schema.names)
+
+        found = (stored(found) if k else found).mapInArrow(add, schema)
+    base = F.col("known") - F.col("n_tokens") * F.lit(float(np.log10(types + 1)))
+    return found.select("doc_id", "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lakestrata.llm import scoring
 from lakestrata.llm.scoring import score_texts
 
 
@@ -47,3 +48,10 @@ def test_nothing_to_learn_from(spark):
     row = score_texts(docs, docs.limit(0)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
     assert score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_a_filter_in_parts_gives_the_same_scores(spark):
+    # Made-up words, each in two documents, that fill more than one segment of the filter.
+    docs = spark.range(300).selectExpr("id as doc_id", "array_join(transform(sequence(1, 400), x -> concat(id div 2, 'w', x)), ' ') as text")
+    whole, dealt = ({r.doc_id: r.score for r in score_texts(docs, docs, filter_bytes=size).collect()} for size in (1 << 20, scoring.SEGMENT // 8))
+    assert len(whole) == 300 and whole == dealt
