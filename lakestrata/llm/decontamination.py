@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.llm.components import stored
 from lakestrata.llm.words import ALPHANUMERIC, Words, flat, hashes, mixed, sliced, words
 
 WINDOW = 10
-#: Characters of test items that one automaton holds; more items take further passes.
-BLOCK_CHARS = 16_000_000
+#: Characters of test items that one automaton holds, in about 200 MB of memory; more items take further passes.
+BLOCK_CHARS = 2_000_000
 
 
 class SuffixAutomaton:
@@ -34,7 +35,7 @@ class SuffixAutomaton:
         self.width = width
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.held: dict[tuple[int, int], set[str | None]] = {}
+        self.held: dict[tuple[int, int], frozenset[str | None]] = {}
 
     def _state(self, length: int, after: dict[int, int], link: int) -> int:
         self.next.append(after)
@@ -70,10 +71,11 @@ class SuffixAutomaton:
 
     def name(self, sequence: list[int], item: str | None) -> None:
         """Notes which windows ``item`` has; call it after all sequences are added."""
-        width = min(self.width, len(sequence))
+        width, own = min(self.width, len(sequence)), frozenset([item])
         for _, state, length in self.stream(sequence):
             if length >= width:
-                self.held.setdefault((self._cut(state, width), width), set()).add(item)
+                window = self._cut(state, width), width
+                self.held[window] = self.held[window] | own if window in self.held else own
 
     def _cut(self, state: int, width: int) -> int:
         while self.length[self.link[state]] >= width:
@@ -91,7 +93,7 @@ class SuffixAutomaton:
                 state, length = self.next[state][symbol], length + 1
             yield at, state, length
 
-    def windows(self, sequence: list[int], widths: list[int]) -> Iterator[tuple[int, int, set[str | None]]]:
+    def windows(self, sequence: list[int], widths: list[int]) -> Iterator[tuple[int, int, frozenset[str | None]]]:
         """Start, end and items of each window in ``sequence``."""
         for at, state, length in self.stream(sequence):
             for width in widths:
@@ -122,7 +124,7 @@ class Matcher:
                 self.automaton.name(sequence, item)
         self.widths = sorted({width for _, width in self.automaton.held})
 
-    def spans(self, data: np.ndarray, found: Words) -> list[tuple[int, int, set[str | None]]]:
+    def spans(self, data: np.ndarray, found: Words) -> list[tuple[int, int, frozenset[str | None]]]:
         """Hit windows as index ranges of words, over all texts of a batch."""
         if not self.widths or not len(found.start):
             return []
@@ -157,42 +159,48 @@ def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[str
         yield [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).collect()]
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit`` and the sorted ids of the ``items`` found, for each row of ``docs``.
+def _marked(docs: DataFrame, items: DataFrame, width: int, block_chars: int) -> DataFrame:
+    """``docs`` with ``n_words``, ``hits``, the places of the hit words, and ``items``, the sorted ids of the items found.
 
-    ``items`` has ``item_id`` and ``text``. Beyond ``block_chars`` of item text,
-    the documents pass once for each block of items.
+    Where the items fill several blocks, the rows are stored between passes, so
+    that a task holds one automaton at a time.
     """
-    spark = docs.sparkSession
-    schema = "doc_id bigint, text string, n_words bigint, hits array<int>, items array<string>"
-    empty = [F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items")]
-    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *empty)
-    for block in _item_blocks(items, block_chars):
-        matcher = spark.sparkContext.broadcast(Matcher(block, width))
+    names = docs.columns
+    none = {"n_words": F.lit(0).cast("bigint"), "hits": F.array().cast("array<int>"), "items": F.array().cast("array<string>")}
+    found = docs.withColumns(none)
+    columns = found.columns
+    for k, block in enumerate(_item_blocks(items, block_chars)):
+        matcher = docs.sparkSession.sparkContext.broadcast(Matcher(block, width))
 
         def mark(batches: Iterator[pa.RecordBatch], matcher=matcher) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
                 data, offsets = flat(batch.column("text"))
                 inside = words(data, offsets, ALPHANUMERIC)
                 hits = {row: set(x) for row, x in enumerate(batch.column("hits").to_pylist()) if x}
-                names = {row: set(x) for row, x in enumerate(batch.column("items").to_pylist()) if x}
+                ids = {row: set(x) for row, x in enumerate(batch.column("items").to_pylist()) if x}
                 for a, b, held in matcher.value.spans(data, inside):
                     row = int(np.searchsorted(inside.first, a, "right")) - 1
                     hits.setdefault(row, set()).update(range(a - int(inside.first[row]), b - int(inside.first[row])))
-                    names.setdefault(row, set()).update(held - {None})
+                    ids.setdefault(row, set()).update(held - {None})
                 rows = range(batch.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id"),
-                        batch.column("text"),
-                        pa.array(np.diff(inside.first), pa.int64()),
-                        pa.array([sorted(hits.get(r, ())) for r in rows], pa.list_(pa.int32())),
-                        pa.array([sorted(names.get(r, ())) for r in rows], pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "text", "n_words", "hits", "items"],
-                )
-
-        found = found.mapInArrow(mark, schema)
+                fresh = [
+                    pa.array(np.diff(inside.first), pa.int64()),
+                    pa.array([sorted(hits.get(r, ())) for r in rows], pa.list_(pa.int32())),
+                    pa.array([sorted(ids.get(r, ())) for r in rows], pa.list_(pa.string())),
+                ]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, names), *fresh], columns)
+
+        found = (stored(found) if k else found).mapInArrow(mark, found.schema)
+    return found
+
+
+def benchmark_overlap(docs: DataFrame, items: DataFrame, width: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``doc_id``, ``n_words``, ``n_hit`` and the sorted ids of the ``items`` found, for each row of ``docs``.
+
+    ``items`` has ``item_id`` and ``text``. Beyond ``block_chars`` of item text,
+    the documents pass once for each block of items.
+    """
+    found = _marked(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), items, width, block_chars)
     return found.select("doc_id", "n_words", F.size("hits").cast("bigint").alias("n_hit"), "items")
 
 
@@ -203,37 +211,33 @@ def remove_overlap(docs: DataFrame, items: DataFrame, max_coverage: float = 0.5,
     beginning of what follows. A document of which more than ``max_coverage``
     of the words are hit is dropped. All other rows and columns stay as they are.
     """
-    spark = docs.sparkSession
-    for block in _item_blocks(items, block_chars):
-        matcher = spark.sparkContext.broadcast(Matcher(block, width))
-
-        def cut(batches: Iterator[pa.RecordBatch], matcher=matcher) -> Iterator[pa.RecordBatch]:
-            for batch in sliced(batches):
+    plain = docs.toDF(*(name if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)))
+    names = plain.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            hits = {row: x for row, x in enumerate(batch.column("hits").to_pylist()) if x}
+            size = batch.column("n_words").to_numpy()
+            batch = batch.select(names)
+            if hits:
                 data, offsets = flat(batch.column("text"))
                 inside = words(data, offsets, ALPHANUMERIC)
-                hit = np.zeros(len(inside.start) + 1, np.int64)
-                for a, b, _ in matcher.value.spans(data, inside):
-                    hit[a] += 1
-                    hit[b] -= 1
-                hit = np.cumsum(hit)[:-1] > 0
-                if not hit.any():
-                    yield batch
-                    continue
-                share = np.diff(np.concatenate(([0], np.cumsum(hit)))[inside.first])
-                texts = batch.column("text").to_pylist()
-                for row in np.flatnonzero(share):
-                    texts[row] = _without(data, offsets, inside, hit, int(row))
-                keep = pa.array(share <= max_coverage * np.diff(inside.first))
+                texts, keep = batch.column("text").to_pylist(), np.ones(batch.num_rows, bool)
+                for row, places in hits.items():
+                    keep[row] = len(places) <= max_coverage * size[row]
+                    texts[row] = _without(data, offsets, inside, places, row)
                 at = batch.schema.get_field_index("text")
-                yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(keep)
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).filter(pa.array(keep))
+            yield batch
 
-        docs = docs.mapInArrow(cut, docs.schema)
-    return docs
+    return _marked(plain, items, width, block_chars).mapInArrow(cut, plain.schema).toDF(*docs.columns)
 
 
-def _without(data: np.ndarray, offsets: np.ndarray, inside: Words, hit: np.ndarray, row: int) -> str:
-    """The text of ``row`` without its hit words and what stands between and after them."""
+def _without(data: np.ndarray, offsets: np.ndarray, inside: Words, places: list[int], row: int) -> str:
+    """The text of ``row`` without the words at ``places`` and what stands between and after them."""
     first, last = inside.first[row], inside.first[row + 1]
     begins = np.append(inside.start[first:last], offsets[row + 1])
-    kept = [data[offsets[row] : begins[0]], *(data[a:b] for a, b, out in zip(begins, begins[1:], hit[first:last], strict=False) if not out)]
+    hit = np.zeros(last - first, bool)
+    hit[places] = True
+    kept = [data[offsets[row] : begins[0]], *(data[a:b] for a, b, out in zip(begins, begins[1:], hit, strict=False) if not out)]
     return np.concatenate(kept).tobytes().decode()

@@ -51,6 +51,14 @@ def test_removal_cuts_only_the_passage(spark):
     assert sorted(map(tuple, left.collect())) == [(1, "Before. after it all here", "x"), rows[2], rows[3], rows[4]]
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 12])
+def test_coverage_counts_the_words_of_all_items(spark, block_chars):
+    items = spark.createDataFrame([(1, "a1 a2 a3 a4"), (2, "b1 b2 b3 b4"), (3, "c1 c2 c3 c4"), (4, "x y z w")], "item_id bigint, text string")
+    rows = [(1, "a1 a2 a3 a4 and b1 b2 b3 b4 or six more"), (2, "c1 c2 c3 c4 is all there is here"), (3, "x y a1 a2 a3 a4 z w but much more follows after it")]
+    left = remove_overlap(spark.createDataFrame(rows, "doc_id bigint, text string"), items, width=4, block_chars=block_chars)
+    assert sorted(map(tuple, left.collect())) == [(2, "is all there is here"), (3, "x y z w but much more follows after it")]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], "doc_id bigint, text string"), spark.createDataFrame([], "item_id bigint, text string")
     assert benchmark_overlap(docs, items).count() == 0
