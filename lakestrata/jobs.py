@@ -21,7 +21,7 @@ from lakestrata.operators.joins import referenced_rows
 from lakestrata.operators.policies import column_mask
 from lakestrata.operators.quality import expect_warn
 from lakestrata.operators.staging import stored
-from lakestrata.plans import access, audit, catalogue, customers, gold, orders, reports, silver, taxi, withdrawal
+from lakestrata.plans import access, audit, catalogue, customers, gold, orders, recommendations, reports, silver, taxi, withdrawal
 from lakestrata.session import scratch_dir
 from lakestrata.sources.exports import read_csv_snapshot, read_export, write_header_csv
 from lakestrata.sources.tables import TableStore
@@ -344,6 +344,12 @@ def update_delete_orders(spark: SparkSession, export_dir: str) -> DataFrame:
     return store.read(*orders.SILVER_ORDERS)
 
 
+# -- recommendations --------------------------------------------------------------------
+def products_bought_together(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The five products most closely tied to each product by shared orders."""
+    return recommendations.bought_together(silver.unenriched_lines(raw_table(spark, export_dir, "order_items_raw")))
+
+
 # -- taxi -------------------------------------------------------------------------------
 def taxi_trips_copy(spark: SparkSession, export_dir: str) -> DataFrame:
     store = new_store(spark, "taxi_copy")

@@ -62,4 +62,11 @@ def test_inferred_landing_schema_keeps_dirty_columns_as_text_and_round_trips(spa
     assert types["quantity"] == types["unit_price"] == types["discount_pct"] == types["tax_amount"] == "string"
     path = str(tmp_path / "schema")
     ingest.save_schema(spark, schema, path)
-    assert ingest.load_schema(spark, path) == schema
+    kept = ingest.load_schema(spark, path)
+    assert kept == schema
+    bronze = str(tmp_path / "bronze")
+    ingest.ingest_available(spark, landing, bronze, str(tmp_path / "ckpt"), schema=kept)
+    lines = ingest.read_bronze_lines(spark, bronze)
+    assert {f.name: f.dataType.simpleString() for f in lines.schema.fields if f.name in types} == types
+    profile = {r.column_name: (r.position, r.data_type, r.filled) for r in ingest.column_profile(lines, kept).collect()}
+    assert len(profile) == 10 and profile["order_id"] == (1, "int", 2) and profile["quantity"] == (6, "string", 2)
