@@ -41,6 +41,8 @@ _END = np.uint64(0x5E0D5E0D5E0D5E0E)
 _ONE = np.uint64(1)
 #: Words that a task counts before it hands them on.
 _HELD = 6_000_000
+#: Text scored at a time; probing takes some hundred bytes for each word.
+_SCORED_BYTES = 1 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,13 +182,12 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
     tables = -(-size.distinct // part_words)
     passes = max(1, tables, -(-segments // size_of_part))
     for k in range(passes):
-        part = _part(counts, segments, k * size_of_part, (k + 1) * size_of_part)
-        exact = _exact(single.where(F.pmod(F.shiftright("key", 1), F.lit(max(1, tables))) == k))
-        shared = context.broadcast((part, exact))
+        part = context.broadcast(_part(counts, segments, k * size_of_part, (k + 1) * size_of_part))
+        exact = context.broadcast(_exact(single.where(F.pmod(F.shiftright("key", 1), F.lit(max(1, tables))) == k)))
 
-        def add(batches: Iterator[pa.RecordBatch], shared=shared, begun=k > 0, last=k == passes - 1) -> Iterator[pa.RecordBatch]:
-            part, (keys, n) = shared.value
-            for batch in sliced(batches):
+        def add(batches: Iterator[pa.RecordBatch], part=part, exact=exact, begun=k > 0, last=k == passes - 1) -> Iterator[pa.RecordBatch]:
+            keys, n = exact.value
+            for batch in sliced(batches, size=_SCORED_BYTES):
                 word, pair, first = _tokens(batch.column("text"))
                 n_known, known = batch.column("n_known").to_numpy(), batch.column("known").to_numpy()
                 if len(keys):
@@ -195,7 +196,7 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
                     n_known = n_known + np.add.reduceat(held.astype(np.int64), first[:-1])
                     known = known + np.add.reduceat(np.log10(np.where(held, n[at], 0) + 1.0), first[:-1])
                 distinct, each = np.unique(word, return_inverse=True)
-                levels = np.stack((part.levels(distinct)[each], part.levels(pair)), axis=1)
+                levels = np.stack((part.value.levels(distinct)[each], part.value.levels(pair)), axis=1)
                 if begun:
                     levels += np.frombuffer(b"".join(batch.column("levels").to_pylist()), np.uint8).reshape(-1, 2)
                 if last:
