@@ -82,11 +82,11 @@ def _level(n: np.ndarray) -> np.ndarray:
     return np.where(n > 1, np.floor(2 * np.log2(np.maximum(n, 2)) + 1e-9) - 1, 0).astype(np.int64)
 
 
-def _places(keys: np.ndarray, level: np.ndarray | int) -> np.ndarray:
-    """The bits of each entry within its segment, a column for each probe."""
+def _places(keys: np.ndarray, level: np.ndarray | int, some: slice = slice(None)) -> np.ndarray:
+    """The bits of each entry within its segment, a column for each of ``some`` probes."""
     h = mixed(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     step = (h >> np.uint64(32)) | _ONE
-    return (h[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) & np.uint64(SEGMENT - 1)
+    return (h[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)[some]) & np.uint64(SEGMENT - 1)
 
 
 class Part(NamedTuple):
@@ -104,9 +104,11 @@ class Part(NamedTuple):
         flat_bits, base = self.bits.ravel(), row * (SEGMENT // 8)
         probe = 1
         while len(left):
-            place = _places(keys[left], probe)
-            held = (flat_bits[(place >> np.uint64(3)).astype(np.int64) + base[left][:, None]] >> (place & np.uint64(7)).astype(np.uint8) & 1).all(axis=1)
-            left = left[held]
+            # Most keys that are missing fail the first probe, so the others only look at what is left.
+            for some in (slice(0, 1), slice(1, PROBES)):
+                place = _places(keys[left], probe, some)
+                held = flat_bits[(place >> np.uint64(3)).astype(np.int64) + base[left][:, None]] >> (place & np.uint64(7)).astype(np.uint8) & 1
+                left = left[held.all(axis=1)]
             level[left] = probe
             probe += 1
         return level
