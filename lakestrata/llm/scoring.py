@@ -1,9 +1,9 @@
 """Scores texts by a bigram model whose counts live in a log-frequency Bloom filter.
 
-The filter holds words and word pairs seen at least twice in the training texts.
-Their counts are quantised to half powers of two, and an n-gram is entered once
-for each level up to its own; reading a count means probing level after level
-until one is missing. The probability of a word mixes the count of the pair
+The filter holds all words and word pairs of the training texts. A count of one
+has its own level, higher ones are quantised to half powers of two, and an n-gram
+is entered once for each level up to its own; reading a count means probing level
+after level until one is missing. The probability of a word mixes the count of the pair
 with the word's own frequency:
 
     P(w | v) = (c(v w) + WEIGHT * P(w)) / (c(v) + WEIGHT),  P(w) = (c(w) + 1) / (N + V + 1)
@@ -78,8 +78,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _level(n: np.ndarray) -> np.ndarray:
-    """0 below 2, then two levels for each doubling."""
-    return np.where(n > 1, np.floor(2 * np.log2(np.maximum(n, 2)) + 1e-9) - 1, 0).astype(np.int64)
+    """1 for a count of one, then two levels for each doubling."""
+    return np.maximum(1, np.floor(2 * np.log2(n) + 1e-9)).astype(np.int64)
 
 
 def _places(keys: np.ndarray, level: np.ndarray | int, some: slice = slice(None)) -> np.ndarray:
@@ -120,7 +120,7 @@ def _log_probabilities(word: np.ndarray, pair: np.ndarray, first: np.ndarray, ty
     ``word`` and ``pair`` are levels of the tokens and of the pairs they end;
     ``types`` is the number of all tokens and of distinct ones in training.
     """
-    times = np.append(0.5, 2 ** ((np.arange(1, 256) + 1.45) / 2))
+    times = np.append([0.0, 1.0], 2 ** ((np.arange(2, 256) + 0.45) / 2))
     own, both = times[word], times[pair]
     before = np.roll(own, 1)
     before[first[:-1]] = own[first[1:] - 1]
@@ -130,7 +130,7 @@ def _log_probabilities(word: np.ndarray, pair: np.ndarray, first: np.ndarray, ty
 
 def _segments(counts: DataFrame) -> int:
     """How many segments the filter needs, one at least."""
-    entries = counts.where("n > 1").agg(F.sum(F.floor(2 * F.log2("n") + 1e-9) - 1)).first()[0] or 0
+    entries = counts.agg(F.sum(F.greatest(F.lit(1), F.floor(2 * F.log2("n") + 1e-9)))).first()[0] or 0
     return max(1, -(-entries * _BITS_EACH // SEGMENT))
 
 
@@ -147,7 +147,7 @@ def _part(counts: DataFrame, segments: int, begin: int, end: int) -> Part:
     bits = np.zeros((max(0, min(end, segments) - begin), SEGMENT // 8), np.uint8)
     if len(bits):
         segment = F.pmod(F.shiftrightunsigned("key", 1), F.lit(segments))
-        own = counts.where(F.col("n") > 1).select(segment.alias("segment"), "key", "n").where((F.col("segment") >= begin) & (F.col("segment") < end))
+        own = counts.select(segment.alias("segment"), "key", "n").where((F.col("segment") >= begin) & (F.col("segment") < end))
         for row in own.groupBy("segment").applyInArrow(build, "segment bigint, bits binary").toLocalIterator():
             bits[row.segment - begin] = np.frombuffer(row.bits, np.uint8)
     return Part(bits, begin, segments)
@@ -169,8 +169,7 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
     tokens in ``training``. ``n_known`` counts the tokens that occur there.
     """
     context = docs.sparkSession.sparkContext
-    counts = training.select("text").mapInArrow(_count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where("key % 2 = 0 or n > 1"))
+    counts = stored(training.select("text").mapInArrow(_count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")))
     single = counts.where("key % 2 = 0")
     size = single.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     types = size.tokens + size.distinct

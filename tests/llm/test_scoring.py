@@ -55,3 +55,11 @@ def test_a_filter_in_parts_gives_the_same_scores(spark):
     docs = spark.range(300).selectExpr("id as doc_id", "array_join(transform(sequence(1, 400), x -> concat(id div 2, 'w', x)), ' ') as text")
     whole, dealt = ({r.doc_id: r.score for r in score_texts(docs, docs, filter_bytes=size).collect()} for size in (1 << 20, scoring.SEGMENT // 8))
     assert len(whole) == 300 and whole == dealt
+
+
+def test_words_and_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "ann saw bob"), (2, "bob ann saw")], "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id = 1")).collect()}
+    # Four tokens with the end, all different. Of the other text's pairs only one was seen.
+    seen, new = (math.log10((n + scoring.WEIGHT * 2 / 9) / (1 + scoring.WEIGHT)) for n in (1, 0))
+    assert found == {1: pytest.approx(4 * seen), 2: pytest.approx(seen + 3 * new)}
