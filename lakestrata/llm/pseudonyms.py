@@ -4,10 +4,12 @@ A keyed Feistel network permutes all values of a format, so a value gets the
 same pseudonym in every document, two values never share one, and whoever has
 the key can undo it. What is replaced:
 
-* payment card numbers of 13 to 19 digits whose check digit is right; so is that of the pseudonym,
+* payment card numbers of 13 to 19 digits whose check digit is right; so is that of the pseudonym.
+  Other digits may stand beside them, such as an expiry date. Where these and the pseudonym would
+  read as another card, the next pseudonym is taken, so that it can still be undone,
 * phone numbers in international or North American notation, except the country code,
 * IPv4 addresses,
-* dates from 1900 to 2099, written 2024-05-31, 31/05/2024 or 31.05.2024,
+* dates from 1900 to 2099, written 2024-05-31, 31/05/2024, 31.05.2024 or, if only that is a date, 05/31/2024,
 * US social security numbers,
 * e-mail addresses: Latin letters and digits before the ``@``,
 * keys and tokens: hexadecimal values assigned to a name such as ``token``.
@@ -31,15 +33,23 @@ from lakestrata.llm.words import sliced
 
 ROUNDS = 8
 _MAIL = re.compile(r"(?<![\w.+-])([\w.+-]++)@((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})")
+_DATE = r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?=T\d\d|(?![\w/-]))"
+_IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
+_SSN = r"\d{3}-\d\d-\d{4}(?![\w-])"
+_LOCAL = r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
 _NUMBER = re.compile(
     r"(?=[\d+(])(?:"
-    r"(?<![\w/.-])(?P<date>\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
-    r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
-    r"|(?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])"
-    r"|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)"
-    r"|(?<!\w)(?P<card>\d(?:[ -]?\d){12,18})(?!\w)"
+    rf"(?<![\w/.-])(?P<date>{_DATE})"
+    rf"|(?<![\w.])(?P<ip>{_IP})"
+    rf"|(?<![\w-])(?P<ssn>{_SSN})"
+    r"|(?<!\w)(?P<phone>(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}"
+    r"|\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,3}[ .-]\d{2,3}(?:[ .-]\d\d){2,4}"
+    rf"|\(\d{{3}}\) ?\d{{3}}[ .-]\d{{4}})(?!\w)|{_LOCAL})"
+    rf"|(?<!\w)(?P<card>\d(?:(?:[ -](?!{_DATE}|{_IP}|{_SSN}|{_LOCAL}))?\d){{12,}})(?!\w)"
     r")"
 )
+#: How the digits of cards are usually grouped.
+_GROUPED = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4)}
 _SECRET = re.compile(r"(?i)\b(token|secret|password|passwd|api[_-]?key|access[_-]?key)(\W{1,5})([0-9a-f]{16,})(?![0-9a-z])")
 _DATES = {"-": "%Y-%m-%d", "/": "%d/%m/%Y", ".": "%d.%m.%Y"}
 _FIRST, _DAYS = date(1900, 1, 1), 73049
@@ -52,6 +62,29 @@ def check_digit(digits: str) -> int:
     return -total % 10
 
 
+def _is_card(digits: str) -> bool:
+    return check_digit(digits[:-1]) == int(digits[-1]) and len(set(digits)) > 1
+
+
+def _next_card(groups: list[str], at: int) -> tuple[int, int] | None:
+    """The first card among groups of digits from ``at`` on; one in the usual grouping goes before others that it overlaps."""
+    other = None
+    while at < (other[1] if other else len(groups)):
+        end, size = at, 0
+        while end < len(groups) and size + len(groups[end]) <= 19:
+            size += len(groups[end])
+            end += 1
+        while size >= 13:
+            if _is_card("".join(groups[at:end])):
+                if end == at + 1 or tuple(map(len, groups[at:end])) in _GROUPED:
+                    return at, end
+                other = other or (at, end)
+            end -= 1
+            size -= len(groups[end])
+        at += 1
+    return other
+
+
 class Permutation:
     """Keyed permutations of the numbers below any size."""
 
@@ -102,13 +135,39 @@ class Pseudonyms:
             out.append(c)
         return "".join(reversed(out))
 
+    def _month_first(self, value: str) -> str:
+        """Stays among the days after the 12th, which cannot be read with the day first."""
+        try:
+            day = datetime.strptime(value, "%m/%d/%Y").date()
+        except ValueError:
+            return value
+        if not 0 <= (day - _FIRST).days < _DAYS:
+            return value
+        while True:
+            day = _FIRST + timedelta(self._number((day - _FIRST).days, _DAYS, "date"))
+            if day.day > 12:
+                return day.strftime("%m/%d/%Y")
+
+    def _cards(self, value: str) -> tuple[str, int]:
+        """Digits in groups with pseudonyms for the cards among them, and how many changed."""
+        parts, at, changed = re.split("([ -])", value), 0, 0
+        while card := _next_card(parts[::2], at):
+            own = slice(2 * card[0], 2 * card[1] - 1)
+            before = parts[own]
+            while True:
+                parts[own] = re.split("([ -])", self.of("card", "".join(parts[own])))
+                if _next_card(parts[::2], at) == card:
+                    break
+            at, changed = card[1], changed + (parts[own] != before)
+        return "".join(parts), changed
+
     def _of(self, kind: str, value: str) -> str:
         if kind == "date":
             form = _DATES[next(c for c in value if not c.isdigit())]
             try:
                 day = (datetime.strptime(value, form).date() - _FIRST).days
             except ValueError:
-                return value
+                return self._month_first(value) if "/" in value else value
             return (_FIRST + timedelta(self._number(day, _DAYS, "date"))).strftime(form) if 0 <= day < _DAYS else value
         if kind == "ip":
             parts = [int(x) for x in value.split(".")]
@@ -117,8 +176,6 @@ class Pseudonyms:
             return ".".join(map(str, self._number(int.from_bytes(parts), 1 << 32, "ip").to_bytes(4)))
         if kind == "card":
             digits = re.sub(r"\D", "", value)
-            if check_digit(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
-                return value
             body = self.characters(digits[:-1], "card")
             fresh = iter(body + str(check_digit(body)))
             return re.sub(r"\d", lambda _: next(fresh), value)
@@ -135,8 +192,8 @@ class Pseudonyms:
 
         def swap(kind: str, value: str) -> str:
             nonlocal changed
-            new = self.of(kind, value)
-            changed += new != value
+            new, n = self._cards(value) if kind == "card" else (new := self.of(kind, value), new != value)
+            changed += n
             return new
 
         if "@" in text:

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from lakestrata.llm.pseudonyms import Permutation, Pseudonyms, check_digit, pseudonymise
 
 # All values below are made up for the test.
@@ -38,3 +40,31 @@ def test_values_stay_linked_across_documents(spark):
     assert found[1][0][2:] == found[2][0][:-2] and found[4][1] == 1
     assert sorted(map(str, (r.text for r in pseudonymise(docs, b"k").where("doc_id = 3").collect()))) == ["", "None"]
     assert pseudonymise(docs.limit(0), b"k").count() == 0
+
+
+# Made-up values, each with what has to change in it.
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [
+        ("4111 1111 1111 1111 12/26", "4111 1111 1111 1111"),
+        ("5 4111 1111 1111 1111", "4111 1111 1111 1111"),
+        ("2024 4111-1111-1111-1111 123", "4111-1111-1111-1111"),
+        ("4111 1111 1111 1111 10.20.30.40", "10.20.30.40"),
+        ("4111 1111 1111 1111 31/05/2024", "31/05/2024"),
+        ("at 2024-05-31T10:00", "2024-05-31"),
+        ("on 12/31/1999", "12/31/1999"),
+        ("call +33 6 12 34 56 78 now", "6 12 34 56 78"),
+        ("call +41 44 123 45 67 now", "44 123 45 67"),
+    ],
+)
+def test_values_change_beside_other_digits_and_in_other_notations(text, value):
+    for key in map(str, range(40)):
+        new, changed = Pseudonyms(key.encode()).replace(text)
+        assert changed and value not in new and re.sub(r"\d+", "9", new) == re.sub(r"\d+", "9", text)
+        assert Pseudonyms(key.encode(), undo=True).replace(new)[0] == text
+
+
+def test_long_rows_of_numbers_take_little_time():
+    text = " ".join(str(k * 7919 % 10007) for k in range(20_000))
+    new, changed = Pseudonyms(b"k").replace(text)
+    assert changed and len(new) == len(text)
