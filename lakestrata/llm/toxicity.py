@@ -5,7 +5,8 @@ that occur far more often in toxic ones. A trie holds the terms; a Levenshtein
 automaton for one edit runs through it, worked out into a deterministic one as
 words need it, and each distinct word of a batch passes once. Words of five or
 more letters also count with one letter wrong, missing or too many, unless such
-forms are common in clean documents. A term between quotation marks weighs less
+forms are common in clean documents; so do the words that a beginning was learned
+from. A letter is a whole character, however many bytes it takes. A term between quotation marks weighs less
 than one used outright.
 
 Each document's score is the probability of the label given its terms. A text
@@ -44,10 +45,13 @@ WINDOW, QUOTED = 8, 0.25
 
 
 class Term(NamedTuple):
+    """``form`` is a word that begins with the stem ``text``, entered so that it is also found when misspelled."""
+
     text: str
     stem: bool
     weight: float
     fuzzy: float
+    form: str = ""
 
 
 class Lexicon(NamedTuple):
@@ -69,14 +73,20 @@ class Matcher:
         self.word: dict[int, int] = {}
         self.stem: dict[int, int] = {}
         self.fuzzy: set[int] = set()
+        #: Where one more character leads from a node, along terms that allow edits.
+        self.onward: dict[int, set[int]] = {}
         for k, term in enumerate(terms):
             node, path = 0, [0]
-            for byte in term.text.encode():
-                if byte not in self.child[node]:
-                    self.child[node][byte] = len(self.child)
-                    self.child.append({})
-                node = self.child[node][byte]
-                path.append(node)
+            for character in term.form or term.text:
+                begin = node
+                for byte in character.encode():
+                    if byte not in self.child[node]:
+                        self.child[node][byte] = len(self.child)
+                        self.child.append({})
+                    node = self.child[node][byte]
+                    path.append(node)
+                if term.fuzzy > 0:
+                    self.onward.setdefault(begin, set()).add(node)
             (self.stem if term.stem else self.word)[node] = k
             if term.fuzzy > 0:
                 self.fuzzy.update(path)
@@ -84,25 +94,31 @@ class Matcher:
 
     def _closed(self, at: set[tuple[int, int]]) -> Hashable:
         """With the nodes reached by leaving out a letter. Edits only lead along terms that allow them."""
-        skipped = {(to, 1) for node, edits in at if not edits and node >= 0 for to in self.child[node].values() if to in self.fuzzy}
+        skipped = {(to, 1) for node, edits in at if not edits and node >= 0 for to in self.onward.get(node, ())}
         whole = {node for node, edits in at if not edits}
         return frozenset(x for x in at | skipped if not x[1] or x[0] not in whole) or None
 
     def _step(self, state: frozenset[tuple[int, int]], byte: int) -> Hashable:
-        """Negative nodes stand for a stem that was found: whatever follows, it stays."""
-        after = set()
+        """Negative nodes stand for a stem that was found: whatever follows, it stays.
+
+        Edits begin with a character's first byte. With 2 for ``edits``, the rest of that character is passed over.
+        """
+        after, inside, edited = set(), 0x80 <= byte < 0xC0, 2 if byte >= 0xC0 else 1
         for node, edits in state:
             if node < 0:
                 after.add((node, 0))
                 continue
+            if inside and edits == 2:
+                after.add((node, 2))
+                continue
             if (to := self.child[node].get(byte)) is not None and (not edits or to in self.fuzzy):
-                after.add((to, edits))
+                after.add((to, min(edits, 1)))
                 if not edits and to in self.stem:
                     after.add((-1 - self.stem[to], 0))
-            if not edits:
-                after |= {(to, 1) for to in self.child[node].values() if to in self.fuzzy}
+            if not edits and not inside:
+                after |= {(to, edited) for to in self.onward.get(node, ())}
                 if node in self.fuzzy:
-                    after.add((node, 1))
+                    after.add((node, edited))
         return self._closed(after)
 
     def _best(self, state: Hashable) -> tuple[int, bool] | None:
@@ -193,7 +209,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     ratio = {t: _ratio(n, clean.get(t, 0), all_toxic, all_clean) for t, n in toxic.items()}
     weight = {t: math.log((n + 0.5) / (all_toxic + 1) / ((clean.get(t, 0) + 0.5) / (all_clean + 1))) for t, n in toxic.items()}
     least = LEAST_RATIO + 2 * math.log(max(1, len(toxic)))
-    good = [t for t in toxic if ratio[t] >= least and weight[t] > math.log(5 * all_clean / all_toxic)]
+    common = math.log(5 * all_clean / all_toxic)
+    good = [t for t in toxic if ratio[t] >= least and weight[t] > common]
     chosen: list[Term] = []
     stems: list[str] = []
     for t in sorted((t for t in good if t[-1] == "*"), key=lambda t: (-ratio[t], -len(t), t)):
@@ -207,7 +224,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
             fuzzy = max(0.0, weight[t] - MISSPELLED) if len(t) >= FUZZY_LENGTH else 0.0
             chosen.append(Term(t, False, weight[t], fuzzy))
     chosen = sorted(chosen, key=lambda x: (-ratio[x.text + "*" * x.stem], x.text))[:most_terms]
-    return _checked(sample, chosen, all_toxic, all_clean)
+    learned = {x.text: x for x in chosen if x.stem}
+    forms = [
+        Term(x.text, False, x.weight, weight[t] - MISSPELLED, t)
+        for t in sorted(toxic)
+        if t[-1] != "*" and len(t) >= FUZZY_LENGTH and weight[t] > max(MISSPELLED, common)
+        for k in STEMS
+        if (x := learned.get(t[:k])) and k <= len(t)
+    ]
+    return _checked(sample, chosen + forms, all_toxic, all_clean)
 
 
 def _checked(sample: DataFrame, terms: list[Term], all_toxic: int, all_clean: int) -> Lexicon:
@@ -238,13 +263,13 @@ def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         terms, prior, without = shared.value
         matcher = Matcher(terms)
         for batch in sliced(batches):
-            found: dict[int, dict[int, float]] = {}
+            found: dict[int, dict[str, float]] = {}
             for row, term, misspelled, quoted in matcher.find(batch.column("text")):
                 weight = (terms[term].fuzzy if misspelled else terms[term].weight) * (QUOTED if quoted else 1)
                 own = found.setdefault(row, {})
-                own[term] = max(own.get(term, 0.0), weight)
+                own[terms[term].text] = max(own.get(terms[term].text, 0.0), weight)
             scores = [without if row not in found else max(without, 1 / (1 + math.exp(-prior - sum(found[row].values())))) for row in range(batch.num_rows)]
-            names = [sorted(terms[k].text for k in found.get(row, ())) for row in range(batch.num_rows)]
+            names = [sorted(found.get(row, ())) for row in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(names, pa.list_(pa.string()))], [*batch.schema.names, "score", "terms"])
 
     return docs.mapInArrow(score, docs.withColumns({"score": F.lit(0.0), "terms": F.array(F.lit(""))}).schema)

@@ -58,3 +58,20 @@ def test_without_labels_nothing_is_toxic(spark):
     lexicon = learn_lexicon(docs, spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, toxic int"))
     assert [r.score for r in toxicity(docs, lexicon).collect()] == [0.0]
     assert toxicity(docs.limit(0), Lexicon(TERMS, -2.0, 0.1)).count() == 0
+
+
+def test_an_edit_is_a_whole_character():
+    terms = [Term("drabilo", False, 7.0, 4.0), Term("grébnik", False, 7.0, 4.0)]
+    forms = ["drábilo", "drab語ilo", "grebnik", "grbnik", "grèbnik", "grébnik", "grébnîk", "grébni", "drábíló", "grebnîk"]
+    found = {forms[row]: misspelled for row, _, misspelled, _ in Matcher(terms).find(pa.array(forms))}
+    assert found == {form: form != "grébnik" for form in forms[:8]}
+
+
+def test_misspelled_words_of_a_learned_stem_are_found(spark):
+    pick = random.Random(9)
+    rows = [(k, " ".join([f"{pick.randrange(300)}word" for _ in range(30)] + ["vexil" + "abcdefgh"[k // 5 % 8] + "on"] * (k % 5 == 0)), int(k % 5 == 0)) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    lexicon = learn_lexicon(docs, docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "a wexilaon"), (2, "a véxilbon vexilbon"), (3, "a wéxilaon")], "doc_id bigint, text string")
+    found = {r.doc_id: (r.terms, r.score) for r in toxicity(new, lexicon).collect()}
+    assert [found[k][0] for k in (1, 2, 3)] == [["vexil"], ["vexil"], []] and found[3][1] < found[1][1] < found[2][1]
