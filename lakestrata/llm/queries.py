@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from lakestrata.llm.decontamination import benchmark_overlap
 from lakestrata.llm.dialogues import perspectives
+from lakestrata.llm.fill_middle import fill_in_middle, framed
 from lakestrata.llm.near_duplicates import near_duplicates
 from lakestrata.llm.pieces import encode_and_decode, ids_digest
 from lakestrata.llm.pseudonyms import pseudonymise
 from lakestrata.llm.reputation import Rule, judge_urls
 from lakestrata.llm.scoring import score_texts
+from lakestrata.llm.secrets import find_secrets
+from lakestrata.llm.spelling import count_words, spelling_variants
 from lakestrata.llm.syncmers import edited_fingerprints
 from lakestrata.llm.token_counts import count_tokens
 from lakestrata.llm.toxicity import learn_lexicon, toxicity
@@ -103,3 +106,31 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in each document, how many of each kind, and a digest of those that follow a fixed pattern."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = find_secrets(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    patterned = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(patterned), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with their more frequent neighbours, where one word in 97 has lost a letter."""
+    return spelling_variants(count_words(spark.read.parquet(f"{folder}/documents.parquet"), drop_letter_one_in=97))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """A fill-in-the-middle example from each document, as digests."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return fill_in_middle(framed(docs), seed=42).drop("output")
