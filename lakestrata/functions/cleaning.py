@@ -25,9 +25,10 @@ UNIT_KEEP = "[^0-9.]"
 # Characters removed from brand keys: anything that is not an ASCII letter or digit.
 ALNUM_DROP = "[^A-Za-z0-9]"
 
-# Exact money arithmetic: amounts and percentages are parsed to these decimals.
-MONEY = "decimal(20,4)"
-PERCENT = "decimal(10,4)"
+# Exact money arithmetic: the decimals of amounts, quantity times price, and percentages.
+# The first three hold nearly all numbers, the others those with up to ten decimals.
+COMMON = MONEY, GROSS, PERCENT = "decimal(20,4)", "decimal(22,4)", "decimal(10,4)"
+FINE = "decimal(18,10)", "decimal(19,10)", "decimal(13,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -137,21 +138,29 @@ def percent_to_fraction(c: Column | str, dtype: str = "double") -> Column:
     return fraction_from_percent_text(percent_text(c), dtype)
 
 
+def _exact_total(quantity: Column, price_text: Column, percent_text_: Column, tax_text: Column, types: tuple[str, str, str]) -> Column:
+    """The exact line total rounded to cents, or NULL where a number does not fit ``types``."""
+    money, gross_type, percent = types
+    discount = percent_text_.try_cast(percent) * F.lit(0.01).cast("decimal(2,2)")
+    gross = (quantity.cast("decimal(10,0)") * price_text.try_cast(money)).try_cast(gross_type)
+    total = F.round(gross * (F.lit(1) - discount) + tax_text.try_cast(money), 2).cast("decimal(38,2)")
+    return F.when(_fits(price_text, money) & _fits(percent_text_, percent) & _fits(tax_text, money), total)
+
+
+def rough_line_total(quantity: Column, price_text: Column, percent_text_: Column, tax_text: Column) -> Column:
+    """The line total as a DOUBLE, for numbers beyond every DECIMAL type."""
+    fraction = percent_text_.try_cast("double") / 100
+    return F.round(quantity * price_text.try_cast("double") * (1 - fraction) + tax_text.try_cast("double"), 2)
+
+
 def line_total_from_texts(quantity: Column, price_text: Column, percent_text_: Column, tax_text: Column) -> Column:
     """Line total from an integer quantity and cleaned price, percent and tax texts.
 
-    Exact where the DECIMAL types hold the texts' numbers; larger numbers and
-    those with more decimals are multiplied as doubles, so none is lost.
+    Exact for numbers with up to ten decimals; larger numbers and finer ones are
+    multiplied as doubles. NULL from 10**36 on, which ``rough_line_total`` still gives.
     """
-    price = price_text.try_cast(MONEY)
-    tax = tax_text.try_cast(MONEY)
-    discount = fraction_from_percent_text(percent_text_, "decimal")
-    gross = (quantity.cast("decimal(10,0)") * price).try_cast("decimal(22,4)")
-    exact = F.round(gross * (F.lit(1) - discount) + tax, 2).cast("decimal(38,2)")
-    fits = _fits(price_text, MONEY) & _fits(percent_text_, PERCENT) & _fits(tax_text, MONEY) & gross.isNotNull()
-    fraction = percent_text_.try_cast("double") / 100
-    rough = quantity * price_text.try_cast("double") * (1 - fraction) + tax_text.try_cast("double")
-    return F.when(fits, exact).otherwise(F.round(rough, 2).try_cast("decimal(38,2)"))
+    texts = (quantity, price_text, percent_text_, tax_text)
+    return F.coalesce(_exact_total(*texts, COMMON), _exact_total(*texts, FINE), rough_line_total(*texts).try_cast("decimal(38,2)"))
 
 
 def line_total(quantity: Column, unit_price_text: Column, discount_text: Column, tax_text: Column) -> Column:

@@ -23,14 +23,11 @@ from lakestrata.operators.quality import expect_warn
 from lakestrata.operators.staging import stored
 from lakestrata.plans import access, audit, catalogue, customers, gold, orders, recommendations, reports, silver, taxi, withdrawal
 from lakestrata.session import scratch_dir
-from lakestrata.sources.exports import read_csv_snapshot, read_export, write_header_csv
+from lakestrata.sources.exports import read_export, write_header_csv
 from lakestrata.sources.tables import TableStore
 
-# Columns of silver order lines as listed by the snapshot and incremental views.
-SILVER_VIEW_COLUMNS = [
-    "order_id", "item_seq", "order_date", "customer_id", "product_id", "quantity", "unit_price", "discount_pct",
-    "tax_amount", "line_total", "channel", "brand_name", "category_name", "landing_file",
-]
+# Up to when the loads count as earlier ones where a job tells earlier from later loads.
+EARLIER_LOADS = dt.datetime(2025, 10, 1)
 RAW_LINE_OUTPUT = [
     "order_id", "item_seq", "dt", "customer_id", "product_id", "quantity", "unit_price", "discount_pct", "tax_amount",
     "channel", "landing_file", "landed_at",
@@ -149,11 +146,10 @@ def order_items_quarantine(spark: SparkSession, export_dir: str) -> DataFrame:
     return store.read("silver", "order_items_quarantine")
 
 
-def snapshot_as_of(spark: SparkSession, export_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Silver order lines as they stood after the loads that arrived by ``cutoff`` (default: the middle load)."""
+def snapshot_as_of(spark: SparkSession, export_dir: str, cutoff: dt.datetime = EARLIER_LOADS) -> DataFrame:
+    """Silver order lines as they stood after the loads that arrived by ``cutoff``."""
     raw = raw_table(spark, export_dir, "order_items_raw")
-    cutoff = middle_load_time(raw) if cutoff is None else cutoff
-    return silver_lines(spark, export_dir, raw.filter(F.col("landed_at") <= ntz_literal(cutoff))).select(*SILVER_VIEW_COLUMNS)
+    return silver_lines(spark, export_dir, raw.filter(F.col("landed_at") <= ntz_literal(cutoff)))
 
 
 def enrichment_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -198,15 +194,14 @@ def brand_code_collisions(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def customer_import_filter(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Export customers referenced by any order line as header CSV; report kept and total rows."""
+    """Store the customers referenced by any order line, export them as header CSV, and report kept and total rows."""
     registered = raw_table(spark, export_dir, "customers_raw")
-    kept = referenced_rows(registered, raw_table(spark, export_dir, "order_items_raw"), "customer_id")
-    out = scratch_dir(spark, "customer_import") + "/customers.csv"
-    write_header_csv(kept, out)
-    exported = read_csv_snapshot(spark, out)
-    counts = exported.agg(F.count(F.lit(1)).alias("kept")).first()["kept"], registered.count()
-    print(f"kept {counts[0]} of {counts[1]} customer rows")
-    return exported
+    store = new_store(spark, "customer_import")
+    store.overwrite(referenced_rows(registered, raw_table(spark, export_dir, "order_items_raw"), "customer_id"), "silver", "known_customers")
+    kept = store.read("silver", "known_customers")
+    write_header_csv(kept, scratch_dir(spark, "customer_import") + "/customers.csv")
+    print(f"kept {kept.count()} of {registered.count()} customer rows")
+    return kept
 
 
 def revision_impact_by_file(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -231,25 +226,25 @@ def category_revenue_totals(spark: SparkSession, export_dir: str) -> DataFrame:
     return gold.category_totals(gold_table(spark, export_dir))
 
 
-def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_refresh: dt.datetime | None = None) -> DataFrame:
-    """Refresh gold for the days touched by loads after ``previous_refresh`` (default: the middle load).
+def gold_refresh_touched_days(spark: SparkSession, export_dir: str, previous_refresh: dt.datetime = EARLIER_LOADS) -> DataFrame:
+    """Refresh gold for the days touched by loads after ``previous_refresh``.
 
     The run first builds silver and gold from the earlier loads, then merges
     the later loads into silver and recomputes only the order dates they
-    touch. Returns the stored gold rows of those days.
+    touch, also those that a corrected line has left. Returns the stored gold rows of these days.
     """
     raw = raw_table(spark, export_dir, "order_items_raw")
-    cutoff = middle_load_time(raw) if previous_refresh is None else previous_refresh
     dims = silver_dimensions(spark, export_dir)
     dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
     store = new_store(spark, "gold_touched")
-    earlier, later = raw.filter(F.col("landed_at") <= ntz_literal(cutoff)), raw.filter(~(F.col("landed_at") <= ntz_literal(cutoff)))
+    before = F.col("landed_at") <= ntz_literal(previous_refresh)
+    earlier, later = raw.filter(before), raw.filter(~before)
     silver.upsert_silver_lines(store, silver.silver_order_lines(earlier, *dims))
     gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates)
-    touched = [r[0] for r in silver.kept_lines(silver.parse_order_lines(later)).select("order_date").distinct().collect()]
-    rewritten = silver.upsert_silver_lines(store, silver.silver_order_lines(later, *dims)) or []
-    # Days a corrected line left must be recomputed too, so gold stays equal to its definition.
-    gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates, list(set(touched) | set(rewritten)))
+    landed = [r[0] for r in silver.kept_lines(silver.parse_order_lines(later)).select("order_date").distinct().collect()]
+    rewritten = silver.upsert_silver_lines(store, silver.silver_order_lines(later, *dims))
+    touched = list({*landed, *rewritten})
+    gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates, touched)
     return store.read(*gold.GOLD_TABLE).filter(silver.partition_in("order_date", touched)).select(*gold.GOLD_COLUMNS)
 
 

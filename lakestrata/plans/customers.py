@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestrata.plans.gold import CENTS, exact_sum
+from lakestrata.plans.gold import exact_sum
 
 PROFILE_TABLE = ("gold", "gold_customer_profile")
 
@@ -36,10 +36,10 @@ def customer_profile(silver_lines: DataFrame, customers: DataFrame) -> DataFrame
     per_category = (
         lines.filter(F.col("category_name").isNotNull())
         .groupBy("customer_id", "category_name")
-        .agg(F.sum(F.col("line_total").cast(CENTS)).alias("spent"))
+        .agg(exact_sum("line_total").alias("spent"))
     )
     favourite = per_category.groupBy("customer_id").agg(
-        F.min_by("category_name", F.struct(-F.coalesce("spent", F.lit(0)), "category_name")).alias("top_category")
+        F.min_by("category_name", F.struct(-F.coalesce("spent", F.lit(0.0)), "category_name")).alias("top_category")
     )
     known = latest_customers(customers.filter(F.col("customer_id").isNotNull()))
     none = F.lit(0)

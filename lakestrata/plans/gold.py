@@ -17,8 +17,8 @@ GOLD_KEYS = ["order_date", "day_name", "quarter", "year", "category_name", "bran
 GOLD_COLUMNS = GOLD_KEYS + ["revenue", "line_items", "orders"]
 GOLD_TABLE = ("gold", "gold_daily_category_revenue")
 
-# Cents are exact in this decimal; sums of it widen automatically.
-CENTS = "decimal(18,2)"
+# Cents are exact in this decimal.
+CENTS = "decimal(38,2)"
 # Any amount written with up to ten decimals is exact in this decimal.
 AMOUNT = "decimal(38,10)"
 
@@ -28,8 +28,11 @@ def exact_sum(col: str, dtype: str = CENTS) -> Column:
 
     Binary doubles summed in a different order can differ in the last bit,
     which would break ties between equal totals; the decimal sum cannot.
+    Only where an amount or the sum is too large for DECIMAL are doubles summed.
     """
-    return F.sum(F.col(col).cast(dtype)).cast("double")
+    amount = F.col(col).try_cast(dtype)
+    exact = F.when(F.count(amount) == F.count(F.col(col)), F.try_sum(amount))
+    return F.coalesce(exact.cast("double"), F.sum(F.col(col).cast("double")))
 
 
 def daily_category_revenue(silver_lines: DataFrame, silver_dates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from lakestrata.operators.dedup import keep_first
 from lakestrata.operators.merge import key_conflicts
 from lakestrata.operators.quality import defect_profile, expect_drop, load_report
 from lakestrata.operators.ranking import global_rank
-from lakestrata.plans.gold import exact_sum
+from lakestrata.plans.gold import CENTS, exact_sum
 from lakestrata.plans.silver import ORDER_KEY, RAW_LINE_COLUMNS, parsed_numeric, reject_reason, version_order, week_rule
 
 
@@ -150,10 +150,10 @@ def revision_impact_by_file(parsed_lines: DataFrame) -> DataFrame:
     w = Window.partitionBy(*ORDER_KEY).orderBy(F.col("landed_at").asc_nulls_first(), F.col("landing_file").asc_nulls_first())
     revised = per_load.select(
         "landing_file",
-        (F.col("line_total").cast("decimal(18,2)") - F.lag(F.col("line_total").cast("decimal(18,2)")).over(w)).alias("delta"),
+        F.try_subtract(F.col("line_total").try_cast(CENTS), F.lag(F.col("line_total").try_cast(CENTS)).over(w)).alias("delta"),
         F.lag("landing_file").over(w).isNotNull().alias("revises"),
     ).filter("revises")
     return revised.groupBy("landing_file").agg(
         F.count(F.lit(1)).alias("revised_lines"),
-        F.sum("delta").cast("double").alias("revenue_delta"),
+        F.try_sum("delta").cast("double").alias("revenue_delta"),
     )

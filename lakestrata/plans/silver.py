@@ -36,7 +36,7 @@ from lakestrata.functions import (
     trim_text,
     try_cast_int,
 )
-from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_text, line_total_from_texts, numeric_text, percent_text
+from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_text, line_total_from_texts, numeric_text, percent_text, rough_line_total
 from lakestrata.operators.dedup import asc_nulls_last, keep_first, keep_least
 from lakestrata.operators.merge import upsert_latest
 from lakestrata.operators.quality import first_failure
@@ -175,7 +175,8 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
             ("tax_amount", F.col("_tax").isNull()),
         ]
     )
-    total = line_total_from_texts(F.col("_quantity"), F.col("_price_text"), F.col("_pct_text"), F.col("_tax_text"))
+    amounts = (F.col("_quantity"), F.col("_price_text"), F.col("_pct_text"), F.col("_tax_text"))
+    total = F.coalesce(line_total_from_texts(*amounts).cast("double"), rough_line_total(*amounts))
     return typed.select(
         "order_id",
         "item_seq",
@@ -187,7 +188,7 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
         F.col("_unit_price").alias("unit_price"),
         F.col("_discount").alias("discount_pct"),
         F.col("_tax").alias("tax_amount"),
-        total.cast("double").alias("line_total"),
+        total.alias("line_total"),
         "channel",
         "landing_file",
         "landed_at",

@@ -53,8 +53,9 @@ EXPORT_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Options that keep CSV text byte-for-byte: no trimming on write or read, NULL as an
-# empty field and an empty string as a quoted empty field.
+# Options that keep CSV text as it is: no trimming on write or read, NULL as an empty
+# field and an empty string as a quoted empty field. Readers that see no difference
+# between the two, as Spark's, read both as NULL.
 CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -86,3 +86,10 @@ def test_no_number_is_too_large_or_too_fine(spark):
     df = spark.createDataFrame(rows, "q int, p string, d string, t string")
     found = [float(r[0]) for r in df.select(line_total(F.col("q"), F.col("p"), F.col("d"), F.col("t"))).collect()]
     assert found == [pytest.approx(1e17), pytest.approx(2e19), 3.7, 5.03]
+
+
+def test_line_total_is_exact_to_ten_decimals(spark):
+    rows = [(100, "1.00135", "0", "0"), (7, "0.0071428571", "0", "0"), (1, "10.0500000001", "50", "0"), (3, "2.5", "33.3333333333%", "0.0000000001"), (1, "1" + "0" * 40, "0", "0")]
+    df = spark.createDataFrame(rows, "q int, p string, d string, t string")
+    got = [r[0] for r in df.select(line_total(F.col("q"), F.col("p"), F.col("d"), F.col("t"))).collect()]
+    assert got == [Decimal("100.14"), Decimal("0.05"), Decimal("5.03"), Decimal("5.00"), None]

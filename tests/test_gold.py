@@ -48,3 +48,11 @@ def test_result_does_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", original)
     assert few == many
+
+
+def test_no_line_total_is_too_large(spark):
+    lines = spark.createDataFrame([(D1, "c", "b", 1, 99999999999999999.0), (D1, "c", "b", 2, 1.0), (D1, "c", "a", 3, 1e40), (D1, "c", "a", 4, None)], LINES)
+    dates = spark.createDataFrame([], DATES)
+    result = gold.daily_category_revenue(lines, dates)
+    assert {r.brand_name: (r.revenue, r.line_items) for r in result.collect()} == {"b": (1e17, 2), "a": (1e40, 2)}
+    assert gold.category_totals(result).first().revenue == 1e40
