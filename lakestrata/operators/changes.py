@@ -18,13 +18,6 @@ from lakestrata.operators.sequence import with_neighbours
 DELETE = "DELETE"
 
 
-def content_digest(df: DataFrame) -> str:
-    """A text that changes when the rows of ``df`` do; their order does not matter, repeats do."""
-    row = F.xxhash64(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    count, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row.cast("decimal(28,0)")), F.lit(0))).first()
-    return f"{count}:{total}"
-
-
 def latest_change(feed: DataFrame, key: str, seq: str, cols: Sequence[str]) -> DataFrame:
     """The change with the greatest ``seq`` per key, as columns ``key, *cols``.
 

@@ -327,11 +327,28 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
     return touched
 
 
-def refresh_enrichment(store, products: DataFrame, brands: DataFrame, categories: DataFrame, table: tuple[str, str] = SILVER_LINES_TABLE) -> None:
-    """Give the stored silver lines the brands and categories of the current dimensions.
+# What an order line takes from its product.
+ATTACHED = ["brand_code", "category_code", "brand_name", "category_name"]
+
+
+def product_attributes(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
+    """``product_id`` and the ``ATTACHED`` columns that its order lines get, one row per product."""
+    return enrich_lines(products.select("product_id").filter(F.col("product_id").isNotNull()), products, brands, categories).select("product_id", *ATTACHED)
+
+
+def days_with_products(lines: DataFrame, products: DataFrame) -> list:
+    """The order dates, NULL included, on which any of ``products`` (column ``product_id``) was ordered."""
+    return [r[0] for r in lines.select("product_id", "order_date").join(products, on="product_id", how="left_semi").select("order_date").distinct().collect()]
+
+
+def refresh_enrichment(
+    store, products: DataFrame, brands: DataFrame, categories: DataFrame, days: list, table: tuple[str, str] = SILVER_LINES_TABLE,
+) -> None:
+    """Give the stored silver lines of ``days`` the brands and categories of the current dimensions.
 
     Needed after a corrected product, brand or category export, since stored
-    lines carry the names they were enriched with. The table is rewritten as a new version.
+    lines carry the names they were enriched with. Other days stay as they are.
     """
-    attached = ["brand_code", "category_code", "brand_name", "category_name"]
-    store.rewrite(*table, lambda lines: enrich_lines(lines.drop(*attached), products, brands, categories).select(*SILVER_LINE_COLUMNS))
+    stored = store.read(*table)
+    lines = stored.filter(partition_in("order_date", days)).drop(*ATTACHED)
+    store.replace_partitions(enrich_lines(lines, products, brands, categories).select(*stored.columns), *table, days)

@@ -16,34 +16,42 @@ from lakestrata.plans import gold, silver
 
 BRONZE_LINES = ("bronze", "bronze_order_items")
 WITHDRAWN_FILES = ("bronze", "withdrawn_files")
-PENDING_DAYS = ("gold", "days_to_correct")
+
+
+def without_withdrawn(store, lines: DataFrame) -> DataFrame:
+    """``lines``, a table or a stream, except those of withdrawn files."""
+    if not store.exists(*WITHDRAWN_FILES):
+        return lines
+    return lines.join(store.read(*WITHDRAWN_FILES), on="landing_file", how="left_anti").select(*lines.columns)
 
 
 def append_landed_lines(store, lines: DataFrame) -> None:
     """Append landed lines to the bronze table, except those of withdrawn files."""
-    if store.exists(*WITHDRAWN_FILES):
-        lines = lines.join(store.read(*WITHDRAWN_FILES), on="landing_file", how="left_anti").select(*lines.columns)
-    store.append(lines, *BRONZE_LINES)
+    store.append(without_withdrawn(store, lines), *BRONZE_LINES)
+
 
+def withdraw_files(
+    store, files: DataFrame, dimensions: tuple[DataFrame, DataFrame, DataFrame], dates: DataFrame, bronze: DataFrame | None = None,
+) -> None:
+    """Withdraw the landing files named in ``files`` (column ``landing_file``) and correct silver and gold.
 
-def withdraw_files(store, files: DataFrame, dimensions: tuple[DataFrame, DataFrame, DataFrame], dates: DataFrame) -> None:
-    """Withdraw the landing files named in ``files`` (column ``landing_file``) and correct silver and gold."""
-    spark = store.spark
+    ``bronze`` holds all landed lines where they are kept elsewhere than in the bronze table,
+    which is otherwise rewritten without those files.
+    """
     if store.exists(*WITHDRAWN_FILES):
         files = files.select("landing_file").union(store.read(*WITHDRAWN_FILES))
     store.overwrite(files.select("landing_file").filter(F.col("landing_file").isNotNull()).distinct(), *WITHDRAWN_FILES)
     withdrawn = store.read(*WITHDRAWN_FILES)
-    store.rewrite(*BRONZE_LINES, lambda lines: lines.join(withdrawn, on="landing_file", how="left_anti").select(*lines.columns))
+    if bronze is None:
+        store.rewrite(*BRONZE_LINES, lambda lines: without_withdrawn(store, lines))
+        bronze = store.read(*BRONZE_LINES)
 
     stored = store.read(*silver.SILVER_LINES_TABLE)
     lost = store.stage(stored.join(withdrawn, on="landing_file", how="left_semi").select(*silver.ORDER_KEY, "order_date"), "silver", "lost_lines")
-    remaining = store.read(*BRONZE_LINES).join(lost, on=silver.ORDER_KEY, how="left_semi")
+    remaining = without_withdrawn(store, bronze).join(lost, on=silver.ORDER_KEY, how="left_semi")
     restored = store.stage(silver.silver_order_lines(remaining, *dimensions), "silver", "restored_lines")
-    days = lost.select("order_date").union(restored.select("order_date"))
-    if store.exists(*PENDING_DAYS):
-        days = days.union(store.read(*PENDING_DAYS))
-    store.overwrite(days.distinct(), *PENDING_DAYS)
-    touched = [r[0] for r in store.read(*PENDING_DAYS).collect()]
+    gold.note_days(store, [r[0] for r in lost.select("order_date").union(restored.select("order_date")).distinct().collect()])
+    touched = gold.noted_days(store)
     if not touched:
         return
     valid = stored.filter(silver.partition_in("order_date", touched)).join(withdrawn, on="landing_file", how="left_anti")
@@ -51,4 +59,4 @@ def withdraw_files(store, files: DataFrame, dimensions: tuple[DataFrame, DataFra
     valid = valid.join(restored, on=silver.ORDER_KEY, how="left_anti")
     store.replace_partitions(valid.select(*stored.columns).union(restored.select(*stored.columns)), *silver.SILVER_LINES_TABLE, touched)
     gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates, touched)
-    store.overwrite(spark.createDataFrame([], "order_date date"), *PENDING_DAYS)
+    gold.forget_days(store)
