@@ -21,7 +21,7 @@ from lakestrata.operators.joins import referenced_rows
 from lakestrata.operators.policies import column_mask
 from lakestrata.operators.quality import expect_warn
 from lakestrata.operators.staging import stored
-from lakestrata.plans import access, audit, catalogue, customers, gold, orders, recommendations, reports, silver, taxi, withdrawal
+from lakestrata.plans import access, audit, catalogue, cohorts, customers, gold, levels, orders, reach, recommendations, recovery, reports, silver, taxi, withdrawal
 from lakestrata.session import scratch_dir
 from lakestrata.sources.exports import read_export, write_header_csv
 from lakestrata.sources.tables import TableStore
@@ -280,6 +280,38 @@ def withdraw_landing_files(spark: SparkSession, export_dir: str, name_ending: st
     return store.read(*gold.GOLD_TABLE).select(*gold.GOLD_COLUMNS)
 
 
+def rejected_lines_recovery(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Build silver, quarantine and gold, then recover the lines whose quantity is a word; returns silver with the recovered lines marked."""
+    store = new_store(spark, "recovery")
+    raw = raw_table(spark, export_dir, "order_items_raw")
+    dims = silver_dimensions(spark, export_dir)
+    dates = silver.silver_date(raw_table(spark, export_dir, "dates_raw"))
+    silver.upsert_silver_lines(store, silver.silver_order_lines(raw, *dims))
+    store.overwrite(silver.quarantine(raw), *recovery.QUARANTINE)
+    gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates)
+    repaired, remaining = recovery.recover_lines(store, raw, dims, dates)
+    print(f"repaired {repaired} rejected order lines, {remaining} remain")
+    return recovery.silver_with_recovered(store)
+
+
+def category_reach(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store daily figures per category, then answer weeks, months and the whole time from them."""
+    store = new_store(spark, "category_reach")
+    store.overwrite(reach.daily_reach(silver_lines(spark, export_dir)), *reach.DAILY_REACH)
+    return reach.category_reach(store.read(*reach.DAILY_REACH))
+
+
+def customer_retention_cohorts(spark: SparkSession, export_dir: str) -> DataFrame:
+    return cohorts.retention_cohorts(silver.unenriched_lines(raw_table(spark, export_dir, "order_items_raw")))
+
+
+def revenue_level_shifts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Days on which a category's daily revenue moved to a new level, from stored silver lines."""
+    store = new_store(spark, "revenue_levels")
+    store.overwrite(silver_lines(spark, export_dir), *silver.SILVER_LINES_TABLE, partition_by=["order_date"])
+    return levels.revenue_level_shifts(store.read(*silver.SILVER_LINES_TABLE))
+
+
 # -- reader views ------------------------------------------------------------------
 def channel_row_filter(spark: SparkSession, export_dir: str, is_admin: bool = False) -> DataFrame:
     lines = raw_table(spark, export_dir, "order_items_raw").select(*RAW_LINE_OUTPUT)
@@ -359,6 +391,10 @@ def taxi_zone_fares(spark: SparkSession, export_dir: str) -> DataFrame:
     return store.read(*taxi.ZONE_FARES)
 
 
+def taxi_peak_trips(spark: SparkSession, export_dir: str) -> DataFrame:
+    return taxi.peak_trips(raw_table(spark, export_dir, "taxi_trips"))
+
+
 def taxi_preview(spark: SparkSession, export_dir: str) -> DataFrame:
     """Copy the trips into a fresh namespace, open it and show the five least trips.
 

@@ -56,3 +56,23 @@ def with_neighbours(
             from_after = (F.col("_pos") == F.col("_run")) & F.col("_after.k").eqNullSafe(F.col(key))
             out.append(F.when(from_after, F.col(f"_after.{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}"))
     return joined.select(*df.columns, *out)
+
+
+def with_running_total(df: DataFrame, key: str, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``key`` up to this one, in ascending ``order``.
+
+    ``order`` must be unique within a key; NULL is a key like any other. A key that spans several
+    ranges takes over its total from the ranges before, read from a table of at most one row per range.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), F.col(order).asc_nulls_first())
+    # Stored, since both uses below must see the same sampled range bounds.
+    ranged = stored(ranged.withColumn("_range", F.spark_partition_id()))
+    parts = ranged.groupBy("_range", key).agg(F.sum(value).alias("_part"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("_range", F.struct(F.col(key).alias("k")).alias("_key"), F.sum("_part").over(before).alias("_carried")).filter("_carried IS NOT NULL")
+    local = Window.partitionBy("_range", key).orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(value).over(local)
+    joined = ranged.withColumn("_total", total).join(F.broadcast(carried), on="_range", how="left")
+    continued = F.when(F.col("_key.k").eqNullSafe(F.col(key)), F.col("_carried"))
+    return joined.select(*df.columns, (F.col("_total") + F.coalesce(continued, F.lit(0))).alias(name))

@@ -16,8 +16,6 @@ from lakestrata.plans.silver import partition_in
 GOLD_KEYS = ["order_date", "day_name", "quarter", "year", "category_name", "brand_name"]
 GOLD_COLUMNS = GOLD_KEYS + ["revenue", "line_items", "orders"]
 GOLD_TABLE = ("gold", "gold_daily_category_revenue")
-# Order dates whose silver lines are about to change, noted until gold has been corrected.
-DAYS_TO_CORRECT = ("gold", "days_to_correct")
 
 # Cents are exact in this decimal.
 CENTS = "decimal(38,2)"
@@ -81,18 +79,3 @@ def refresh_gold(store, silver_lines: DataFrame, silver_dates: DataFrame, touche
         return
     recomputed = daily_category_revenue(silver_lines.filter(partition_in("order_date", touched_dates)), silver_dates)
     store.replace_partitions(recomputed.select(*store.read(layer, name).columns), layer, name, touched_dates)
-
-
-def note_days(store, days: list) -> None:
-    """Note order dates that gold must correct, before silver changes, so a run that stops halfway is completed by the next."""
-    store.overwrite(store.spark.createDataFrame([(d,) for d in {*days, *noted_days(store)}], "order_date date"), *DAYS_TO_CORRECT)
-
-
-def noted_days(store) -> list:
-    return [r[0] for r in store.read(*DAYS_TO_CORRECT).collect()] if store.exists(*DAYS_TO_CORRECT) else []
-
-
-def forget_days(store) -> None:
-    """Called once gold has been corrected for all noted days."""
-    if noted_days(store):
-        store.overwrite(store.spark.createDataFrame([], "order_date date"), *DAYS_TO_CORRECT)

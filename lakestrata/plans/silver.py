@@ -40,6 +40,7 @@ from lakestrata.functions.cleaning import fraction_from_percent_text, int_from_t
 from lakestrata.operators.dedup import asc_nulls_last, keep_first, keep_least
 from lakestrata.operators.merge import upsert_latest
 from lakestrata.operators.quality import first_failure
+from lakestrata.plans.corrections import note_days
 
 ORDER_KEY = ["order_id", "item_seq"]
 # Raw text columns of an order line, in source order; they break ties between versions.
@@ -127,34 +128,35 @@ def enriching_dimensions(products: DataFrame, brands: DataFrame, categories: Dat
 
 
 # -- fact ----------------------------------------------------------------------
-def parsed_numeric() -> dict[str, Column]:
-    """Parse expression of each required numeric column of a raw order line."""
+def parsed_numeric(quantity: str = "quantity") -> dict[str, Column]:
+    """Parse expression of each required numeric column of a raw order line; ``quantity`` names the column of quantities."""
     return {
-        "quantity": try_cast_int("quantity"),
+        "quantity": try_cast_int(quantity),
         "unit_price": clean_numeric("unit_price"),
         "discount_pct": percent_to_fraction("discount_pct"),
         "tax_amount": clean_numeric("tax_amount"),
     }
 
 
-def reject_reason() -> Column:
+def reject_reason(quantity: str = "quantity") -> Column:
     """First reason a raw order line is rejected: key, quantity, unit_price, discount_pct, tax_amount."""
-    parsed = parsed_numeric()
+    parsed = parsed_numeric(quantity)
     key_missing = F.col("order_id").isNull() | F.col("item_seq").isNull()
     return first_failure([("key", key_missing)] + [(c, parsed[c].isNull()) for c in REQUIRED_NUMERIC])
 
 
-def parse_order_lines(raw: DataFrame) -> DataFrame:
+def parse_order_lines(raw: DataFrame, quantity: str = "quantity") -> DataFrame:
     """Typed order lines with their reject reason; raw texts are kept as ``raw_*`` for tie-breaks.
 
-    ``raw`` needs the order-line columns plus ``landing_file`` and ``landed_at``.
+    ``raw`` needs the order-line columns plus ``landing_file`` and ``landed_at``; ``quantity``
+    names the column to read quantities from, where they were repaired.
     The numeric texts are cleaned in a first projection and parsed in a
     second, so each regular expression runs once per value although its
     result feeds both the typed column and the exact line total.
     """
     texts = raw.select(
         "*",
-        F.trim("quantity").alias("_qty_text"),
+        F.trim(quantity).alias("_qty_text"),
         numeric_text("unit_price").alias("_price_text"),
         percent_text("discount_pct").alias("_pct_text"),
         numeric_text("tax_amount").alias("_tax_text"),
@@ -327,6 +329,20 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
     return touched
 
 
+def replace_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER_LINES_TABLE) -> None:
+    """Put ``lines`` in place of the stored lines with the same keys, and correct gold's days later.
+
+    The order dates involved are noted for the gold refresh before anything changes. ``lines`` must be stored.
+    """
+    stored = store.read(*table)
+    moved_from = stored.select(*ORDER_KEY, "order_date").join(lines.select(*ORDER_KEY), on=ORDER_KEY, how="left_semi")
+    days = [r[0] for r in moved_from.select("order_date").union(lines.select("order_date")).distinct().collect()]
+    if days:
+        note_days(store, days)
+        others = stored.filter(partition_in("order_date", days)).join(lines.select(*ORDER_KEY), on=ORDER_KEY, how="left_anti")
+        store.replace_partitions(others.select(*stored.columns).union(lines.select(*stored.columns)), *table, days)
+
+
 # What an order line takes from its product.
 ATTACHED = ["brand_code", "category_code", "brand_name", "category_name"]
 

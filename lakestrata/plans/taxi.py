@@ -1,4 +1,4 @@
-"""Taxi trips: a stored copy, fares per pickup zip, and a command-line preview.
+"""Taxi trips: a stored copy, fares and busiest moments per pickup zip, and a command-line preview.
 
 Command line::
 
@@ -15,6 +15,8 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.operators.sequence import with_running_total
+from lakestrata.operators.staging import stored
 from lakestrata.plans.gold import AMOUNT, exact_sum
 
 TRIP_COLUMNS = ["pickup_time", "dropoff_time", "trip_distance", "fare_amount", "pickup_zip", "dropoff_zip"]
@@ -36,6 +38,30 @@ def zone_fares(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_zip").agg(exact_sum("fare_amount", AMOUNT).alias("total_fare"))
 
 
+def peak_trips(trips: DataFrame) -> DataFrame:
+    """When most trips of each pickup zip were under way at once, and how many.
+
+    A trip counts from its pickup up to, but not including, its dropoff; trips without a later dropoff
+    are left out. Starts and ends are first summed up per zip and moment, and moments at which as many
+    trips end as start drop out. The running total over the others is the number under way, also for a
+    zip whose trips span many tasks.
+    """
+    valid = trips.filter(F.col("dropoff_time") > F.col("pickup_time"))
+    moments = valid.select(
+        "pickup_zip", F.inline(F.array(*(F.struct(F.col(c).alias("moment"), F.lit(n).alias("change")) for c, n in (("pickup_time", 1), ("dropoff_time", -1)))))
+    )
+    changes = moments.groupBy("pickup_zip", "moment").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+    under_way = stored(with_running_total(changes, "pickup_zip", "moment", "change", "under_way"))
+    peaks = under_way.groupBy("pickup_zip").agg(
+        F.sum("starts").alias("trips"),
+        F.max("under_way").alias("peak_trips"),
+        F.min_by("moment", F.struct((-F.col("under_way")).alias("n"), "moment")).alias("peak_from"),
+    )
+    fewer = under_way.filter("change < 0").select(F.col("pickup_zip").alias("zip"), "moment")
+    later = peaks.join(fewer, F.col("pickup_zip").eqNullSafe(F.col("zip")) & (F.col("moment") > F.col("peak_from")))
+    return later.groupBy("pickup_zip", "trips", "peak_trips", "peak_from").agg(F.min("moment").alias("peak_until"))
+
+
 def preview(trips: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` least trips by all columns in order, NULLs last (a distributed top-n)."""
     return trips.select(*TRIP_COLUMNS).orderBy(*[F.col(c).asc_nulls_last() for c in TRIP_COLUMNS]).limit(n)

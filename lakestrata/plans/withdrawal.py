@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.plans import gold, silver
+from lakestrata.plans.corrections import forget_days, note_days, noted_days
 
 BRONZE_LINES = ("bronze", "bronze_order_items")
 WITHDRAWN_FILES = ("bronze", "withdrawn_files")
@@ -50,8 +51,8 @@ def withdraw_files(
     lost = store.stage(stored.join(withdrawn, on="landing_file", how="left_semi").select(*silver.ORDER_KEY, "order_date"), "silver", "lost_lines")
     remaining = without_withdrawn(store, bronze).join(lost, on=silver.ORDER_KEY, how="left_semi")
     restored = store.stage(silver.silver_order_lines(remaining, *dimensions), "silver", "restored_lines")
-    gold.note_days(store, [r[0] for r in lost.select("order_date").union(restored.select("order_date")).distinct().collect()])
-    touched = gold.noted_days(store)
+    note_days(store, [r[0] for r in lost.select("order_date").union(restored.select("order_date")).distinct().collect()])
+    touched = noted_days(store)
     if not touched:
         return
     valid = stored.filter(silver.partition_in("order_date", touched)).join(withdrawn, on="landing_file", how="left_anti")
@@ -59,4 +60,4 @@ def withdraw_files(
     valid = valid.join(restored, on=silver.ORDER_KEY, how="left_anti")
     store.replace_partitions(valid.select(*stored.columns).union(restored.select(*stored.columns)), *silver.SILVER_LINES_TABLE, touched)
     gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates, touched)
-    gold.forget_days(store)
+    forget_days(store)

@@ -129,3 +129,18 @@ def test_neighbours_split_a_hot_key_across_ranges(spark):
             prev_v = seqs[i - 1][1] if i > 0 else None
             next_v = seqs[i + 1][1] if i + 1 < len(seqs) else None
             assert got[(k, s_)] == (prev_v, next_v), (k, s_)
+
+
+def test_running_total_of_a_key_over_many_ranges(spark):
+    import random
+
+    from lakestrata.operators.sequence import with_running_total
+
+    pick = random.Random(7)
+    rows = [(pick.choice(["hot"] * 8 + [None, "b", "c"]), at, pick.randrange(-5, 9)) for at in pick.sample(range(100_000), 2000)]
+    found = with_running_total(spark.createDataFrame(rows, "k string, at int, n int"), "k", "at", "n", "total", partitions=13).collect()
+    totals = {}
+    for key, at, n in sorted(rows, key=lambda r: r[1]):
+        totals[key, at] = totals.get(key, 0) + n
+        totals[key] = totals[key, at]
+    assert len(found) == len(rows) and all(totals[r.k, r.at] == r.total for r in found)
