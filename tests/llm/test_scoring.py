@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakestrata.llm import scoring
@@ -14,8 +15,8 @@ def tokens(text):
     return [*re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
-@pytest.mark.parametrize("part_words", [1000, 70])
-def test_base_scores_are_exact_and_the_model_is_better(spark, part_words):
+@pytest.mark.parametrize("filter_bytes", [scoring.FILTER_BYTES, 30_000])
+def test_base_scores_are_exact_and_the_model_is_better(spark, filter_bytes):
     # Made-up sentences in which some words follow each other more often than chance has it.
     pick = random.Random(12)
     after = {w: pick.sample(range(200), 4) for w in range(200)}
@@ -31,7 +32,7 @@ def test_base_scores_are_exact_and_the_model_is_better(spark, part_words):
     docs = spark.createDataFrame([(*r, 1.0) for r in rows], "doc_id int, text string, score double")
     counts = Counter(t for k, text in rows if k % 3 for t in tokens(text))
     total, distinct = sum(counts.values()), len(counts)
-    found = score_texts(docs, docs.where("doc_id % 3 > 0"), part_words=part_words).collect()
+    found = score_texts(docs, docs.where("doc_id % 3 > 0"), filter_bytes=filter_bytes, segment_bits=30_000).collect()
     assert len(found) == len(rows)
     texts = dict(rows)
     for r in found:
@@ -63,3 +64,23 @@ def test_words_and_pairs_seen_once_count(spark):
     # Four tokens with the end, all different. Of the other text's pairs only one was seen.
     seen, new = (math.log10((n + scoring.WEIGHT * 2 / 9) / (1 + scoring.WEIGHT)) for n in (1, 0))
     assert found == {1: pytest.approx(4 * seen), 2: pytest.approx(seen + 3 * new)}
+
+
+def sums(docs, rank):
+    """For words of several frequencies, the sum of the probabilities of all tokens after them."""
+    counts = Counter(t for r in docs.select("text").collect() for t in tokens(r.text))
+    vocabulary = sorted((w for w in counts if w), key=lambda w: (counts[w], w))
+    filters = scoring._segments(docs, 3, scoring.FIRST_PROBES)
+    part = scoring._part(filters, 3, 0, 3, scoring.FIRST_PROBES)
+    false = len(counts) * filters.agg({"false_rate": "avg"}).first()[0]
+    out = []
+    for v in (vocabulary[int(k * (len(vocabulary) - 1))] for k in rank):
+        word, pair, first = scoring._tokens(pa.array([v, *(f"{v} {w}" for w in vocabulary)]))
+        log = scoring._log_probabilities(part.word_counts(word), part.levels(pair), first, sum(counts.values()) + len(counts), false)
+        out.append(float((10 ** log[first[:-1] + 1]).sum()))
+    return out
+
+
+def test_probabilities_after_a_word_add_up_to_one(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    assert sums(docs, [0, 0.3, 0.6, 0.9, 0.99, 0.999, 1]) == pytest.approx([1] * 7, abs=0.04)
