@@ -29,7 +29,7 @@ SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _PROBE = "  Two  words, été 中\U0001f44d 123\n\tthe end "
 #: Words whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _NONE = np.iinfo(np.int32).max
 
 
