@@ -36,7 +36,7 @@ from lakestrata.llm.components import stored
 from lakestrata.llm.words import SPACED, flat, hashes, mixed, sliced, words
 
 WEIGHT = 100.0
-FILTER_BYTES = 256 << 20
+FILTER_BYTES = 224 << 20
 #: Bits that a segment of the filter has, about, and bits that a byte of text adds to the filter.
 SEGMENT, _BITS_A_BYTE = 1 << 20, 5
 #: Probes of a pair's first level, up to a gigabyte of text and one more for each doubling, and of its higher levels.
@@ -221,27 +221,29 @@ class Part(NamedTuple):
         found = np.zeros(len(keys), np.int64)
         own, row = self._own(keys)
         if len(self.words):
-            key = np.uint64(1 << 40) * row.astype(np.uint64) | keys[own] & _KEY_MASK
+            key = row.astype(np.uint64) << np.uint64(8 * _KEY_BYTES) | keys[own] & _KEY_MASK
             at = np.minimum(np.searchsorted(self.words, key), len(self.words) - 1)
             found[own] = np.where(self.words[at] == key, self.counts[at], 0)
         return found
 
 
 def _part(filters: DataFrame, segments: int, begin: int, end: int, first_probes: int) -> Part:
-    """The segments from ``begin`` up to ``end``, of which there are at most ``FILTER_BYTES``."""
-    start, size = np.zeros(end - begin, np.int64), np.ones(end - begin, np.uint64)
-    bits, words_, counts, at = [b"\0"], [], [], 1
-    own = filters.where((F.col("segment") >= begin) & (F.col("segment") < end)).select("segment", "size", "bits", "words", "counts")
-    for row in own.coalesce(8).toLocalIterator():
+    """The segments from ``begin`` up to ``end``, which the caller keeps few enough, read one after the other into their places."""
+    own = filters.where((F.col("segment") >= begin) & (F.col("segment") < end))
+    sizes = own.select("segment", "size", F.octet_length("bits").alias("bits"), (F.octet_length("words") / 8).cast("bigint").alias("words")).toArrow()
+    at = sizes.column("segment").to_numpy() - begin
+    size, n_bytes, n_words = np.ones(end - begin, np.uint64), np.ones(end - begin, np.int64), np.zeros(end - begin, np.int64)
+    size[at], n_bytes[at], n_words[at] = (sizes.column(c).to_numpy() for c in ("size", "bits", "words"))
+    start, first_word = np.cumsum(n_bytes) - n_bytes, np.cumsum(n_words) - n_words
+    part = Part(segments, begin, first_probes, np.zeros(int(n_bytes.sum()), np.uint8), start, size, *(np.zeros(int(n_words.sum()), t) for t in (np.uint64, np.int64)))
+    for row in own.select("segment", "bits", "words", "counts").coalesce(16).toLocalIterator():
         k = row.segment - begin
-        start[k], size[k] = at, row.size
-        at += len(row.bits)
-        bits.append(bytes(row.bits))
-        words_.append(np.uint64(k << 40) | np.frombuffer(row.words, np.uint64))
-        counts.append(np.frombuffer(row.counts, np.int64))
-    words_, counts = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((words_, np.uint64), (counts, np.int64)))
-    order = np.argsort(words_)
-    return Part(segments, begin, first_probes, np.frombuffer(b"".join(bits), np.uint8), start, size, words_[order], counts[order])
+        part.bits[start[k] : start[k] + n_bytes[k]] = np.frombuffer(row.bits, np.uint8)
+        here = slice(first_word[k], first_word[k] + n_words[k])
+        # Words are in order within their segment, so they are in order here too.
+        part.words[here] = np.uint64(k << 8 * _KEY_BYTES) | np.frombuffer(row.words, np.uint64)
+        part.counts[here] = np.frombuffer(row.counts, np.int64)
+    return part
 
 
 def _log_probabilities(own: np.ndarray, level: np.ndarray, first: np.ndarray, types: int, false: float) -> np.ndarray:
