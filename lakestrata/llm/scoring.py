@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.llm.components import stored
 from lakestrata.llm.words import SPACED, flat, hashes, mixed, sliced, words
+from lakestrata.session import scratch_dir
 
 WEIGHT = 100.0
 FILTER_BYTES = 224 << 20
@@ -258,6 +259,13 @@ def _log_probabilities(own: np.ndarray, level: np.ndarray, first: np.ndarray, ty
     return np.log10((both + WEIGHT * (own + 1) / (types + 1)) / (before + WEIGHT + np.where(before > 0, false, 0)))
 
 
+def _written(found: DataFrame) -> DataFrame:
+    """``found`` from a compressed table in the session's shared folder; texts and counts take a fraction of a checkpoint."""
+    folder = scratch_dir(found.sparkSession, "scored-texts")
+    found.write.option("compression", "zstd").parquet(folder)
+    return found.sparkSession.read.schema(found.schema).parquet(folder)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER_BYTES, segment_bits: int = SEGMENT) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` for each row of ``docs``.
 
@@ -312,6 +320,6 @@ def score_texts(docs: DataFrame, training: DataFrame, filter_bytes: int = FILTER
                     counts, levels = (pa.array([x[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary()) for x in (own, level))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), text, *map(pa.array, (np.diff(first), n_known, known, score)), counts, levels], batch.schema.names)
 
-        found = (stored(found) if k else found).mapInArrow(add, schema)
+        found = (_written(found) if k else found).mapInArrow(add, schema)
     base = F.col("known") - F.col("n_tokens") * F.lit(float(np.log10(types + 1)))
     return found.select("doc_id", "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), base.alias("base_score"), "score")
