@@ -11,8 +11,10 @@ KEY, SEQ, OP, TIME = "product_id", "seq", "op", "changed_at"
 VALUES = ["list_price", "brand_code"]
 STATE_COLUMNS = [KEY, "list_price", "brand_code", SEQ, TIME]
 CHANGES_TABLE = ("silver", "price_latest_change")
-# Hash buckets of the stored state; a batch rewrites only the buckets it touches.
-STATE_BUCKETS = 64
+# The number of hash buckets of the stored state; a batch rewrites only the buckets it touches.
+BUCKETS_TABLE = ("silver", "price_latest_change_buckets")
+# There are as many buckets as keep each below so many products, 64 at least.
+LEAST_BUCKETS, BUCKET_ROWS = 64, 200_000
 HISTORY_TABLE = ("silver", "price_history")
 
 
@@ -38,30 +40,46 @@ def price_history(changes: DataFrame) -> DataFrame:
     return scd2_history(changes, KEY, SEQ, OP, TIME, VALUES)
 
 
-def state_bucket() -> Column:
+def state_bucket(buckets: int) -> Column:
     """Hash bucket of a product id; the stored state is partitioned by it."""
-    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
+    return F.pmod(F.xxhash64(F.col(KEY)), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def upsert_price_state(store, changes: DataFrame) -> DataFrame:
+def _store_state(store, latest: DataFrame, products: int, bucket_rows: int) -> None:
+    """Write the whole state into as many buckets as its number of products asks for."""
+    buckets = LEAST_BUCKETS
+    while products > buckets * bucket_rows:
+        buckets *= 2
+    store.overwrite(latest.select(KEY, OP, *VALUES, SEQ, TIME, state_bucket(buckets)), *CHANGES_TABLE, partition_by=["bucket"])
+    store.overwrite(store.spark.createDataFrame([(buckets,)], "buckets int"), *BUCKETS_TABLE)
+
+
+def upsert_price_state(store, changes: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Fold a batch of changes into the stored latest-change table and return the live state.
 
     The stored table keeps each product's latest change, DELETEs included, so
     a late, older change can never resurrect a deleted product. It is
     partitioned by a hash bucket of the product id: a batch is staged once and
-    only the buckets its products fall in are rewritten. Applying the same
-    batch twice changes nothing.
+    only the buckets its products fall in are rewritten. When the products
+    outgrow their buckets, the table is rewritten once into twice as many or
+    more. Applying the same batch twice changes nothing.
     """
     layer, name = CHANGES_TABLE
     cols = [OP, *VALUES, SEQ, TIME]
-    batch = latest_change(changes, KEY, SEQ, cols).select(KEY, *cols, state_bucket())
-    if not store.create_if_absent(batch, layer, name, partition_by=["bucket"]):
-        staged = store.stage(batch, layer, f"{name}_incoming")
+    staged = store.stage(latest_change(changes, KEY, SEQ, cols).select(KEY, *cols), layer, f"{name}_incoming")
+    if not store.exists(*BUCKETS_TABLE):
+        _store_state(store, staged, staged.count(), bucket_rows)
+    else:
+        buckets = store.read(*BUCKETS_TABLE).first()["buckets"]
+        staged = staged.withColumn("bucket", state_bucket(buckets))
         touched = [r[0] for r in staged.select("bucket").distinct().collect()]
         current = store.read(layer, name)
         affected = current.filter(F.col("bucket").isin(touched))
         merged = latest_change(affected.unionByName(staged.select(*current.columns)), KEY, SEQ, [*cols, "bucket"])
         store.replace_partitions(merged.select(*current.columns), layer, name, touched)
+        products = store.read(layer, name).count()
+        if products > buckets * bucket_rows:
+            _store_state(store, store.read(layer, name), products, bucket_rows)
     return store.read(layer, name).filter(F.col(OP) != F.lit("DELETE")).select(*STATE_COLUMNS)
 
 

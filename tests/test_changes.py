@@ -144,3 +144,17 @@ def test_running_total_of_a_key_over_many_ranges(spark):
         totals[key, at] = totals.get(key, 0) + n
         totals[key] = totals[key, at]
     assert len(found) == len(rows) and all(totals[r.k, r.at] == r.total for r in found)
+
+
+def test_price_state_gets_more_buckets_as_products_grow(spark, store):
+    def batch(first, last):
+        return spark.range(first, last).selectExpr(
+            "concat('P', id) AS product_id", "'INSERT' AS op", "id AS seq", "timestamp_ntz'2025-08-01 00:00:00' AS changed_at", "double(id) AS list_price", "'b' AS brand_code"
+        )
+
+    assert catalogue.upsert_price_state(store, batch(0, 100), bucket_rows=2).count() == 100
+    assert store.read(*catalogue.BUCKETS_TABLE).first()[0] == 64
+    for _ in range(2):
+        found = catalogue.upsert_price_state(store, batch(50, 400), bucket_rows=2)
+        assert (found.count(), found.select("product_id").distinct().count()) == (400, 400)
+        assert store.read(*catalogue.BUCKETS_TABLE).first()[0] == 256
