@@ -4,11 +4,12 @@ For every participant the dialogue is written with that speaker as the assistant
 and all others as named users; system turns are context for everyone. The mask
 lists the stretches of text to train on: the contents of the assistant's turns.
 
-A dialogue of more than ``TURNS`` turn numbers continues in further parts, so a
-conversation of any length is spread over tasks. Turns with equal numbers are
-ordered by speaker and text, and repeated rows are kept. A NULL role is the
-speaker ``unknown``, a NULL text is empty, turns without a number come first, and
-rows without a conversation form one together.
+A dialogue of more than ``TURNS`` turns continues in further parts of that many
+turns, so a conversation of any length is spread over tasks. System turns of the
+first part stand at the head of all others too. Turns are ordered by number, speaker
+and text, and repeated rows are kept. A NULL role is the speaker ``unknown``, a NULL
+text is empty, turns without a number come first, and rows without a conversation
+form one together.
 """
 
 from __future__ import annotations
@@ -16,10 +17,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.operators.sequence import with_running_total
+
 TURNS = 64
 SYSTEM = "system"
 
 
+def _parts(turns: DataFrame, size: int) -> DataFrame:
+    """``turns`` with ``part``, by the place of each in its conversation, and the first part's system turns in every part.
+
+    Only conversations of more than ``size`` turns are numbered. Equal turns are counted first, and the numbers
+    are running totals over ranges of turns, so neither a very long conversation nor a turn repeated very often meets in one task.
+    """
+    long = turns.groupBy(F.col("conv_id").alias("of")).agg(F.count("*").alias("n")).where(F.col("n") > size).select("of")
+    same = F.col("conv_id").eqNullSafe(F.col("of"))
+    short = turns.join(long, same, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    row = F.struct("turn", "name", "content").alias("row")
+    counted = turns.join(long, same, "left_semi").groupBy("conv_id", row).agg(F.count("*").alias("n"))
+    numbered = with_running_total(counted, "conv_id", "row", "n", "end")
+    first, last = F.col("end") - F.col("n"), F.col("end") - 1
+    numbered = numbered.select("conv_id", "row", first.alias("first"), last.alias("last"), F.explode(F.sequence(F.floor(first / size), F.floor(last / size))).alias("part"))
+    copies = F.sequence(F.greatest("first", F.col("part") * size), F.least("last", F.col("part") * size + size - 1))
+    numbered = numbered.select("conv_id", "row.*", "part", F.explode(copies).alias("place")).drop("place")
+    lead = numbered.where((F.col("part") == 0) & (F.col("name") == SYSTEM)).drop("part")
+    later = numbered.where("part > 0").select(F.col("conv_id").alias("of"), "part").distinct()
+    return short.unionByName(numbered).unionByName(lead.join(later, same).drop("of"))
+
+
 def perspectives(turns: DataFrame, turns_per_part: int = TURNS) -> DataFrame:
     """``conv_id``, ``speaker``, ``part``, ``messages``, ``text`` and ``mask`` for each participant and part.
 
@@ -34,8 +58,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = TURNS) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("content"),
     )
     speakers = turns.where(F.col("name") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("name").alias("speaker")).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "name", "content"))).alias("turns"))
+    parts = _parts(turns, turns_per_part).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "name", "content"))).alias("turns"))
     seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
 
     def message(turn):

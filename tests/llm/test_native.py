@@ -40,13 +40,45 @@ def test_hosts_lean_on_their_domain(spark):
 def test_every_participant_is_assistant_once(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "héllo"), (1, 3, "ann", None), (1, 70, "cy", "late"), (2, None, None, "x"), (None, 1, "ann", "y"), (None, 1, "ann", "y")]
-    found = {(r.conv_id, r.speaker, r.part): r for r in perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()}
+    found = {(r.conv_id, r.speaker, r.part): r for r in perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), 4).collect()}
     assert set(found) == {*((1, who, part) for who in ("ann", "bob", "cy") for part in (0, 1)), (2, "unknown", 0), (None, "ann", 0)}
     ann = found[1, "ann", 0]
     assert ann.text == "<|system|>\nbe kind\n<|assistant|>\nhi\n<|user bob|>\nhéllo\n<|assistant|>\n\n"
     assert [ann.text[m.start : m.end] for m in ann.mask] == ["hi", ""]
     assert [(m.role, m.name, m.train) for m in found[1, "bob", 0].messages] == [("system", "system", False), ("user", "ann", False), ("assistant", "bob", True), ("user", "ann", False)]
     assert len(found[None, "ann", 0].mask) == 2 and found[1, "ann", 1].mask == []
+    assert found[1, "cy", 1].text == "<|system|>\nbe kind\n<|assistant|>\nlate\n"
+
+
+def rendered(turns, size):
+    """The same dialogues by a plain walk over all turns."""
+    talks = {}
+    for conv_id, turn, role, text in turns:
+        talks.setdefault(conv_id, []).append((turn is not None, turn or 0, role or "unknown", text or ""))
+    out = {}
+    for conv_id, rows in talks.items():
+        rows.sort()
+        parts = [rows[k : k + size] for k in range(0, len(rows), size)]
+        lead = [row for row in parts[0] if row[2] == "system"]
+        for speaker in {row[2] for row in rows} - {"system"}:
+            for k, part in enumerate(parts):
+                heads = {speaker: "assistant", "system": "system"}
+                lines = [(heads.get(name, f"user {name}"), text) for _, _, name, text in (lead if k else []) + part]
+                out[conv_id, speaker, k] = "".join(f"<|{head}|>\n{text}\n" for head, text in lines), [text for head, text in lines if head == "assistant"]
+    return out
+
+
+def test_long_dialogues_continue_under_their_system_turns(spark):
+    # Made-up chat turns, many with equal or missing numbers.
+    pick = random.Random(10)
+    turns = [(1, k, "system" if k in (0, 150) else pick.choice(["ann", "bob"]), f"t{k}") for k in range(200)]
+    turns += [(pick.choice([2, 3, None]), pick.choice([None, 1, 1, 2, 9]), pick.choice(["ann", None, "system"]), pick.choice(["x", "é", None])) for _ in range(300)]
+    turns += [(4, 7, "ann", "again")] * 150 + [(5, 1, "ann", "short"), (6, 1, "system", "alone")]
+    pick.shuffle(turns)
+    docs = spark.createDataFrame([(*t, "x", 1) for t in turns], "conv_id bigint, turn bigint, role string, text string, speaker string, part int")
+    found = {(r.conv_id, r.speaker, r.part): (r.text, [r.text[m.start : m.end] for m in r.mask]) for r in perspectives(docs).collect()}
+    assert found == rendered(turns, 64)
+    assert perspectives(docs.limit(0)).count() == 0
 
 
 def test_fingerprints_follow_the_text(spark):
