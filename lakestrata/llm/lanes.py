@@ -45,9 +45,8 @@ class Lanes:
     def run(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The last state of each word ``data[start:end]``, an index into ``states``, and its sum.
 
-        Long words are cut into chunks that run side by side. Each maps the state
-        it begins with to its last state and sum; a chunk runs again only when
-        the one before it turns out to end elsewhere than assumed.
+        Long words are cut into chunks that run side by side, each from the first
+        state; a chunk runs again only when the one before it turns out to end in another.
         """
         if len(self.states) > self.most:
             self._reset()

@@ -29,6 +29,8 @@ from lakestrata.llm.lanes import Lanes
 from lakestrata.llm.words import Words, flat, hashes_exact, sliced
 
 _LETTER, _NUMBER, _OTHER, _SPACE, _BLANK = range(5)
+#: Text counted at a time; each step of the automaton costs the same for many words as for few.
+_COUNTED_BYTES = 4 << 20
 #: Endings that a word split keeps with their apostrophe.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _BLANKS = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -152,7 +154,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(bpe.value)
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_COUNTED_BYTES):
             data, offsets = flat(batch.column("text"))
             total = np.zeros(batch.num_rows, np.int64)
             if len(data):
