@@ -305,11 +305,13 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
 
     The first load creates the table. A later load is first staged once, so
     its parse and enrichment run a single time and its lineage is cut. Its
-    keys find the days holding the stored versions they replace: the stored
-    table is scanned for its key columns only, within the load's order-id
-    range. Then only those days and the load's own days are rewritten; for each key the best
-    version by ``stored_version_order`` survives, so reruns and late files are
-    safe. Returns the ``order_date`` partitions it rewrote (NULL included), or
+    keys find the stored versions they compete with: the stored table is scanned
+    for its key columns only, within the load's order-id range. Only the days of
+    those versions, and of the lines that replace them, are rewritten, keeping the
+    best version by ``stored_version_order`` for each key. Lines with new keys,
+    however late, are added to their days as further files. A run that stops in
+    between can be repeated: lines it had added then count as stored versions.
+    Returns the ``order_date`` values with changed lines (NULL included), or
     ``None`` when it created the table.
     """
     layer, name = table
@@ -321,12 +323,19 @@ def upsert_silver_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER
     # the row groups of old orders before the key lookup; the result is unchanged.
     lo, hi = batch.agg(F.min("order_id"), F.max("order_id")).first()
     candidates = target.select(*ORDER_KEY, "order_date").filter(F.col("order_id").between(lo, hi))
-    moved_from = candidates.join(batch.select(*ORDER_KEY), on=ORDER_KEY, how="left_semi").select("order_date")
-    touched = [r[0] for r in moved_from.union(batch.select("order_date")).distinct().collect()]
-    affected = target.filter(partition_in("order_date", touched))
-    merged = upsert_latest(affected, batch.select(*target.columns), ORDER_KEY, stored_version_order())
-    store.replace_partitions(merged, layer, name, touched)
-    return touched
+    held = store.stage(candidates.join(batch.select(*ORDER_KEY), on=ORDER_KEY, how="left_semi"), layer, f"{name}_held")
+    revised = batch.select(*ORDER_KEY, "order_date").join(held.select(*ORDER_KEY), on=ORDER_KEY, how="left_semi")
+    rewritten = [r[0] for r in held.union(revised).select("order_date").distinct().collect()]
+    loaded = [r[0] for r in batch.select("order_date").distinct().collect()]
+    incoming = batch.select(*target.columns)
+    if rewritten:
+        affected = target.filter(partition_in("order_date", rewritten))
+        merged = upsert_latest(affected, incoming.filter(partition_in("order_date", rewritten)), ORDER_KEY, stored_version_order())
+        store.replace_partitions(merged, layer, name, rewritten)
+    added = [day for day in loaded if day not in rewritten]
+    if added:
+        store.append(incoming.filter(partition_in("order_date", added)).hint("rebalance", "order_date"), layer, name)
+    return list({*rewritten, *loaded})
 
 
 def replace_lines(store, lines: DataFrame, table: tuple[str, str] = SILVER_LINES_TABLE) -> None:

@@ -154,6 +154,31 @@ def test_upsert_updates_inserts_keeps_and_is_idempotent(spark, store):
     assert table.filter("order_id = 5").count() == 1
 
 
+def test_late_lines_with_new_keys_leave_stored_files_alone(spark, store):
+    products, brands, categories = dims(spark)
+
+    def load(rows):
+        return silver.silver_order_lines(spark.createDataFrame(rows, RAW_SCHEMA), products, brands, categories)
+
+    def files():
+        named = store.read(*silver.SILVER_LINES_TABLE).select("order_date", F.input_file_name().alias("file"))
+        return {r.order_date: set(r.files) for r in named.groupBy("order_date").agg(F.collect_set("file").alias("files")).collect()}
+
+    silver.upsert_silver_lines(store, load([line(k, 1, dt_=f"2025-08-0{1 + k % 3}") for k in range(1, 10)]))
+    before = files()
+    late = load([line(5, 2, at=T1, file="f2.csv", dt_="2025-08-01"), line(20, 1, at=T1, file="f2.csv", dt_="2025-08-09"),
+                 line(21, 1, at=T1, file="f2.csv", dt_=None), line(2, 1, quantity="8", at=T1, file="f2.csv", dt_="2025-08-03")])
+    changed = silver.upsert_silver_lines(store, late)
+    first, second, third, ninth = (dt.date(2025, 8, day) for day in (1, 2, 3, 9))
+    assert set(changed) == {first, third, ninth, None}
+    after = files()
+    assert before[first] < after[first] and before[second] == after[second] and not before[third] & after[third]
+    # A repeated load, as after a run that stopped halfway, adds nothing.
+    rows = sorted(map(str, store.read(*silver.SILVER_LINES_TABLE).collect()))
+    silver.upsert_silver_lines(store, late)
+    assert sorted(map(str, store.read(*silver.SILVER_LINES_TABLE).collect())) == rows and len(rows) == 12
+
+
 def test_keep_least_matches_brute_force_on_a_hot_key(spark):
     import random
 
