@@ -3,9 +3,10 @@
 A run of five words is an anchor when the least hash of its word pairs belongs
 to the first or the last pair. That depends on the run alone, so a passage has
 the same anchors wherever it stands, and an edit only moves those that touch it.
-The 64 least anchors make the fingerprint; two fingerprints tell how much of
-both texts' anchors is shared. ``anchors`` also gives their places, by which
-passages can be matched up.
+All anchors of a text, in its order, make the fingerprint. Two texts are matched
+by the places of their common anchors: passages that both hold show as anchors
+at one distance from each other, and a text whose parts were reordered is less
+like the original than one whose parts stayed in place.
 
 A NULL text counts as empty. A text without anchors has its own hash as its only one.
 """
@@ -15,13 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH = 64
-#: Ranges of ids that documents are dealt to, at most.
-MOST_RANGES = 1000
+#: Words in a run.
+RUN = 5
+#: Anchors at most this many words apart belong to the same passage.
+GAP = 20
+_RIGHT = 1 << 31
+
+
+def _anchor(entry: Column) -> Column:
+    return F.shiftrightunsigned(entry, 32)
 
 
 def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``, an array with one entry for each run of five words in ``text``: its hash if it is an anchor, else NULL."""
+    """Adds ``name``, the anchors of ``text`` in its order: each a hash in the upper 32 bits and the place of the first word in the lower."""
     pairs, hashed = f"{name}_pairs", f"{name}_words"
     docs = docs.withColumn(hashed, F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w)))
     after = F.slice(F.col(hashed), F.lit(2), F.size(hashed))
@@ -29,47 +36,74 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
 
     def anchor(first, k):
         second, third, last = (F.get(pairs, k + n) for n in (1, 2, 3))
-        return F.when(F.least(first, last) <= F.least(second, third), F.xxhash64(first, third, last).bitwiseAND(0xFFFFFFFF))
+        return F.when(F.least(first, last) <= F.least(second, third), F.shiftleft(F.xxhash64(first, third, last), 32).bitwiseOR(k.cast("bigint")))
 
-    runs = F.slice(F.transform(pairs, anchor), F.lit(1), F.greatest(F.size(pairs) - 3, F.lit(0)))
-    return docs.withColumn(name, runs).drop(pairs, hashed)
+    runs = F.slice(F.transform(pairs, anchor), F.lit(1), F.greatest(F.size(pairs) - (RUN - 2), F.lit(0)))
+    docs = docs.withColumn(name, F.array_compact(runs)).drop(pairs, hashed)
+    return docs.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.shiftleft(F.xxhash64(text), 32))))
 
 
-def anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place`` (of the first word, from 0) and ``anchor`` for each anchor of each text."""
-    docs = with_anchors(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "runs")
-    return docs.select("doc_id", F.posexplode("runs").alias("place", "anchor")).where("anchor is not null")
+def fingerprint(anchors: str) -> Column:
+    """The hashes of all anchors in the order of the text, eight hexadecimal digits each."""
+    return F.array_join(F.transform(anchors, lambda x: F.lpad(F.lower(F.hex(_anchor(x))), 8, "0")), "")
 
 
-def with_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Adds ``name``, the least distinct anchors of ``text`` in order."""
-    docs = with_anchors(docs, text, name)
-    least = F.slice(F.sort_array(F.array_distinct(F.array_compact(name))), 1, SKETCH)
-    docs = docs.withColumn(name, least)
-    return docs.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.xxhash64(text).bitwiseAND(0xFFFFFFFF))))
+def _with_firsts(docs: DataFrame, anchors: str, name: str) -> DataFrame:
+    """Adds ``name``, the distinct anchors by hash, each where it stands first."""
+    docs = docs.withColumn(name, F.sort_array(anchors))
+    return docs.withColumn(name, F.filter(name, lambda x, i: ~_anchor(x).eqNullSafe(_anchor(F.get(name, i - 1)))))
 
 
-def likeness(left: str, right: str) -> Column:
-    """Estimated share of common anchors, from 0 to 1; equal sketches give 1."""
-    least = F.slice(F.sort_array(F.array_union(left, right)), 1, SKETCH)
-    return F.size(F.array_intersect(least, F.array_intersect(left, right))) / F.size(least)
+def with_matches(docs: DataFrame, left: str, right: str, name: str) -> DataFrame:
+    """Compares two columns of anchors. Adds ``name``, a struct of
 
+    * ``likeness``: the share of distinct anchors that both texts hold in place, from 0 to 1. In place are
+      those shifted by as much as most others, give or take an eighth of the longer text,
+    * ``passage``: the longest passage that both hold, as its number of ``words`` and where it begins in the
+      left (``start``) and the right text (``other_start``); NULL if they have no anchor in common.
 
-def fingerprint(sketch: str) -> Column:
-    return F.array_join(F.transform(sketch, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
+    An anchor that a text repeats counts where it stands first.
+    """
+    firsts = [f"{name}_left", f"{name}_right"]
+    merged, shared, starts = (f"{name}_{part}" for part in ("merged", "shared", "starts"))
+    docs = _with_firsts(_with_firsts(docs, left, firsts[0]), right, firsts[1])
+    # Sorted together, an anchor of the left text stands right before the same one of the right text.
+    docs = docs.withColumn(merged, F.sort_array(F.concat(firsts[0], F.transform(firsts[1], lambda x: x.bitwiseOR(F.lit(_RIGHT))))))
+    place = lambda x: x.bitwiseAND(F.lit(_RIGHT - 1))
+
+    def match(x, i):
+        after = F.get(merged, i + 1)
+        return F.when(_anchor(x) == _anchor(after), F.shiftleft(place(after) - place(x), 32).bitwiseOR(place(x)))
+
+    docs = docs.withColumn(shared, F.sort_array(F.array_compact(F.transform(merged, match))))
+    shift = lambda x: F.shiftright(x, 32)
+    usual = shift(F.get(shared, F.floor(F.size(shared) / 2).cast("int")))
+    # About every second run is an anchor, so a quarter of the anchors span an eighth of the words.
+    leeway = F.greatest(F.size(left), F.size(right)) / 4 + RUN
+    in_place = F.size(F.filter(shared, lambda x: F.abs(shift(x) - usual) <= leeway))
+    likeness = in_place / (F.size(firsts[0]) + F.size(firsts[1]) - F.size(shared))
+    begins = F.transform(shared, lambda x, i: F.when(F.coalesce(x - F.get(shared, i - 1) > GAP, F.lit(True)), i))
+    docs = docs.withColumn(starts, F.array_compact(begins))
+
+    def passage(first, k):
+        begin, end = F.get(shared, first), F.get(shared, F.coalesce(F.get(starts, k + 1), F.size(shared)) - 1)
+        return F.struct((end - begin + RUN).alias("words"), place(begin).alias("start"), (place(begin) + shift(begin)).alias("other_start"))
+
+    longest = F.array_max(F.transform(starts, passage))
+    return docs.withColumn(name, F.struct(likeness.alias("likeness"), longest.alias("passage"))).drop(*firsts, merged, shared, starts)
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Adds ``next``, a struct of ``columns`` of the row with the next lower ``doc_id``; after the lowest comes the highest.
 
-    Rows are dealt to ranges of ids that end at ids of the table, so the first
+    Rows are dealt to as many ranges of ids as a shuffle has partitions. They end at ids of the table, so the first
     row of each range is known beforehand and also goes to the end of the range above.
     Equal ids are ordered by text; rows without one come last.
     """
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    count = min(MOST_RANGES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.array(*(F.lit((k + 1) / count) for k in range(count)))
-    ends = docs.agg(F.percentile_approx(key, shares, 10 * MOST_RANGES).alias("x"), F.max(key).alias("most")).first()
+    ends = docs.agg(F.percentile_approx(key, shares, 10 * count).alias("x"), F.max(key).alias("most")).first()
     ends = sorted({*(ends.x or []), *([] if ends.most is None else [ends.most])}) or [0]
     bounds = F.array(*map(F.lit, ends))
     own = F.size(F.filter(bounds, lambda end: end < F.col("key")))
@@ -84,20 +118,26 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text, of the same text with its second half overwritten, and their likeness.
 
     The second half of the characters gives way to as many of the beginning of
-    the next document. ``near_next`` is the likeness to that document.
+    the next document. ``near_next`` is the likeness to that document, and
+    ``next_passage`` the longest passage shared with it.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    both = with_next(with_sketch(docs, "text", "sketch"), ["text", "sketch"]).withColumn("next_sketch", F.col("next.sketch"))
+    docs = with_next(docs, ["text"]).withColumn("next", F.col("next.text"))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next.text", F.lit(1), half))
-    both = both.withColumn("n_chars", size.cast("bigint")).withColumn("edited", edited).drop("text", "next")
-    return with_sketch(both, "edited", "edited_sketch").select(
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next", F.lit(1), half))
+    docs = docs.withColumn("n_chars", size.cast("bigint")).withColumn("edited", edited)
+    for text in ("text", "edited", "next"):
+        docs = with_anchors(docs, text, f"{text}_anchors")
+    docs = docs.withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "edited", "next")
+    docs = with_matches(docs, "text_anchors", "edited_anchors", "to_edited")
+    return with_matches(docs, "text_anchors", "next_anchors", "to_next").select(
         "doc_id",
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("sketch").alias("fingerprint"),
-        fingerprint("edited_sketch").alias("edited_fingerprint"),
-        likeness("sketch", "edited_sketch").alias("near_edited"),
-        likeness("sketch", "next_sketch").alias("near_next"),
+        "edited_sha256",
+        fingerprint("text_anchors").alias("fingerprint"),
+        fingerprint("edited_anchors").alias("edited_fingerprint"),
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+        F.col("to_next.passage").alias("next_passage"),
     )

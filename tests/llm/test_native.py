@@ -3,7 +3,7 @@ import random
 
 from lakestrata.llm.dialogues import perspectives
 from lakestrata.llm.reputation import Rule, host_reputation, judge_urls
-from lakestrata.llm.syncmers import edited_fingerprints
+from lakestrata.llm.syncmers import edited_fingerprints, with_anchors, with_matches
 
 RULES = [Rule("allow", "com/"), Rule("block", "example.com/en/"), Rule("allow", "www.example.com/en/")]
 
@@ -98,3 +98,33 @@ def test_fingerprints_follow_the_text(spark):
             assert 0.15 < found[k].near_edited < 0.75 and found[k].near_next < 0.1
     assert found[1001].fingerprint == found[1002].fingerprint and found[1002].near_next == 1
     assert edited_fingerprints(docs.limit(0)).count() == 0
+
+
+def test_passages_are_matched_by_their_places(spark):
+    pick = random.Random(7)
+    salad = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
+    text, other, passage = salad(2000), salad(2000), salad(100)
+    parts = [text[k : k + 100] for k in range(0, 2000, 100)]
+    pick.shuffle(parts)
+    pairs = {
+        "equal": (text, text),
+        "longer in front": (text, salad(300) + text),
+        "reordered": (text, sum(parts, [])),
+        "passage": (text[:700] + passage + text[700:], other[:1500] + passage + other[1500:]),
+        "repeating": (["x", "y"] * 500, ["x", "y"] * 500),
+        "apart": (text, other),
+        "empty": ([], []),
+    }
+    docs = spark.createDataFrame([(k, " ".join(a), " ".join(b)) for k, (a, b) in pairs.items()], "pair string, a string, b string")
+    found = {r.pair: r.m for r in with_matches(with_anchors(with_anchors(docs, "a", "x"), "b", "y"), "x", "y", "m").collect()}
+    assert found["equal"].likeness == found["repeating"].likeness == found["empty"].likeness == 1
+    assert found["longer in front"].likeness > 0.8 and found["reordered"].likeness < 0.5
+    assert found["apart"].likeness == 0 and found["apart"].passage is None
+    longest = found["passage"].passage
+    assert 85 <= longest.words <= 100 and 700 <= longest.start <= 715 and longest.other_start - longest.start == 800
+    # The anchors are those of a plain search through all runs that takes the least pair hash at an edge.
+    hashes = {r.w: r.h for r in spark.createDataFrame([(" ".join(text[k : k + 2]), *text[k : k + 2]) for k in range(1999)], "w string, a string, b string").selectExpr("w", "xxhash64(xxhash64(a), xxhash64(b)) h").collect()}
+    pairs = [hashes[" ".join(text[k : k + 2])] for k in range(1999)]
+    expected = [k for k in range(1996) if min(pairs[k : k + 4]) in (pairs[k], pairs[k + 3])]
+    anchors = with_anchors(docs.where("pair = 'equal'"), "a", "x").first().x
+    assert [x & 0xFFFFFFFF for x in anchors] == expected
