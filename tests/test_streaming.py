@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from lakestrata.streaming import ingest, line_counts
 
 HEADER = "order_id,item_seq,dt,customer_id,product_id,quantity,unit_price,discount_pct,tax_amount,channel\n"
@@ -70,3 +72,50 @@ def test_inferred_landing_schema_keeps_dirty_columns_as_text_and_round_trips(spa
     assert {f.name: f.dataType.simpleString() for f in lines.schema.fields if f.name in types} == types
     profile = {r.column_name: (r.position, r.data_type, r.filled) for r in ingest.column_profile(lines, kept).collect()}
     assert len(profile) == 10 and profile["order_id"] == (1, "int", 2) and profile["quantity"] == (6, "string", 2)
+
+
+def test_day_corrected_by_several_files_is_rewritten_once(spark, store, tmp_path, monkeypatch):
+    from lakestrata.plans import silver
+    from lakestrata.streaming import silver_merge
+    from tests.test_silver import dims
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path)
+    os.makedirs(landing)
+    day = dt.datetime(2025, 8, 2, 2)
+
+    def merge():
+        silver_merge.merge_landing_files(spark, store, landing, f"{work}/ckpt", dims(spark), f"{work}/log")
+        return sorted((r.order_id, r.quantity) for r in store.read(*silver.SILVER_LINES_TABLE).collect())
+
+    write_file(landing, "a.csv", ["1,1,2025-08-01,C1,P1,1,10,0,0,app\n", "2,1,2025-08-01,C1,P1,1,10,0,0,app\n"], day)
+    assert merge() == [(1, 1), (2, 1)]
+    for k in (2, 3, 4):
+        write_file(landing, f"a{k}_corrections.csv", [f"1,1,2025-08-01,C1,P1,{k},10,0,0,app\n", f"{k},2,2025-08-01,C1,P1,Two,10,0,0,app\n"], day + dt.timedelta(days=k))
+    rewritten, replace = [], store.replace_partitions
+
+    def counted(df, layer, name, touched):
+        rewritten.append(list(touched))
+        replace(df, layer, name, touched)
+
+    monkeypatch.setattr(store, "replace_partitions", counted)
+    assert merge() == [(1, 4), (2, 1)] and rewritten == [[dt.date(2025, 8, 1)]]
+    assert merge() == [(1, 4), (2, 1)] and len(rewritten) == 1
+    report = {r.landing_file: (r.rows, r.rejected_rows) for r in silver_merge.reject_report(spark, f"{work}/log").collect()}
+    assert report == {"a.csv": (2, 0), **{f"a{k}_corrections.csv": (2, 1) for k in (2, 3, 4)}}
+    assert silver_merge.touched_dates(spark, f"{work}/log") == [dt.date(2025, 8, 1)]
+
+
+def test_merge_that_stops_half_way_is_completed_by_the_next_run(spark, store, tmp_path, monkeypatch):
+    from lakestrata.plans import silver
+    from lakestrata.streaming import silver_merge
+    from tests.test_silver import dims
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path)
+    os.makedirs(landing)
+    write_file(landing, "a.csv", ["1,1,2025-08-01,C1,P1,1,10,0,0,app\n"], dt.datetime(2025, 8, 2, 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "upsert_silver_lines", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            silver_merge.merge_landing_files(spark, store, landing, f"{work}/ckpt", dims(spark), f"{work}/log")
+    silver_merge.merge_landing_files(spark, store, landing, f"{work}/ckpt", dims(spark), f"{work}/log")
+    assert store.read(*silver.SILVER_LINES_TABLE).count() == 1
