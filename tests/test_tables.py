@@ -53,6 +53,20 @@ def test_compaction_keeps_rows_and_reduces_files(spark, store):
     assert len(glob.glob(f"{old_location.replace('file:', '')}/*.parquet")) >= 20
 
 
+def test_compaction_shuffles_no_rows(spark, store, monkeypatch):
+    store.overwrite(spark.range(1000).repartition(20), "bronze", "small_files")
+    plans, overwrite = [], store.overwrite
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return overwrite(df, *args)
+
+    monkeypatch.setattr(store, "overwrite", noted)
+    store.compact("bronze", "small_files")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert store.read("bronze", "small_files").count() == 1000
+
+
 def test_partition_replacement_ignores_a_dynamic_session_default(spark, store):
     from pyspark.sql import functions as F
 
