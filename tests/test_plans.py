@@ -33,3 +33,8 @@ def test_silver_parses_each_line_once(spark, small_dir):
     assert text.count("regexp_replace") == 4
     # The parse sits above the shuffle on the line key, so it runs in parallel after it.
     assert text.index("RLIKE") < text.index("RepartitionByExpression")
+
+
+def test_key_conflicts_look_repeated_keys_up_in_a_hash_table(spark, small_dir):
+    text = plan_text(jobs.merge_key_conflicts(spark, small_dir))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
