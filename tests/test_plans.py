@@ -35,6 +35,16 @@ def test_silver_parses_each_line_once(spark, small_dir):
     assert text.index("RLIKE") < text.index("RepartitionByExpression")
 
 
+def test_lines_are_not_sorted_to_look_up_a_large_catalogue(spark, small_dir, monkeypatch):
+    from lakestrata.operators import joins
+
+    small = sorted(map(str, jobs.order_lines_with_products(spark, small_dir).collect()))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    for job in (jobs.order_lines_with_products, jobs.silver_lines):
+        assert "ShuffledHashJoin" in plan_text(job(spark, small_dir))
+    assert sorted(map(str, jobs.order_lines_with_products(spark, small_dir).collect())) == small
+
+
 def test_key_conflicts_look_repeated_keys_up_in_a_hash_table(spark, small_dir):
     text = plan_text(jobs.merge_key_conflicts(spark, small_dir))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
