@@ -48,3 +48,11 @@ def test_lines_are_not_sorted_to_look_up_a_large_catalogue(spark, small_dir, mon
 def test_key_conflicts_look_repeated_keys_up_in_a_hash_table(spark, small_dir):
     text = plan_text(jobs.merge_key_conflicts(spark, small_dir))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_tasks_that_sort_lines_grow_with_the_lines(spark, small_dir, monkeypatch):
+    from lakestrata.plans import silver
+
+    raw = jobs.raw_table(spark, small_dir, "order_items_raw")
+    monkeypatch.setattr(silver, "LINES_PER_TASK", 100)
+    assert silver.keyed_lines(raw).rdd.getNumPartitions() == -(-raw.count() // 100)
