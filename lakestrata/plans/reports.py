@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakestrata.functions import normalize_code, normalize_key_alnum, parse_date_iso, quarter_of, trim_text, weekday_name_upper
 from lakestrata.operators.dedup import keep_first
-from lakestrata.operators.joins import lookup
+from lakestrata.operators.joins import look_up
 from lakestrata.operators.merge import key_conflicts
 from lakestrata.operators.quality import defect_profile, expect_drop, load_report
 from lakestrata.operators.ranking import global_rank
@@ -76,11 +76,11 @@ def lines_with_products(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Raw order lines with a known product, carrying its cleaned brand and category codes.
 
     Spark broadcasts the product table while its size in bytes is small; beyond
-    that it shuffles without sorting the lines, and adaptive execution splits hot products.
+    that it shuffles without sorting the lines, and hot products are spread over tasks.
     """
-    dim = lookup(products.select("product_id", "brand_code", "category_code"))
+    dim = products.select("product_id", "brand_code", "category_code")
     lines = raw_lines.select("order_id", "item_seq", "product_id", "landing_file")
-    return lines.join(dim, on="product_id").select(
+    return look_up(lines, dim, "product_id", how="inner").select(
         "order_id", "item_seq", "product_id", "landing_file", "brand_code", "category_code"
     )
 

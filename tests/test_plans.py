@@ -56,3 +56,21 @@ def test_tasks_that_sort_lines_grow_with_the_lines(spark, small_dir, monkeypatch
     raw = jobs.raw_table(spark, small_dir, "order_items_raw")
     monkeypatch.setattr(silver, "LINES_PER_TASK", 100)
     assert silver.keyed_lines(raw).rdd.getNumPartitions() == -(-raw.count() // 100)
+
+
+def test_lines_of_a_hot_product_are_spread_over_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from lakestrata.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    lines = spark.range(4000).select("id", F.when(F.col("id") % 4 == 0, None).when(F.col("id") % 4 < 3, "hot").otherwise(F.col("id").cast("string")).alias("product_id"))
+    products = spark.createDataFrame([("hot", "a"), ("3", "b"), ("7", "c"), (None, "d")], "product_id string, brand_code string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = joins.look_up(lines, products, "product_id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.id, r.brand_code) for r in joined) == [(i, "a" if i % 4 in (1, 2) else {3: "b", 7: "c"}.get(i)) for i in range(4000)]
+    tasks = [r.task for r in joined]
+    assert max(map(tasks.count, set(tasks))) < 1500
