@@ -38,19 +38,26 @@ def exact_sum(col: str, dtype: str = CENTS) -> Column:
 def daily_category_revenue(silver_lines: DataFrame, silver_dates: DataFrame) -> DataFrame:
     """Revenue, line count and distinct orders per day, calendar attributes, category and brand.
 
-    The calendar is a small export, which Spark broadcasts by its size. The
-    distinct order count is planned by Spark as a two-stage aggregation keyed
-    first by (group, order_id), so no group is ever gathered into one task.
+    The distinct order count is planned by Spark as a two-stage aggregation keyed
+    first by (group, order_id), so no group is ever gathered into one task. Lines are
+    grouped before the calendar is attached, which keeps those many keys short. As all
+    of a group's lines have one date, each calendar row repeats the group as a whole.
     """
+    amount = F.col("line_total").try_cast(CENTS)
+    daily = silver_lines.groupBy("order_date", "category_name", "brand_name").agg(
+        F.when(F.count(amount) == F.count("line_total"), F.try_sum(amount)).alias("exact"),
+        F.sum("line_total").alias("rough"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+    )
     dates = silver_dates.select("order_date", "day_name", "quarter", "year")
-    lines = silver_lines.select("order_date", "category_name", "brand_name", "order_id", "line_total")
     return (
-        lines.join(dates, on="order_date", how="left")
+        daily.join(dates, on="order_date", how="left")
         .groupBy(*GOLD_KEYS)
         .agg(
-            exact_sum("line_total").alias("revenue"),
-            F.count(F.lit(1)).alias("line_items"),
-            F.count_distinct("order_id").alias("orders"),
+            F.coalesce(F.try_sum("exact").cast("double"), F.sum("rough")).alias("revenue"),
+            F.sum("lines").alias("line_items"),
+            F.max("orders").alias("orders"),
         )
     )
 
