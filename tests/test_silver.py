@@ -219,3 +219,19 @@ def test_withdrawn_file_leaves_and_stays_out(spark, store):
         assert sorted((r.order_id, r.quantity, r.order_date.day) for r in lines) == [(1, 1, 1), (2, 1, 1)]
         assert [(r.order_date.day, r.line_items) for r in store.read(*gold.GOLD_TABLE).collect()] == [(1, 2)]
         assert store.read(*withdrawal.BRONZE_LINES).count() == 2
+
+
+def test_upsert_compares_only_keys_with_two_versions(spark, store, monkeypatch):
+    products, brands, categories = dims(spark)
+    compared = []
+
+    def upsert_latest(target, source, *rest):
+        compared.append((target.count(), source.count()))
+        return upsert(target, source, *rest)
+
+    upsert = silver.upsert_latest
+    monkeypatch.setattr(silver, "upsert_latest", upsert_latest)
+    for rows in ([line(k, 1) for k in range(20)], [line(3, 1, quantity="4", at=T1, file="f2.csv"), line(30, 1, at=T1, file="f2.csv")]):
+        silver.upsert_silver_lines(store, silver.silver_order_lines(spark.createDataFrame(rows, RAW_SCHEMA), products, brands, categories))
+    assert compared == [(1, 1)]
+    assert {r.order_id: r.quantity for r in store.read(*silver.SILVER_LINES_TABLE).collect()} == {**{k: 1 for k in range(20)}, 3: 4, 30: 1}
