@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakestrata.functions import try_cast_int
+from lakestrata.operators.joins import hashed
 from lakestrata.plans import gold, silver
 from lakestrata.plans.corrections import forget_days, noted_days
 
@@ -41,11 +42,13 @@ def recover_lines(store, raw: DataFrame, dimensions: tuple[DataFrame, DataFrame,
     halfway is completed by the next, and running it once more changes nothing.
     """
     reason = silver.reject_reason("repaired")
-    repairable = _with_repairs(store.read(*QUARANTINE)).filter(reason.isNull()).select(*silver.ORDER_KEY).distinct()
-    versions = _with_repairs(raw.join(repairable, on=silver.ORDER_KEY, how="left_semi"))
+    repairable = store.stage(
+        _with_repairs(store.read(*QUARANTINE)).filter(reason.isNull()).select(*silver.ORDER_KEY).distinct(), "silver", "repairable_keys"
+    )
+    versions = _with_repairs(raw.join(hashed(repairable), on=silver.ORDER_KEY, how="left_semi"))
     # Silver already holds the winners whose delivered quantity is a number.
     winners = silver.latest_versions(silver.parse_order_lines(versions, "repaired")).filter(try_cast_int("raw_quantity").isNull())
-    lines = store.stage(silver.enrich_lines(winners, *dimensions).select(*silver.SILVER_LINE_COLUMNS), "silver", "repaired_lines")
+    lines = store.stage(silver.enrich_lines(winners, *dimensions, keys_from=raw).select(*silver.SILVER_LINE_COLUMNS), "silver", "repaired_lines")
     silver.replace_lines(store, lines)
     known = lines.select(*_VERSION)
     store.overwrite(known.union(store.read(*RECOVERED)).distinct() if store.exists(*RECOVERED) else known, *RECOVERED)
@@ -60,6 +63,6 @@ def recover_lines(store, raw: DataFrame, dimensions: tuple[DataFrame, DataFrame,
 
 def silver_with_recovered(store) -> DataFrame:
     """Silver order lines with ``recovered``, whether the line is a repaired one."""
-    marked = store.read(*RECOVERED).withColumn("recovered", F.lit(True))
+    marked = hashed(store.read(*RECOVERED)).withColumn("recovered", F.lit(True))
     lines = store.read(*silver.SILVER_LINES_TABLE).select(*silver.SILVER_LINE_COLUMNS)
     return lines.join(marked, on=_VERSION, how="left").select(*silver.SILVER_LINE_COLUMNS, F.coalesce("recovered", F.lit(False)).alias("recovered"))
