@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.operators.joins import hashed
 from lakestrata.plans import gold, silver
 from lakestrata.plans.corrections import forget_days, note_days, noted_days
 
@@ -49,7 +50,9 @@ def withdraw_files(
 
     stored = store.read(*silver.SILVER_LINES_TABLE)
     lost = store.stage(stored.join(withdrawn, on="landing_file", how="left_semi").select(*silver.ORDER_KEY, "order_date"), "silver", "lost_lines")
-    remaining = without_withdrawn(store, bronze).join(lost, on=silver.ORDER_KEY, how="left_semi")
+    remaining = store.stage(
+        without_withdrawn(store, bronze).join(hashed(lost.select(*silver.ORDER_KEY)), on=silver.ORDER_KEY, how="left_semi"), "silver", "remaining_lines"
+    )
     restored = store.stage(silver.silver_order_lines(remaining, *dimensions), "silver", "restored_lines")
     note_days(store, [r[0] for r in lost.select("order_date").union(restored.select("order_date")).distinct().collect()])
     touched = noted_days(store)
@@ -57,7 +60,7 @@ def withdraw_files(
         return
     valid = stored.filter(silver.partition_in("order_date", touched)).join(withdrawn, on="landing_file", how="left_anti")
     # After a stop between two days, a restored line may already be in place.
-    valid = valid.join(restored, on=silver.ORDER_KEY, how="left_anti")
+    valid = valid.join(hashed(restored.select(*silver.ORDER_KEY)), on=silver.ORDER_KEY, how="left_anti")
     store.replace_partitions(valid.select(*stored.columns).union(restored.select(*stored.columns)), *silver.SILVER_LINES_TABLE, touched)
     gold.refresh_gold(store, store.read(*silver.SILVER_LINES_TABLE), dates, touched)
     forget_days(store)
