@@ -74,3 +74,15 @@ def test_lines_of_a_hot_product_are_spread_over_tasks(spark, monkeypatch):
     assert sorted((r.id, r.brand_code) for r in joined) == [(i, "a" if i % 4 in (1, 2) else {3: "b", 7: "c"}.get(i)) for i in range(4000)]
     tasks = [r.task for r in joined]
     assert max(map(tasks.count, set(tasks))) < 1500
+
+
+def test_tasks_that_look_up_products_grow_with_the_lines(spark, monkeypatch):
+    from lakestrata.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "row_tasks", lambda rows: -(-rows.count() // 40))
+    lines = spark.range(4000).selectExpr("id", "string(id % 7) AS product_id")
+    products = spark.createDataFrame([(str(i), f"b{i}") for i in range(5)], "product_id string, brand_code string")
+    joined = joins.look_up(lines, products, "product_id")
+    assert joined.rdd.getNumPartitions() == 100
+    assert sorted((r.id, r.brand_code) for r in joined.collect()) == [(i, f"b{i % 7}" if i % 7 < 5 else None) for i in range(4000)]
