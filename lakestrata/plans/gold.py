@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.operators.staging import row_tasks
 from lakestrata.plans.silver import partition_in
 
 GOLD_KEYS = ["order_date", "day_name", "quarter", "year", "category_name", "brand_name"]
@@ -35,16 +36,23 @@ def exact_sum(col: str, dtype: str = CENTS) -> Column:
     return F.coalesce(exact.cast("double"), F.sum(F.col(col).cast("double")))
 
 
-def daily_category_revenue(silver_lines: DataFrame, silver_dates: DataFrame) -> DataFrame:
+def daily_category_revenue(silver_lines: DataFrame, silver_dates: DataFrame, counted_in: DataFrame | None = None) -> DataFrame:
     """Revenue, line count and distinct orders per day, calendar attributes, category and brand.
 
     The distinct order count is planned by Spark as a two-stage aggregation keyed
-    first by (group, order_id), so no group is ever gathered into one task. Lines are
-    grouped before the calendar is attached, which keeps those many keys short. As all
+    first by (group, order_id), so no group is ever gathered into one task. The few columns
+    needed are dealt out by that key first: nearly every line has a key of its own, so sums
+    made before the shuffle would take more memory and more bytes than the lines. The number of
+    tasks grows with the lines, counted in ``counted_in`` where ``silver_lines`` are costly to compute twice.
+    Lines are grouped before the calendar is attached, which keeps those many keys short. As all
     of a group's lines have one date, each calendar row repeats the group as a whole.
     """
     amount = F.col("line_total").try_cast(CENTS)
-    daily = silver_lines.groupBy("order_date", "category_name", "brand_name").agg(
+    group = ["order_date", "category_name", "brand_name"]
+    dealt = silver_lines.select(*group, "order_id", "line_total").repartition(
+        row_tasks(silver_lines if counted_in is None else counted_in), *group, "order_id"
+    )
+    daily = dealt.groupBy(*group).agg(
         F.when(F.count(amount) == F.count("line_total"), F.try_sum(amount)).alias("exact"),
         F.sum("line_total").alias("rough"),
         F.count(F.lit(1)).alias("lines"),

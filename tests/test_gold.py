@@ -56,3 +56,14 @@ def test_no_line_total_is_too_large(spark):
     result = gold.daily_category_revenue(lines, dates)
     assert {r.brand_name: (r.revenue, r.line_items) for r in result.collect()} == {"b": (1e17, 2), "a": (1e40, 2)}
     assert gold.category_totals(result).first().revenue == 1e40
+
+
+def test_tasks_that_count_orders_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(gold, "row_tasks", lambda lines: -(-lines.count() // 50))
+    lines = spark.createDataFrame([(D1, "c", "b", i // 2, 0.5) for i in range(1000)], LINES)
+    result = gold.daily_category_revenue(lines, spark.createDataFrame([], DATES))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # Lines are dealt out once, by group and order, and no sums are held per order before that.
+    [dealt] = [line for line in plan.splitlines() if "Exchange" in line and "order_id" in line]
+    assert ", 20)" in dealt and "REPARTITION_BY_NUM" in dealt
+    assert [(r.revenue, r.line_items, r.orders) for r in result.collect()] == [(500.0, 1000, 500)]
