@@ -235,3 +235,42 @@ def test_upsert_compares_only_keys_with_two_versions(spark, store, monkeypatch):
         silver.upsert_silver_lines(store, silver.silver_order_lines(spark.createDataFrame(rows, RAW_SCHEMA), products, brands, categories))
     assert compared == [(1, 1)]
     assert {r.order_id: r.quantity for r in store.read(*silver.SILVER_LINES_TABLE).collect()} == {**{k: 1 for k in range(20)}, 3: 4, 30: 1}
+
+
+def test_large_loads_give_the_same_lines_with_few_of_them_shuffled(spark, store, monkeypatch):
+    from lakestrata.operators import joins
+
+    # Made-up lines: repeated keys, exact repeats, rejected versions, and lines without key, product or customer.
+    rows = [line(k, 1, price=f"{k}.50", product=f"P{k % 7 if k % 2 else k}") for k in range(1, 400)]
+    rows += [line(k, 1, quantity="2", file="f2.csv", at=T0 + dt.timedelta(days=1), dt_="2025-08-02") for k in range(1, 60)]
+    rows += [line(k, 1, quantity="Two", file="f3.csv", at=T0 + dt.timedelta(days=2)) for k in range(50, 90)] + rows[100:120]
+    rows += [line(None, 1), line(900, None), line(901, 1, product=None), line(902, 1, customer=None), line(903, 1, price="N/A")]
+    raw = store.stage(spark.createDataFrame(rows, RAW_SCHEMA), "bronze", "lines")
+    products = spark.createDataFrame([(f"P{k}", f"b{k % 3}", "c") for k in range(300)], "product_id string, brand_code string, category_code string")
+    brands = spark.createDataFrame([("b0", "Zero"), ("b1", "One")], "brand_code string, brand_name string")
+    categories = spark.createDataFrame([("c", "Cups")], "category_code string, category_name string")
+    expected = sorted(map(str, silver.silver_order_lines(raw, products, brands, categories, with_match_flag=True).collect()))
+    monkeypatch.setattr(silver, "SPLIT_LINES", 10)
+    for small_enough in (1000, 5):
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", small_enough)
+        assert sorted(map(str, silver.silver_order_lines(raw, products, brands, categories, with_match_flag=True).collect())) == expected
+    possible, others = joins.split_by_keys(raw, silver.repeated_keys(raw))
+    assert possible.count() + others.count() == len(rows)
+    # All lines of repeated keys are among the possible ones, which are not many more.
+    assert others.groupBy("order_id", "item_seq").count().filter("count > 1").count() == 0
+    assert possible.count() < len(rows) / 2 + 60
+
+
+def test_many_replaced_versions_leave_other_stored_lines_unshuffled(spark, store, monkeypatch):
+    from lakestrata.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 5)
+    rows = store.stage(spark.range(2000).selectExpr("id AS order_id", "int(id % 3) AS item_seq", "string(id) AS note"), "silver", "rows")
+    keys = store.stage(rows.filter("order_id % 40 = 0").select("order_id", "item_seq"), "silver", "keys")
+    having, lacking = joins.having_keys(rows, keys), joins.lacking_keys(rows, keys)
+    assert {r["order_id"] for r in having.collect()} == set(range(0, 2000, 40))
+    assert sorted(r["order_id"] for r in lacking.collect()) == [k for k in range(2000) if k % 40]
+    # The filter of possible matches lies below the join that shuffles.
+    for found in (having, lacking):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("shuffle_hash") < plan.rindex("getbit")
