@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lakestrata import jobs
 from lakestrata.plans import audit
 
@@ -86,3 +88,14 @@ def test_tasks_that_look_up_products_grow_with_the_lines(spark, monkeypatch):
     joined = joins.look_up(lines, products, "product_id")
     assert joined.rdd.getNumPartitions() == 100
     assert sorted((r.id, r.brand_code) for r in joined.collect()) == [(i, f"b{i % 7}" if i % 7 < 5 else None) for i in range(4000)]
+
+
+def test_parse_is_compiled_apart_from_the_joins_that_choose_lines(spark, small_dir):
+    from lakestrata.plans import silver
+
+    raw = jobs.raw_table(spark, small_dir, "order_items_raw")
+    chosen = raw.join(F.broadcast(raw.select("product_id").distinct()), on="product_id", how="left_semi")
+    text = silver.parsed_once(chosen)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("RLIKE") == 1
+    first, second = text.index("CollectMetrics"), text.rindex("CollectMetrics")
+    assert first < text.index("RLIKE") < second < text.index("Join")
